@@ -15,7 +15,9 @@ def is_winning_change(stage: str = WON_STAGE, opportunity_type: str = NEW_LOGO)
     """An update whose new stage and type match, ignoring case only, and whose old stage did not.
 
     Blanks are not trimmed. A null type never matches; a null old stage
-    counts as "not won", so null -> won fires.
+    counts as "not won", so null -> won fires. Meant for ``where``, which
+    drops null results; kept a plain conjunction so ``op = 'update'`` reaches
+    the Parquet reader as a pushed filter.
     """
     stage = stage.lower()
     old = F.lower(F.col("old_stage_name"))
@@ -24,7 +26,7 @@ def is_winning_change(stage: str = WON_STAGE, opportunity_type: str = NEW_LOGO)
         & (F.lower(F.col("stage_name")) == F.lit(stage))
         & (F.lower(F.col("opportunity_type")) == F.lit(opportunity_type.lower()))
         & (old.isNull() | (old != F.lit(stage)))
-    ).eqNullSafe(F.lit(True))
+    )
 
 
 def is_pending_flag(flag: Column | str = "assoc_complete") -> Column:

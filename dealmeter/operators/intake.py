@@ -17,13 +17,10 @@ from dealmeter.functions.predicates import (
     has_usage_marker,
     is_winning_change,
 )
-from dealmeter.session import broadcast_if_small
 
 # Reject reasons, in the order they are tested.
 REJECT_REASONS = ("no_opportunity", "no_quote", "no_order", "no_account", "no_rates")
 
-# The product catalogue is a bounded dimension table; above this it is joined by shuffle.
-PRODUCT_BROADCAST_ROWS = 1_000_000
 
 
 def detect_won(changes: DataFrame, stage: str = WON_STAGE, opportunity_type: str = NEW_LOGO) -> DataFrame:
@@ -56,14 +53,15 @@ def lookup_opportunities(requests: DataFrame, opportunities: DataFrame, columns=
 def usage_lines(opportunities: DataFrame, products: DataFrame, marker: str = USAGE_MARKER) -> DataFrame:
     """Line elements of each opportunity whose product code carries the marker (case-sensitive).
 
-    The catalogue side is broadcast after a size check, which also keeps a
-    product that sits on a large share of all lines from skewing the join.
+    The catalogue is a lookup table (broadcast when its stored size is under
+    the bound, see ``Tables``), so a product that sits on a large share of
+    all lines does not skew the join.
     """
     lines = (opportunities
              .select("opportunity_id", F.explode("line_items").alias("line"))
              .select("opportunity_id", F.col("line.product_id").alias("product_id")))
     cash = products.where(has_usage_marker("product_code", marker)).select("product_id")
-    return lines.join(broadcast_if_small(cash, PRODUCT_BROADCAST_ROWS), "product_id", "inner")
+    return lines.join(cash, "product_id", "inner")
 
 
 def gate_usage(opportunities: DataFrame, products: DataFrame, marker: str = USAGE_MARKER) -> DataFrame:
@@ -76,10 +74,21 @@ def gate_usage(opportunities: DataFrame, products: DataFrame, marker: str = USAG
                     F.coalesce(F.col("cash_lines"), F.lit(0)).cast("bigint").alias("cash_lines")))
 
 
-def usage_requests(opportunities: DataFrame, products: DataFrame, marker: str = USAGE_MARKER) -> DataFrame:
-    """Keep the opportunities that pass the usage gate (a semi join: each passes once)."""
-    passing = usage_lines(opportunities, products, marker).select("opportunity_id")
-    return opportunities.join(passing, "opportunity_id", "left_semi")
+def usage_requests(opportunities: DataFrame, products: DataFrame, marker: str = USAGE_MARKER,
+                   keep=("account_id", "primary_quote_id")) -> DataFrame:
+    """Keep the opportunities that pass the usage gate, with the ``keep`` columns.
+
+    One pass: each opportunity's lines are exploded together with the kept
+    columns, matched to marked products, and grouped back per opportunity,
+    so the opportunity rows are read once rather than semi-joined to
+    themselves.
+    """
+    cash = products.where(has_usage_marker("product_code", marker)).select(
+        "product_id", F.lit(1).alias("_cash"))
+    lines = opportunities.select("opportunity_id", *keep, F.explode("line_items").alias("line"))
+    matched = lines.select("opportunity_id", *keep, F.col("line.product_id").alias("product_id")).join(
+        cash, "product_id", "inner")
+    return matched.groupBy("opportunity_id", *keep).agg(F.count(F.lit(1)).alias("cash_lines")).drop("cash_lines")
 
 
 def resolve_contacts(opportunities: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -103,15 +112,15 @@ def orders_by_quote(orders: DataFrame) -> DataFrame:
             .agg(F.min("order_id").alias("order_id"), F.count(F.lit(1)).alias("order_count")))
 
 
-def first_order(opportunities: DataFrame, orders: DataFrame) -> DataFrame:
+def first_order(opportunities: DataFrame, orders: DataFrame, keep=()) -> DataFrame:
     """The one order used for pricing each opportunity: the smallest order of its primary quote.
 
     Orders are reduced to one row per quote before the join, so the join
-    never fans out.
+    never fans out. ``keep`` names opportunity columns carried along.
     """
-    return (opportunities.select("opportunity_id", F.col("primary_quote_id").alias("quote_id"))
+    return (opportunities.select("opportunity_id", *keep, F.col("primary_quote_id").alias("quote_id"))
             .join(orders_by_quote(orders), "quote_id", "inner")
-            .select("opportunity_id", "order_id", F.col("order_count").cast("bigint").alias("order_count")))
+            .select("opportunity_id", *keep, "order_id", F.col("order_count").cast("bigint").alias("order_count")))
 
 
 def order_items(orders: DataFrame) -> DataFrame:
@@ -120,9 +129,9 @@ def order_items(orders: DataFrame) -> DataFrame:
             .select("order_id", "account_id", "order_item_id", "product_id", "quantity"))
 
 
-def chosen_order_lines(first_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    """Expand each opportunity's chosen order into its lines."""
+def chosen_order_lines(first_orders: DataFrame, orders: DataFrame, keep=()) -> DataFrame:
+    """Expand each opportunity's chosen order into its lines (``keep``: columns carried along)."""
     items = order_items(orders).drop("account_id")
-    return (first_orders.select("opportunity_id", "order_id")
+    return (first_orders.select("opportunity_id", *keep, "order_id")
             .join(items, "order_id", "inner")
-            .select("opportunity_id", "order_id", "order_item_id", "product_id", "quantity"))
+            .select("opportunity_id", *keep, "order_id", "order_item_id", "product_id", "quantity"))

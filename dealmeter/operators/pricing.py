@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from dealmeter.functions.text import decimal_text, price_point_label
 from dealmeter.schemas import BOUND
-from dealmeter.session import broadcast_if_small
 
 REQUIRED_RATE_CARD_COLUMNS = (
     "order_item_id", "product_id", "schedule_id", "rate_name", "lower_bound",
@@ -21,8 +20,6 @@ REQUIRED_RATE_CARD_COLUMNS = (
 )
 RATE_COLUMNS = ("schedule_id", "rate_id", "rate_name", "lower_bound", "unit_price")
 
-PRODUCT_BROADCAST_ROWS = 1_000_000
-ACCOUNT_BROADCAST_ROWS = 2_000_000
 
 
 def join_rates(lines: DataFrame, rates: DataFrame, how: str = "left") -> DataFrame:
@@ -32,20 +29,20 @@ def join_rates(lines: DataFrame, rates: DataFrame, how: str = "left") -> DataFra
 
 
 def join_products(rows: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Name each row's product; the catalogue is broadcast after a size check."""
+    """Name each row's product (the catalogue is a size-checked lookup table)."""
     p = products.select("product_id", "product_name")
-    return rows.join(broadcast_if_small(p, PRODUCT_BROADCAST_ROWS), "product_id", how)
+    return rows.join(p, "product_id", how)
 
 
 def attach_account(rows: DataFrame, accounts: DataFrame, how: str = "left") -> DataFrame:
     """Copy the account name onto every row by account_id.
 
-    Accounts are broadcast while their count stays under the bound, otherwise
-    joined by shuffle; a reseller owning many deals is then a skewed key that
-    adaptive execution splits.
+    Accounts are broadcast while their stored size stays under the bound,
+    otherwise joined by shuffle; a reseller owning many deals is then a
+    skewed key that adaptive execution splits.
     """
     a = accounts.select("account_id", "account_name")
-    return rows.join(broadcast_if_small(a, ACCOUNT_BROADCAST_ROWS), "account_id", how)
+    return rows.join(a, "account_id", how)
 
 
 def drop_incomplete(wide: DataFrame, required=REQUIRED_RATE_CARD_COLUMNS) -> DataFrame:
@@ -83,7 +80,7 @@ def map_components(card: DataFrame, products: DataFrame) -> DataFrame:
 
     Unmapped names are skipped. Two names sharing one component stay apart.
     """
-    return card.join(broadcast_if_small(component_map(products), PRODUCT_BROADCAST_ROWS), "product_name", "inner")
+    return card.join(component_map(products), "product_name", "inner")
 
 
 def build_tiers(card: DataFrame, keys=("order_id", "product_name")) -> DataFrame:

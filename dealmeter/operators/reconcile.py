@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmeter.functions.predicates import USAGE_REGISTER, is_pending_flag, is_usage_register
-from dealmeter.session import broadcast_if_small
 
-MARK_BROADCAST_ROWS = 2_000_000
 
 
 def subscription_number(col: str = "subscription_id"):
@@ -94,7 +92,7 @@ def completion_marks(matches: DataFrame, patches: DataFrame | None = None, resul
 def merge_completion(ledger: DataFrame, marks: DataFrame) -> DataFrame:
     """Update-only merge on reference: rows of marked accounts take the mark's flag; nothing added or removed."""
     m = marks.select("reference", F.col("assoc_complete").alias("_mark")).dropDuplicates(["reference"])
-    merged = ledger.join(broadcast_if_small(m, MARK_BROADCAST_ROWS), "reference", "left")
+    merged = ledger.join(m, "reference", "left")
     return merged.select(*[F.coalesce("_mark", "assoc_complete").alias(c) if c == "assoc_complete" else F.col(c)
                            for c in ledger.columns])
 

@@ -44,7 +44,7 @@ class Provisioning:
     @cached_property
     def gated(self) -> DataFrame:
         """Found requests that pass the usage gate."""
-        return intake.usage_requests(self.found, self.t.crm_product)
+        return intake.usage_requests(self.found, self.t.crm_product, keep=("account_id", "primary_quote_id"))
 
     @cached_property
     def quoted(self) -> DataFrame:
@@ -54,20 +54,18 @@ class Provisioning:
 
     @cached_property
     def first_orders(self) -> DataFrame:
-        """Quoted requests with their chosen order."""
-        return intake.first_order(self.quoted, self.t.sales_order)
+        """Quoted requests with their chosen order and account_id."""
+        return intake.first_order(self.quoted, self.t.sales_order, keep=("account_id",))
 
     @cached_property
     def with_account(self) -> DataFrame:
         """Requests with an order whose account exists: opportunity_id, account_id, order_id."""
-        ordered = self.first_orders.join(self.quoted.select("opportunity_id", "account_id"), "opportunity_id")
-        return ordered.join(self.t.crm_account.select("account_id"), "account_id", "left_semi")
+        return self.first_orders.join(self.t.crm_account.select("account_id"), "account_id", "left_semi")
 
     @cached_property
     def rate_card(self) -> DataFrame:
         """Complete rate card of each request's chosen order, under the opportunity's account."""
-        lines = (intake.chosen_order_lines(self.first_orders, self.t.sales_order)
-                 .join(self.quoted.select("opportunity_id", "account_id"), "opportunity_id"))
+        lines = intake.chosen_order_lines(self.first_orders, self.t.sales_order, keep=("account_id",))
         return pricing.rate_card(lines, self.t.consumption_rate, self.t.crm_product, self.t.crm_account)
 
     @cached_property

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from dealmeter.functions.text import price_point_label
 from dealmeter.operators import intake, pricing
-from dealmeter.session import broadcast_if_small
 from dealmeter.sources.tables import Tables
 
 ORDER_KEYS = ("order_id", "product_name")
@@ -52,7 +51,7 @@ def component_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = (intake.order_items(t.sales_order)
              .join(t.consumption_rate.select("order_item_id"), "order_item_id", "left_semi"))
     named = pricing.join_products(rated, t.crm_product, "inner").select("order_id", "product_name").distinct()
-    cmap = broadcast_if_small(pricing.component_map(t.crm_product), pricing.PRODUCT_BROADCAST_ROWS)
+    cmap = pricing.component_map(t.crm_product)
     return named.join(cmap, "product_name", "inner").select("order_id", "product_name", "component_id")
 
 
@@ -100,7 +99,7 @@ def unmapped_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     card = order_rate_card(t)
     mapped = pricing.component_map(t.crm_product).select("product_name")
-    unmapped = card.join(broadcast_if_small(mapped, pricing.PRODUCT_BROADCAST_ROWS), "product_name", "left_anti")
+    unmapped = card.join(mapped, "product_name", "left_anti")
     return (unmapped.groupBy("product_name")
             .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("rates"))
             .select("product_name", F.col("orders").cast("bigint").alias("orders"),

@@ -57,19 +57,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/dealmeter/{label}/{uuid.uuid4().hex}"
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the table turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or folder), read from the file system without a job."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast join only after checking the side's size.
+def broadcast_if_under(df: DataFrame, stored_bytes: int, max_bytes: int) -> DataFrame:
+    """Hint a broadcast join only when the side's stored size is proven under the bound.
 
-    Above the bound the frame is returned unchanged and Spark falls back to a
-    shuffle join, where adaptive execution splits skewed keys.
+    Above it the frame is returned unchanged and Spark plans a shuffle join,
+    where adaptive execution still broadcasts at run time if the filtered
+    side turns out small, and splits skewed keys otherwise.
     """
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+    return F.broadcast(df) if stored_bytes <= max_bytes else df

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmeter.schemas import INPUT_SCHEMAS
+from dealmeter.session import broadcast_if_under, path_bytes
+
+# Lookup tables that joins may broadcast. Each is hinted only when its stored
+# size is under the bound; the fact tables are always joined by shuffle.
+DIMENSION_TABLES = ("crm_product", "crm_account", "billing_customer", "core_customer")
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 def scan_table(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -26,9 +32,10 @@ def scan_table(spark: SparkSession, source: str, schema: StructType, fmt: str =
 class Tables:
     """Lazy access to the input tables kept as ``<name>.parquet`` under one folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, broadcast_max_bytes: int = BROADCAST_MAX_BYTES):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.broadcast_max_bytes = broadcast_max_bytes
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -38,5 +45,8 @@ class Tables:
         if name.startswith("_") or name not in INPUT_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = scan_table(self.spark, self.path(name), INPUT_SCHEMAS[name])
+            df = scan_table(self.spark, self.path(name), INPUT_SCHEMAS[name])
+            if name in DIMENSION_TABLES:
+                df = broadcast_if_under(df, path_bytes(self.spark, self.path(name)), self.broadcast_max_bytes)
+            self._cache[name] = df
         return self._cache[name]
