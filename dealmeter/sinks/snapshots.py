@@ -54,6 +54,11 @@ class SnapshotTable:
         v = self.versions()
         return v[-1] if v else None
 
+    def latest_before(self, version: int) -> int | None:
+        """The newest complete version below ``version``."""
+        older = [v for v in self.versions() if v < version]
+        return older[-1] if older else None
+
     def read(self, version: int | None = None) -> DataFrame:
         """The given or newest complete snapshot; an empty, well-typed frame when there is none."""
         if version is None:

@@ -11,7 +11,7 @@ import duckdb
 
 from dealmeter.schemas import INPUT_SCHEMAS
 
-SQL_DIRS = [Path(__file__).resolve().parent.parent / "dealmeter" / "plans" / "sql"]
+SQL_DIRS = [Path(__file__).resolve().parent.parent / "dealmeter" / sub / "sql" for sub in ("plans", "streaming")]
 
 
 def load_sql(name: str) -> str:
