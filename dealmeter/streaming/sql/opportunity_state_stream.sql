@@ -1,7 +1,6 @@
 -- Current state of every opportunity after the whole change stream.
-WITH d AS (SELECT DISTINCT * FROM opportunity_change)
-SELECT opportunity_id, arg_max(stage_name, (change_ts, change_id)) AS stage_name,
-  arg_max(opportunity_type, (change_ts, change_id)) AS opportunity_type,
-  coalesce(arg_max(op, (change_ts, change_id)) = 'delete', false) AS is_deleted,
-  arg_max(change_id, (change_ts, change_id)) AS last_change_id, max(change_ts) AS last_change_ts
-FROM d GROUP BY opportunity_id
+WITH d AS (SELECT DISTINCT * FROM opportunity_change),
+r AS (SELECT *, row_number() OVER (PARTITION BY opportunity_id ORDER BY change_ts DESC, change_id DESC) AS rn FROM d)
+SELECT opportunity_id, stage_name, opportunity_type, coalesce(op = 'delete', false) AS is_deleted,
+  change_id AS last_change_id, change_ts AS last_change_ts
+FROM r WHERE rn = 1
