@@ -168,7 +168,7 @@ def outbox_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provisioning_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan provisioning of all requests; returns commands and rejects as (kind, key, detail)."""
-    t = Tables(spark, data_dir)
+    t = Tables.shared(spark, data_dir)
     p = Provisioning(t, requests_from_feed_and_envelopes(t))
     stores = BillingStores.under(spark, new_run_dir(spark, "provisioning_plan"))
     plan_provisioning(p, stores)

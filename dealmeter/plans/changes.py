@@ -42,7 +42,7 @@ def write_clean_feed(changes: DataFrame, path: str) -> None:
 def change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the cleaned change feed."""
     path = new_run_dir(spark, "change_feed_dedup") + "/clean_feed"
-    write_clean_feed(Tables(spark, data_dir).opportunity_change, path)
+    write_clean_feed(Tables.shared(spark, data_dir).opportunity_change, path)
     return scan_table(spark, path, CLEAN_CHANGE).orderBy("change_id")
 
 
@@ -56,16 +56,16 @@ def upsert_current_state(table: SnapshotTable, changes: DataFrame) -> int:
 def opportunity_current_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into a durable current-state table and return it."""
     table = SnapshotTable(spark, new_run_dir(spark, "opportunity_current_stage"), CURRENT_STATE)
-    version = upsert_current_state(table, Tables(spark, data_dir).opportunity_change)
+    version = upsert_current_state(table, Tables.shared(spark, data_dir).opportunity_change)
     return table.read(version).select("opportunity_id", "stage_name", "opportunity_type", "is_deleted",
                                       "last_change_ts", "changes")
 
 
 def late_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profile of how late changes land after commit."""
-    return ch.daily_lateness(Tables(spark, data_dir).opportunity_change)
+    return ch.daily_lateness(Tables.shared(spark, data_dir).opportunity_change)
 
 
 def won_flip_flops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunities that fire the won transition more than once."""
-    return ch.flip_flops(intake.detect_won(Tables(spark, data_dir).opportunity_change))
+    return ch.flip_flops(intake.detect_won(Tables.shared(spark, data_dir).opportunity_change))

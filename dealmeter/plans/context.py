@@ -26,7 +26,7 @@ class Provisioning:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Provisioning":
-        return cls(Tables(spark, data_dir))
+        return cls(Tables.shared(spark, data_dir))
 
     @cached_property
     def requests(self) -> DataFrame:

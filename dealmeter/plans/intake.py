@@ -60,6 +60,6 @@ def read_intake(spark: SparkSession, paths: IntakePaths) -> DataFrame:
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode posted envelopes into requests and quarantine malformed ones; returns both."""
     paths = IntakePaths.under(new_run_dir(spark, "request_intake"))
-    run_intake(Tables(spark, data_dir).request_envelope, paths)
+    run_intake(Tables.shared(spark, data_dir).request_envelope, paths)
     intake_counts(spark, paths).write.mode("overwrite").parquet(paths.counts)
     return read_intake(spark, paths)

@@ -64,7 +64,7 @@ def reconcile(t: Tables, stores: ReconcileStores) -> ReconcileResult:
 
 def seeded_stores(spark: SparkSession, data_dir: str, label: str) -> tuple[Tables, ReconcileStores]:
     """Stores in a fresh run folder, the ledger seeded from the input ledger table."""
-    t = Tables(spark, data_dir)
+    t = Tables.shared(spark, data_dir)
     stores = ReconcileStores.under(spark, new_run_dir(spark, label))
     stores.ledger.seed(t.subscription_ledger)
     return t, stores
@@ -98,19 +98,19 @@ def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pending_and_matches(spark: SparkSession, data_dir: str):
-    t = Tables(spark, data_dir)
+    t = Tables.shared(spark, data_dir)
     pending = rec.pending_ledger(t.subscription_ledger)
     return t, pending, rec.match_contracts(pending, t.core_contract, t.core_customer)
 
 
 def pending_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows not yet associated with contracts."""
-    return rec.pending_ledger(Tables(spark, data_dir).subscription_ledger)
+    return rec.pending_ledger(Tables.shared(spark, data_dir).subscription_ledger)
 
 
 def register_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers of the usage-billing product line, with their contract counts."""
-    return rec.filter_registers(Tables(spark, data_dir).core_contract)
+    return rec.filter_registers(Tables.shared(spark, data_dir).core_contract)
 
 
 def contract_matches(spark: SparkSession, data_dir: str) -> DataFrame:

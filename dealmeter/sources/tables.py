@@ -30,7 +30,23 @@ def scan_table(spark: SparkSession, source: str, schema: StructType, fmt: str =
 
 
 class Tables:
-    """Lazy access to the input tables kept as ``<name>.parquet`` under one folder."""
+    """Lazy access to the input tables kept as ``<name>.parquet`` under one folder.
+
+    A table's files are listed once, when it is first used; like a catalog
+    table, the instance then keeps that listing. ``Tables.shared`` reuses one
+    instance per session and folder across jobs; code that must see files
+    landing later (a micro-batch) opens a new instance instead.
+    """
+
+    _shared: dict = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str) -> "Tables":
+        key = (id(spark), data_dir.rstrip("/"))
+        t = cls._shared.get(key)
+        if t is None or t.spark is not spark:
+            t = cls._shared[key] = cls(spark, data_dir)
+        return t
 
     def __init__(self, spark: SparkSession, data_dir: str, broadcast_max_bytes: int = BROADCAST_MAX_BYTES):
         self.spark = spark
@@ -38,6 +54,10 @@ class Tables:
         self.broadcast_max_bytes = broadcast_max_bytes
         self._cache: dict[str, DataFrame] = {}
 
+    def reopen(self) -> "Tables":
+        """A new instance over the same folder, listing files afresh."""
+        return Tables(self.spark, self.data_dir, self.broadcast_max_bytes)
+
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -30,11 +30,10 @@ def earliest_per_opportunity(rows: DataFrame) -> DataFrame:
         "opportunity_id", F.col("f.request_id").alias("request_id"), F.col("f.received_ts").alias("received_ts"))
 
 
-def start_envelope_intake(envelopes: DataFrame, opportunities: DataFrame, table: SnapshotTable,
+def start_envelope_intake(envelopes: DataFrame, t: Tables, table: SnapshotTable,
                           quarantine: str, checkpoint: str, available_now: bool = True):
-    known = opportunities.select("opportunity_id").withColumn("_known", F.lit(True))
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        known = t.reopen().opportunity.select("opportunity_id").withColumn("_known", F.lit(True))
         decoded = parse_requests(batch).join(known, "opportunity_id", "left")
         bad = decoded.where(F.col("error").isNotNull() | F.col("_known").isNull()).select(
             "request_id", "received_ts", "opportunity_id",
@@ -59,6 +58,6 @@ def envelope_stream_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "envelope_stream_intake")
     table = SnapshotTable(spark, f"{root}/requests", REQUEST)
     t = Tables(spark, data_dir)
-    start_envelope_intake(envelope_stream(spark, data_dir), t.opportunity, table,
+    start_envelope_intake(envelope_stream(spark, data_dir), t, table,
                           f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
     return table.read()

@@ -57,10 +57,11 @@ def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds:
                      available_now: bool = True):
     waiting = SnapshotTable(t.spark, f"{root}/waiting", WAITING)
     decided_dir = f"{root}/decided"
-    order_ts = order_times(t.opportunity, t.sales_order)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        current = t.reopen()
+        order_ts = order_times(current.opportunity, current.sales_order)
         stored = waiting.read(waiting.latest_before(epoch_id + 1))
         batch_now = batch.agg(F.max("received_ts")).first()[0]
         prev_now = stored.agg(F.max("clock_ts")).first()[0]

@@ -60,7 +60,7 @@ def start_usage_tiers(changes: DataFrame, t: Tables, root: str, available_now: b
         emitted = read_tiers(spark, tiers_dir, before=epoch_id)
         if emitted is not None:
             requests = requests.join(emitted.select("opportunity_id"), "opportunity_id", "left_anti")
-        p = Provisioning(t, requests)
+        p = Provisioning(t.reopen(), requests)
         p.tiers.select(*TIER_COLUMNS).write.mode("overwrite").parquet(f"{tiers_dir}/batch={epoch_id}")
         still = p.gated.select("opportunity_id").join(p.priced.select("opportunity_id"), "opportunity_id", "left_anti")
         upsert_batch(waiting, still, epoch_id, lambda _s, b: b)
