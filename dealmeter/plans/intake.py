@@ -7,54 +7,64 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmeter.sources.envelopes import parse_requests
+from dealmeter.sources.envelopes import decode_envelopes
 from dealmeter.session import new_run_dir
 from dealmeter.sources.tables import Tables
 
 
 @dataclass
 class IntakePaths:
-    requests: str
-    quarantine: str
-    counts: str
+    """Folders of one intake run: decoded envelopes split by outcome, and counts."""
+
+    root: str
+
+    @property
+    def decoded(self) -> str:
+        return f"{self.root}/decoded"
+
+    @property
+    def requests(self) -> str:
+        return f"{self.decoded}/outcome=request"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.decoded}/outcome=quarantine"
+
+    @property
+    def counts(self) -> str:
+        return f"{self.root}/counts"
 
     @classmethod
     def under(cls, root: str) -> "IntakePaths":
-        root = root.rstrip("/")
-        return cls(f"{root}/requests", f"{root}/quarantine", f"{root}/counts")
+        return cls(root.rstrip("/"))
 
 
 def run_intake(envelopes: DataFrame, paths: IntakePaths) -> None:
-    """Write valid requests, quarantined envelopes (with reason and original value) and the counts.
+    """Decode every envelope once and write it under its outcome.
 
-    The decoded envelopes are written once to the quarantine and request
-    tables; the counts are read back from what was written, so each
-    envelope is parsed a single time.
+    Valid requests land in ``outcome=request``; invalid envelopes, with their
+    reason and original value, in ``outcome=quarantine``. One partitioned
+    write produces both, so each envelope is parsed a single time.
     """
-    decoded = envelopes.select("request_id", "received_ts", "source", "value").join(
-        parse_requests(envelopes).select("request_id", "opportunity_id", "error"), "request_id")
-    (decoded.where(F.col("error").isNull())
-     .select("request_id", "received_ts", "source", "opportunity_id")
-     .write.mode("overwrite").parquet(paths.requests))
-    (decoded.where(F.col("error").isNotNull())
-     .select("request_id", "received_ts", "source", "error", "value")
-     .write.mode("overwrite").parquet(paths.quarantine))
+    decoded = decode_envelopes(envelopes)
+    outcome = F.when(F.col("error").isNull(), F.lit("request")).otherwise(F.lit("quarantine"))
+    (decoded.select("request_id", "received_ts", "source", "opportunity_id", "error",
+                    F.when(F.col("error").isNotNull(), F.col("value")).alias("value"), outcome.alias("outcome"))
+     .write.mode("overwrite").partitionBy("outcome").parquet(paths.decoded))
+
 
 
 def intake_counts(spark: SparkSession, paths: IntakePaths) -> DataFrame:
     """Valid and invalid envelope counts of one intake run."""
-    ok = spark.read.parquet(paths.requests).select(F.lit("valid").alias("status"))
-    bad = spark.read.parquet(paths.quarantine).select(F.lit("invalid").alias("status"))
-    return ok.unionByName(bad).groupBy("status").agg(F.count(F.lit(1)).alias("envelopes"))
+    return (spark.read.schema("request_id string, outcome string").parquet(paths.decoded)
+            .groupBy(F.when(F.col("outcome") == "request", F.lit("valid")).otherwise(F.lit("invalid")).alias("status"))
+            .agg(F.count(F.lit(1)).alias("envelopes")))
 
 
 def read_intake(spark: SparkSession, paths: IntakePaths) -> DataFrame:
     """Every envelope of the run: request_id, received_ts, opportunity_id or error."""
-    ok = spark.read.parquet(paths.requests).select(
-        "request_id", "received_ts", "opportunity_id", F.lit(None).cast("string").alias("error"))
-    bad = spark.read.parquet(paths.quarantine).select(
-        "request_id", "received_ts", F.lit(None).cast("string").alias("opportunity_id"), "error")
-    return ok.unionByName(bad)
+    schema = "request_id string, received_ts timestamp, opportunity_id string, error string, outcome string"
+    return spark.read.schema(schema).parquet(paths.decoded).select("request_id", "received_ts", "opportunity_id", "error")
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,34 +16,56 @@ ID_KEY = "Opportunity_Id"
 
 
 def _kind(v: Column) -> Column:
-    """The JSON kind of a variant: OBJECT, ARRAY, STRING, ... (null when absent)."""
+    """The JSON kind of a (small) variant: OBJECT, ARRAY, STRING, ... (null when absent)."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
-def decode_envelope(value: Column, key: str = ID_KEY) -> Column:
-    """A struct (opportunity_id, error) for one envelope text; exactly one of the two is null."""
-    v = F.try_parse_json(value)
-    body = F.try_variant_get(v, "$.body", "variant")
-    body_text = F.try_variant_get(v, "$.body", "string")
-    inner = F.try_parse_json(body_text)
-    idv = F.try_variant_get(inner, f"$.{key}", "variant")
-    id_text = F.try_variant_get(inner, f"$.{key}", "string")
+def decode_envelopes(envelopes: DataFrame, key: str = ID_KEY, column: str = "value") -> DataFrame:
+    """Adds opportunity_id and error to each envelope; exactly one of the two is null.
+
+    The parsing runs as a chain of projections so each JSON value is parsed
+    once per row: Spark does not merge projections when that would repeat
+    an expensive expression. The two results leave the chain through a
+    one-row generator (``inline``): the optimizer cannot push a later filter
+    on them (``error IS NULL``, or the not-null filter a join infers) below a
+    generator, so it never copies the parse chain into a filter. Whether the
+    envelope is an object is read from its first character (it parsed, so
+    ``{`` means object), which avoids walking headers that can be kilobytes
+    long.
+    """
+    value = F.col(column)
+    step1 = envelopes.withColumn("_v", F.try_parse_json(value))
+    step2 = (step1
+             .withColumn("_obj", F.col("_v").isNotNull() & value.rlike(r"^\s*\{"))
+             .withColumn("_body", F.when(F.col("_obj"), F.try_variant_get("_v", "$.body", "variant"))))
+    step3 = (step2
+             .withColumn("_body_kind", _kind(F.col("_body")))
+             .withColumn("_body_text", F.when(F.col("_body_kind") == "STRING",
+                                              F.try_variant_get("_body", "$", "string"))))
+    step4 = step3.withColumn("_inner", F.try_parse_json("_body_text"))
+    step5 = (step4
+             .withColumn("_inner_obj", F.col("_inner").isNotNull() & F.col("_body_text").rlike(r"^\s*\{"))
+             .withColumn("_id", F.when(F.col("_inner_obj"), F.try_variant_get("_inner", f"$.{key}", "variant"))))
+    step6 = (step5
+             .withColumn("_id_kind", _kind(F.col("_id")))
+             .withColumn("_id_text", F.when(F.col("_id_kind") == "STRING", F.try_variant_get("_id", "$", "string"))))
     error = (F.when(value.isNull() | (value == F.lit("")), F.lit("empty_value"))
-             .when(v.isNull(), F.lit("malformed_json"))
-             .when(_kind(v) != F.lit("OBJECT"), F.lit("value_not_object"))
-             .when(body.isNull() | F.is_variant_null(body), F.lit("missing_body"))
-             .when(_kind(body) != F.lit("STRING"), F.lit("body_not_text"))
-             .when(body_text == F.lit(""), F.lit("empty_body"))
-             .when(inner.isNull(), F.lit("malformed_body"))
-             .when(_kind(inner) != F.lit("OBJECT"), F.lit("body_not_object"))
-             .when(idv.isNull() | F.is_variant_null(idv), F.lit("missing_id"))
-             .when(_kind(idv) != F.lit("STRING"), F.lit("id_not_text"))
-             .when(id_text == F.lit(""), F.lit("empty_id")))
-    return F.struct(F.when(error.isNull(), id_text).alias("opportunity_id"), error.alias("error"))
+             .when(F.col("_v").isNull(), F.lit("malformed_json"))
+             .when(~F.col("_obj"), F.lit("value_not_object"))
+             .when(F.col("_body").isNull() | F.is_variant_null(F.col("_body")), F.lit("missing_body"))
+             .when(F.col("_body_kind") != F.lit("STRING"), F.lit("body_not_text"))
+             .when(F.col("_body_text") == F.lit(""), F.lit("empty_body"))
+             .when(F.col("_inner").isNull(), F.lit("malformed_body"))
+             .when(~F.col("_inner_obj"), F.lit("body_not_object"))
+             .when(F.col("_id").isNull() | F.is_variant_null(F.col("_id")), F.lit("missing_id"))
+             .when(F.col("_id_kind") != F.lit("STRING"), F.lit("id_not_text"))
+             .when(F.col("_id_text") == F.lit(""), F.lit("empty_id")))
+    step7 = step6.withColumn("_error", error)
+    result = F.struct(F.when(F.col("_error").isNull(), F.col("_id_text")).alias("opportunity_id"),
+                      F.col("_error").alias("error"))
+    return step7.select(*envelopes.columns, F.inline(F.array(result)))
 
 
 def parse_requests(envelopes: DataFrame, key: str = ID_KEY) -> DataFrame:
     """One row per envelope: request_id, received_ts, opportunity_id (untrimmed) or an error reason."""
-    d = decode_envelope(F.col("value"), key)
-    return envelopes.select("request_id", "received_ts", d["opportunity_id"].alias("opportunity_id"),
-                            d["error"].alias("error"))
+    return decode_envelopes(envelopes, key).select("request_id", "received_ts", "opportunity_id", "error")
