@@ -44,6 +44,16 @@ def won_requests(changes: DataFrame, stage: str = WON_STAGE, opportunity_type: s
             .distinct())
 
 
+def filter_by_keys(table: DataFrame, keys: DataFrame, on: str, key: str | None = None) -> DataFrame:
+    """Rows of ``table`` whose ``on`` value is among ``keys[key]``.
+
+    A semi join: repeated keys do not repeat rows and null keys match
+    nothing. The key list never travels through the driver.
+    """
+    k = keys.select(F.col(key or on).alias(on))
+    return table.join(k, on, "left_semi")
+
+
 def lookup_opportunities(requests: DataFrame, opportunities: DataFrame, columns=("account_id", "primary_quote_id")) -> DataFrame:
     """The opportunity record of each requested id; unknown ids give no row."""
     opp = opportunities.select("opportunity_id", *columns)

@@ -49,8 +49,7 @@ class Provisioning:
     @cached_property
     def quoted(self) -> DataFrame:
         """Gated requests whose primary quote exists."""
-        q = self.t.sales_quote.select(F.col("quote_id").alias("primary_quote_id"))
-        return self.gated.join(q, "primary_quote_id", "left_semi")
+        return intake.filter_by_keys(self.gated, self.t.sales_quote, "primary_quote_id", "quote_id")
 
     @cached_property
     def first_orders(self) -> DataFrame:
@@ -60,7 +59,7 @@ class Provisioning:
     @cached_property
     def with_account(self) -> DataFrame:
         """Requests with an order whose account exists: opportunity_id, account_id, order_id."""
-        return self.first_orders.join(self.t.crm_account.select("account_id"), "account_id", "left_semi")
+        return intake.filter_by_keys(self.first_orders, self.t.crm_account, "account_id")
 
     @cached_property
     def rate_card(self) -> DataFrame:

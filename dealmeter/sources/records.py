@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from dealmeter.schemas import QUANTITY
+from dealmeter.sources.tables import conform
 
 # CRM field -> our column and type, for order items.
 ORDER_ITEM_FIELDS = {
@@ -39,5 +40,5 @@ def _spark_type(t):
 def scan_records(pages: DataFrame, fields: dict = ORDER_ITEM_FIELDS, column: str = "value") -> DataFrame:
     """One row per record object of each page, renamed and typed by ``fields``."""
     parsed = pages.select(F.from_json(F.col(column), page_schema(fields)).alias("p"))
-    recs = parsed.select(F.explode("p.records").alias("r"))
-    return recs.select(*[F.col(f"r.{src}").alias(dst) for src, (dst, _) in fields.items()])
+    recs = parsed.select(F.inline("p.records"))
+    return conform(recs, {src: dst for src, (dst, _) in fields.items()})

@@ -29,6 +29,11 @@ def scan_table(spark: SparkSession, source: str, schema: StructType, fmt: str =
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def conform(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep and rename columns by ``mapping`` (source name -> our name); drop the rest."""
+    return records.select([F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
 class Tables:
     """Lazy access to the input tables kept as ``<name>.parquet`` under one folder.
 
