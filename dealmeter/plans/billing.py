@@ -15,6 +15,7 @@ or a snapshot table, so rerunning any phase adds nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,17 @@ class BillingStores:
     outbox: Outbox
     rejects: str
     ledger: SnapshotTable
+    work: str
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "BillingStores":
         root = root.rstrip("/")
         return cls(Outbox(spark, f"{root}/outbox"), f"{root}/rejects",
-                   SnapshotTable(spark, f"{root}/ledger", SUBSCRIPTION_LEDGER))
+                   SnapshotTable(spark, f"{root}/ledger", SUBSCRIPTION_LEDGER), f"{root}/work")
+
+    def scratch(self, name: str) -> str:
+        """A fresh folder for an intermediate table of this run."""
+        return f"{self.work}/{name}-{uuid.uuid4().hex}"
 
 
 def append_rejects(spark: SparkSession, path: str, rejects: DataFrame) -> None:
@@ -95,6 +101,7 @@ def provisioning_rejects(p: Provisioning) -> DataFrame:
 def plan_provisioning(p: Provisioning, stores: BillingStores) -> None:
     """Phase 1: record customer and price-point commands once, and the rejects."""
     spark = p.t.spark
+    p = p.with_written_rate_card(stores.scratch("rate_card"))
     stores.outbox.write(provisioning_commands(p))
     append_rejects(spark, stores.rejects, provisioning_rejects(p))
 
@@ -134,8 +141,16 @@ def subscription_commands_out(commands: DataFrame) -> DataFrame:
 
 
 def write_subscription_plan(p: Provisioning, stores: BillingStores, results: DataFrame) -> SubscriptionPlan:
-    """Phase 2 with its writes: subscription commands to the outbox, rejects appended."""
+    """Phase 2 with its writes: subscription commands to the outbox, rejects appended.
+
+    The returned commands are read back from a written table, so later
+    phases do not recompute the chain.
+    """
+    p = p.with_written_rate_card(stores.scratch("rate_card"))
     plan = plan_subscriptions(p, results)
+    path = stores.scratch("subscription_commands")
+    plan.commands.write.mode("overwrite").parquet(path)
+    plan = SubscriptionPlan(p.t.spark.read.parquet(path), plan.rejects)
     stores.outbox.write(subscription_commands_out(plan.commands))
     append_rejects(p.t.spark, stores.rejects, plan.rejects)
     return plan
@@ -160,8 +175,9 @@ def requests_from_feed_and_envelopes(t: Tables) -> DataFrame:
 
 def outbox_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the provisioning commands of the won requests into an empty outbox; returns the outbox."""
-    p = Provisioning.from_dir(spark, data_dir)
-    outbox = Outbox(spark, new_run_dir(spark, "outbox_write") + "/outbox")
+    root = new_run_dir(spark, "outbox_write")
+    p = Provisioning.from_dir(spark, data_dir).with_written_rate_card(f"{root}/rate_card")
+    outbox = Outbox(spark, f"{root}/outbox")
     outbox.write(provisioning_commands(p))
     return outbox.read()
 

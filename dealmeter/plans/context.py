@@ -20,9 +20,21 @@ from dealmeter.sources.tables import Tables
 class Provisioning:
     """Lazy frames of the provisioning chain for one set of requests."""
 
-    def __init__(self, tables: Tables, requests: DataFrame | None = None):
+    def __init__(self, tables: Tables, requests: DataFrame | None = None, rate_card: DataFrame | None = None):
         self.t = tables
         self._requests = requests
+        self._rate_card = rate_card
+
+    def with_written_rate_card(self, path: str) -> "Provisioning":
+        """Write the rate card once and return a chain that reads it back.
+
+        Jobs with several outputs (commands, price points, rejects) then share
+        one computation of the widest join instead of repeating it, and the
+        lineage of later steps starts at the written table.
+        """
+        self.rate_card.write.mode("overwrite").parquet(path)
+        card = self.t.spark.read.parquet(path)
+        return Provisioning(self.t, self._requests, card)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Provisioning":
@@ -64,6 +76,8 @@ class Provisioning:
     @cached_property
     def rate_card(self) -> DataFrame:
         """Complete rate card of each request's chosen order, under the opportunity's account."""
+        if self._rate_card is not None:
+            return self._rate_card
         lines = intake.chosen_order_lines(self.first_orders, self.t.sales_order, keep=("account_id",))
         return pricing.rate_card(lines, self.t.consumption_rate, self.t.crm_product, self.t.crm_account)
 
