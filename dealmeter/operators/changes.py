@@ -15,8 +15,13 @@ LATE_AFTER_SECONDS = 3600
 
 
 def dedup_changes(changes: DataFrame) -> DataFrame:
-    """One row per change_id; copies are identical so any survivor will do."""
-    return changes.dropDuplicates(["change_id"])
+    """One row per change_id.
+
+    Copies of a change are identical rows, so ``distinct`` over the row is
+    exact; unlike ``dropDuplicates`` (which keeps ``first`` of each string
+    column and so sorts), it runs as a hash aggregate.
+    """
+    return changes.distinct()
 
 
 def lateness_seconds() -> F.Column:

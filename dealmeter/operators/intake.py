@@ -26,14 +26,16 @@ REJECT_REASONS = ("no_opportunity", "no_quote", "no_order", "no_account", "no_ra
 def detect_won(changes: DataFrame, stage: str = WON_STAGE, opportunity_type: str = NEW_LOGO) -> DataFrame:
     """One row per distinct change_id that newly reaches the won stage for the given type.
 
-    Redelivered copies share a change_id and count once. The filter runs before
-    the de-duplication, so only winning rows are shuffled (by change_id, which
-    spreads evenly even when one opportunity dominates the feed).
+    Redelivered copies are identical rows sharing a change_id, so a plain
+    ``distinct`` of the selected columns keeps one of each; it runs as a hash
+    aggregate with map-side combining. The filter runs first, so only
+    winning rows are shuffled, spread by change_id even when one
+    opportunity dominates the feed.
     """
     return (changes
             .where(is_winning_change(stage, opportunity_type))
             .select("change_id", "change_ts", "opportunity_id")
-            .dropDuplicates(["change_id"]))
+            .distinct())
 
 
 def won_requests(changes: DataFrame, stage: str = WON_STAGE, opportunity_type: str = NEW_LOGO) -> DataFrame:

@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from dealmeter.functions.predicates import is_winning_change
 from dealmeter.operators.intake import orders_by_quote
@@ -30,6 +30,7 @@ WAITING = StructType([StructField("opportunity_id", StringType()), StructField("
                       StructField("clock_ts", TimestampType())])
 DECIDED = StructType([StructField("opportunity_id", StringType()), StructField("status", StringType()),
                       StructField("first_seen_ts", TimestampType()), StructField("decided_ts", TimestampType())])
+DECIDED_BY_BATCH = StructType(DECIDED.fields + [StructField("batch", IntegerType())])
 
 
 def order_times(opportunities: DataFrame, orders: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds:
         pool = stored.select("opportunity_id", "first_seen_ts").unionByName(reqs)
         earlier = [b for b in _decided_batches(spark, decided_dir) if b < epoch_id]
         if earlier:
-            done = scan_table(spark, decided_dir, DECIDED.add("batch", "int")).where(F.col("batch") < epoch_id)
+            done = scan_table(spark, decided_dir, DECIDED_BY_BATCH).where(F.col("batch") < epoch_id)
             pool = pool.join(done.select("opportunity_id"), "opportunity_id", "left_anti")
         pool = pool.groupBy("opportunity_id").agg(F.min("first_seen_ts").alias("first_seen_ts"))
         now_col = F.lit(now).cast("timestamp") if now is not None else F.lit(None).cast("timestamp")

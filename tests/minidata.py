@@ -24,3 +24,15 @@ def write_tables(spark, folder: str, **tables) -> str:
         rows = tables.get(name, [])
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def land(spark, df, folder: str, name: str) -> None:
+    """Deliver ``df`` as one Parquet file ``folder/name``, the way files land for a stream."""
+    staging = f"{folder}/../_staging_{name}"
+    df.coalesce(1).write.mode("overwrite").parquet(staging)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    part = [f for f in spark.read.parquet(staging).inputFiles()][0]
+    src = jvm.org.apache.hadoop.fs.Path(part)
+    dst = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst.getFileSystem(conf), dst, False, conf)
