@@ -39,17 +39,17 @@ class BillingStores:
     outbox: Outbox
     rejects: str
     ledger: SnapshotTable
-    work: str
+    root: str
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "BillingStores":
         root = root.rstrip("/")
         return cls(Outbox(spark, f"{root}/outbox"), f"{root}/rejects",
-                   SnapshotTable(spark, f"{root}/ledger", SUBSCRIPTION_LEDGER), f"{root}/work")
+                   SnapshotTable(spark, f"{root}/ledger", SUBSCRIPTION_LEDGER), root)
 
     def scratch(self, name: str) -> str:
         """A fresh folder for an intermediate table of this run."""
-        return f"{self.work}/{name}-{uuid.uuid4().hex}"
+        return f"{self.root}/work/{name}-{uuid.uuid4().hex}"
 
 
 def append_rejects(spark: SparkSession, path: str, rejects: DataFrame) -> None:
