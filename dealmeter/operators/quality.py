@@ -13,18 +13,20 @@ ENVELOPE_CATEGORIES = ("invalid", "unknown", "repeat", "first")
 def envelope_categories(requests: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Per decoded envelope: invalid, unknown (id matches no opportunity), repeat or first.
 
-    The first envelope of an id is the smallest (received_ts, request_id);
-    it is found with a partial aggregate, not a window, so an id posted very
-    often does not land in one task.
+    The first envelope of an id is the smallest (received_ts, request_id),
+    found with a partial aggregate. It is then matched back by request_id,
+    a unique key, so an opportunity posted very many times never becomes a
+    hot join key.
     """
     known = opportunities.select("opportunity_id").withColumn("_known", F.lit(True))
     valid = requests.where(F.col("error").isNull()).join(known, "opportunity_id", "left")
-    first = (valid.where("_known").groupBy("opportunity_id")
-             .agg(F.min(F.struct("received_ts", "request_id"))["request_id"].alias("_first_id")))
-    cat = (valid.join(first, "opportunity_id", "left")
+    first_ids = (valid.where("_known").groupBy("opportunity_id")
+                 .agg(F.min(F.struct("received_ts", "request_id"))["request_id"].alias("request_id"))
+                 .select("request_id", F.lit(True).alias("_first")))
+    cat = (valid.join(first_ids, "request_id", "left")
            .select("request_id",
                    F.when(F.col("_known").isNull(), F.lit("unknown"))
-                   .when(F.col("request_id") == F.col("_first_id"), F.lit("first"))
+                   .when(F.col("_first"), F.lit("first"))
                    .otherwise(F.lit("repeat")).alias("category")))
     invalid = requests.where(F.col("error").isNotNull()).select("request_id", F.lit("invalid").alias("category"))
     return cat.unionByName(invalid)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealmeter.operators import reconcile as rec
 from dealmeter.schemas import COMPLETION_MARK, SUBSCRIPTION_LEDGER
-from dealmeter.session import new_run_dir
+from dealmeter.session import broadcast_if_under, new_run_dir, path_bytes
 from dealmeter.sinks.outbox import Outbox, command_rows
 from dealmeter.sinks.snapshots import SnapshotTable
 from dealmeter.sources.tables import Tables
@@ -58,6 +58,9 @@ def reconcile(t: Tables, stores: ReconcileStores) -> ReconcileResult:
         F.concat_ws("|", F.col("contract_id").cast("string"), F.col("text_field2"))))
     staging_version = stores.staging.write(rec.completion_marks(matches))
     marks = stores.staging.read(staging_version)
+    # The marks were just written: their stored size decides whether the merge may broadcast them.
+    marks_bytes = path_bytes(t.spark, stores.staging.version_path(staging_version))
+    marks = broadcast_if_under(marks, marks_bytes, t.broadcast_max_bytes)
     new_version = stores.ledger.write(rec.merge_completion(ledger, marks))
     return ReconcileResult(patches, marks, new_version, staging_version)
 
