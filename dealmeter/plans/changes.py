@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from dealmeter.operators import changes as ch
 from dealmeter.operators import intake
@@ -16,15 +15,12 @@ from dealmeter.sources.tables import Tables, scan_table
 CLEAN_CHANGE = StructType(OPPORTUNITY_CHANGE.fields + [
     StructField("lateness_seconds", LongType(), True), StructField("is_late", BooleanType(), True)])
 
-CURRENT_STATE = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "opportunity_id", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "stage_name", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "opportunity_type", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "is_deleted", "type": "boolean", "nullable": True, "metadata": {}},
-    {"name": "last_change_ts", "type": "timestamp", "nullable": True, "metadata": {}},
-    {"name": "last_change_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "changes", "type": "long", "nullable": True, "metadata": {}},
-]})
+CURRENT_STATE = StructType([
+    StructField("opportunity_id", StringType()), StructField("stage_name", StringType()),
+    StructField("opportunity_type", StringType()), StructField("is_deleted", BooleanType()),
+    StructField("last_change_ts", TimestampType()), StructField("last_change_id", LongType()),
+    StructField("changes", LongType()),
+])
 
 
 def clean_feed(changes: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from dealmeter.functions.predicates import is_winning_change
-from dealmeter.operators.intake import orders_by_quote
 from dealmeter.session import new_run_dir
 from dealmeter.sinks.snapshots import SnapshotTable
 from dealmeter.sources.tables import Tables, scan_table

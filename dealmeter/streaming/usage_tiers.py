@@ -11,7 +11,6 @@ An opportunity is priced once: later wins of it add nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dealmeter.functions.predicates import is_winning_change
