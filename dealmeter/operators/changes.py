@@ -58,17 +58,25 @@ def current_state(changes: DataFrame) -> DataFrame:
         F.col("changes").cast("bigint").alias("changes"))
 
 
-def merge_current_state(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def merge_current_state(stored: DataFrame, fresh: DataFrame, broadcast_keys: bool = False) -> DataFrame:
     """Upsert: per opportunity keep whichever row has the later (last_change_ts, last_change_id).
 
     A late or replayed change never replaces a newer stored one, and merging
-    the same rows again changes nothing.
+    the same rows again changes nothing. Only opportunities present in
+    ``fresh`` are re-aggregated; the other stored rows pass through. With
+    ``broadcast_keys`` (a micro-batch whose key count was checked) the
+    split of the stored table is map-side, so the state is never shuffled.
     """
     cols = stored.columns
-    both = stored.select(*cols).unionByName(fresh.select(*cols))
+    keys = fresh.select("opportunity_id").distinct()
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    untouched = stored.select(*cols).join(keys, "opportunity_id", "left_anti")
+    touched = stored.select(*cols).join(keys, "opportunity_id", "left_semi").unionByName(fresh.select(*cols))
     order = F.struct("last_change_ts", "last_change_id")
     keep = F.max_by(F.struct(*[c for c in cols if c != "opportunity_id"]), order)
-    return both.groupBy("opportunity_id").agg(keep.alias("k")).select("opportunity_id", "k.*")
+    merged = touched.groupBy("opportunity_id").agg(keep.alias("k")).select("opportunity_id", "k.*")
+    return untouched.unionByName(merged)
 
 
 def daily_lateness(changes: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:

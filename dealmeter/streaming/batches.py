@@ -9,6 +9,7 @@ result of applying every batch once, in order.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -24,3 +25,19 @@ def upsert_batch(table: SnapshotTable, batch: DataFrame, epoch_id: int,
         return version
     stored = table.read(table.latest_before(version))
     return table.write(merge(stored, batch), version)
+
+
+def persisted_batch(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Keep a micro-batch cached while ``apply`` reads it several times, then release it.
+
+    A lost cached block is recomputed from the batch's source files, so an
+    executor loss costs time, not correctness.
+    """
+    @functools.wraps(apply)
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            apply(batch, epoch_id)
+        finally:
+            batch.unpersist()
+    return run

@@ -17,7 +17,7 @@ from dealmeter.session import new_run_dir
 from dealmeter.sinks.snapshots import SnapshotTable
 from dealmeter.sources.envelopes import parse_requests
 from dealmeter.sources.tables import Tables
-from dealmeter.streaming.batches import upsert_batch
+from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import envelope_stream
 
 REQUEST = StructType([StructField("opportunity_id", StringType()), StructField("request_id", StringType()),
@@ -32,6 +32,7 @@ def earliest_per_opportunity(rows: DataFrame) -> DataFrame:
 
 def start_envelope_intake(envelopes: DataFrame, t: Tables, table: SnapshotTable,
                           quarantine: str, checkpoint: str, available_now: bool = True):
+    @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
         known = t.reopen().opportunity.select("opportunity_id").withColumn("_known", F.lit(True))
         decoded = parse_requests(batch).join(known, "opportunity_id", "left")

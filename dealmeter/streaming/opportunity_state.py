@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from dealmeter.operators import changes as ch
-from dealmeter.session import new_run_dir
+from dealmeter.session import new_run_dir, small_enough
 from dealmeter.sinks.snapshots import SnapshotTable
-from dealmeter.streaming.batches import upsert_batch
+from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import change_stream
 
 STATE = StructType([
@@ -26,12 +26,18 @@ STATE = StructType([
 STATE_COLUMNS = [f.name for f in STATE.fields]
 
 
+# A micro-batch touching at most this many opportunities has its keys broadcast.
+BROADCAST_BATCH_KEYS = 2_000_000
+
+
 def merge_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     fresh = ch.current_state(ch.dedup_changes(batch)).select(*STATE_COLUMNS)
-    return ch.merge_current_state(stored.select(*STATE_COLUMNS), fresh)
+    return ch.merge_current_state(stored.select(*STATE_COLUMNS), fresh,
+                                  broadcast_keys=small_enough(fresh, BROADCAST_BATCH_KEYS))
 
 
 def start_state_stream(changes: DataFrame, table: SnapshotTable, checkpoint: str, available_now: bool = True):
+    @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
         upsert_batch(table, batch, epoch_id, merge_changes)
 

@@ -22,7 +22,7 @@ from dealmeter.functions.predicates import is_winning_change
 from dealmeter.session import new_run_dir
 from dealmeter.sinks.snapshots import SnapshotTable
 from dealmeter.sources.tables import Tables, scan_table
-from dealmeter.streaming.batches import upsert_batch
+from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import change_stream
 
 WAITING = StructType([StructField("opportunity_id", StringType()), StructField("first_seen_ts", TimestampType()),
@@ -58,6 +58,7 @@ def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds:
     waiting = SnapshotTable(t.spark, f"{root}/waiting", WAITING)
     decided_dir = f"{root}/decided"
 
+    @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         current = t.reopen()

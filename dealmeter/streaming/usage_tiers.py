@@ -18,7 +18,7 @@ from dealmeter.plans.context import Provisioning
 from dealmeter.session import new_run_dir
 from dealmeter.sinks.snapshots import SnapshotTable
 from dealmeter.sources.tables import Tables
-from dealmeter.streaming.batches import upsert_batch
+from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import change_stream
 
 WAITING = StructType([StructField("opportunity_id", StringType())])
@@ -51,6 +51,7 @@ def start_usage_tiers(changes: DataFrame, t: Tables, root: str, available_now: b
     waiting = SnapshotTable(t.spark, f"{root}/waiting", WAITING)
     tiers_dir = f"{root}/tiers"
 
+    @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         stored = waiting.read(waiting.latest_before(epoch_id + 1))
