@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from dealmeter.operators import changes as ch
 from dealmeter.plans.changes import CURRENT_STATE, upsert_current_state
@@ -81,3 +82,29 @@ def test_order_wait_by_event_time(spark, scratch):
     assert out["OP1"] == ("ready", ts(0))
     assert out["OP2"] == ("ready", ts(2 * day))
     assert out["OP3"][0] == "expired" and out["OP4"][0] == "expired"
+
+
+def test_order_wait_stream_equals_its_rule_on_the_whole_feed(spark, sf0001):
+    """With one batch, the stream's outcome equals the rule evaluated directly on the tables."""
+    out = order_wait.order_wait_stream(spark, sf0001)
+    t = Tables(spark, sf0001)
+    feed = t.opportunity_change
+    won = feed.where(
+        (F.col("op") == "update") & (F.lower("stage_name") == "closed won") & (F.lower("opportunity_type") == "new logo")
+        & (F.col("old_stage_name").isNull() | (F.lower("old_stage_name") != "closed won")))
+    first_seen = won.groupBy("opportunity_id").agg(F.min("received_ts").alias("first_seen_ts"))
+    now = feed.agg(F.max("received_ts")).first()[0]
+    orders = t.sales_order.groupBy("quote_id").agg(F.min("created_ts").alias("order_ts"))
+    opp = t.opportunity.select("opportunity_id", F.col("primary_quote_id").alias("quote_id"))
+    j = first_seen.join(opp, "opportunity_id", "left").join(orders, "quote_id", "left")
+    want = {}
+    for r in j.collect():
+        deadline = r.first_seen_ts + dt.timedelta(days=10)
+        ready_at = max(r.first_seen_ts, r.order_ts) if r.order_ts else None
+        if ready_at is not None and ready_at <= deadline and ready_at <= now:
+            want[r.opportunity_id] = "ready"
+        elif now >= deadline:
+            want[r.opportunity_id] = "expired"
+        else:
+            want[r.opportunity_id] = "waiting"
+    assert {r.opportunity_id: r.status for r in out.collect()} == want
