@@ -46,6 +46,14 @@ class ReconcileResult:
     staging_version: int
 
 
+def replace_staging(staging: SnapshotTable, marks: DataFrame) -> int:
+    """Empty the staging table and load this run's marks: a new snapshot holding only them.
+
+    An empty run writes an empty snapshot, so readers see an empty table.
+    """
+    return staging.write(marks.select("reference", "assoc_complete"))
+
+
 def reconcile(t: Tables, stores: ReconcileStores) -> ReconcileResult:
     """One reconciliation run against the newest ledger snapshot (single writer)."""
     version = stores.ledger.latest_version()
@@ -56,7 +64,7 @@ def reconcile(t: Tables, stores: ReconcileStores) -> ReconcileResult:
     stores.outbox.write(command_rows(
         patches.select("contract_id", "text_field2", "reference"), "patch_contract",
         F.concat_ws("|", F.col("contract_id").cast("string"), F.col("text_field2"))))
-    staging_version = stores.staging.write(rec.completion_marks(matches))
+    staging_version = replace_staging(stores.staging, rec.completion_marks(matches))
     marks = stores.staging.read(staging_version)
     # The marks were just written: their stored size decides whether the merge may broadcast them.
     marks_bytes = path_bytes(t.spark, stores.staging.version_path(staging_version))

@@ -3,7 +3,8 @@
 Each micro-batch is decoded; invalid envelopes and ids of unknown
 opportunities go to a quarantine folder of that batch, and valid ones are
 merged into the request table keeping, per opportunity, the smallest
-(received_ts, request_id). A later envelope of the same opportunity, even
+(received_ts, request_id). Only opportunities in the batch are
+re-aggregated; the rest of the table passes through map-side. A later envelope of the same opportunity, even
 after a restart, changes nothing.
 """
 
@@ -13,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from dealmeter.session import new_run_dir
+from dealmeter.session import new_run_dir, small_enough
 from dealmeter.sinks.snapshots import SnapshotTable
 from dealmeter.sources.envelopes import parse_requests
 from dealmeter.sources.tables import Tables
 from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import envelope_stream
 
+# A micro-batch touching at most this many opportunities has its keys broadcast.
+BROADCAST_BATCH_KEYS = 2_000_000
+
 REQUEST = StructType([StructField("opportunity_id", StringType()), StructField("request_id", StringType()),
                       StructField("received_ts", TimestampType())])
 
@@ -44,7 +48,13 @@ def start_envelope_intake(envelopes: DataFrame, t: Tables, table: SnapshotTable,
 
         def merge(stored: DataFrame, b: DataFrame) -> DataFrame:
             cols = [f.name for f in REQUEST.fields]
-            return earliest_per_opportunity(stored.select(*cols).unionByName(b.select(*cols)))
+            fresh = earliest_per_opportunity(b.select(*cols))
+            keys = fresh.select("opportunity_id")
+            if small_enough(keys, BROADCAST_BATCH_KEYS):
+                keys = F.broadcast(keys)
+            untouched = stored.select(*cols).join(keys, "opportunity_id", "left_anti")
+            touched = stored.select(*cols).join(keys, "opportunity_id", "left_semi").unionByName(fresh)
+            return untouched.unionByName(earliest_per_opportunity(touched))
 
         upsert_batch(table, good, epoch_id, merge)
 
