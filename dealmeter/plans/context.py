@@ -126,13 +126,16 @@ class Provisioning:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return cust.customer_profiles(self.t.opportunity, self.t.crm_account, self.t.sales_quote)
+        """Customer profiles of the priced opportunities only."""
+        opps = intake.filter_by_keys(self.t.opportunity, self.priced, "opportunity_id")
+        return cust.customer_profiles(opps, self.t.crm_account, self.t.sales_quote)
 
     @cached_property
     def customer_matches(self) -> DataFrame:
-        return cust.match_customers(self.t.crm_account, self.t.billing_customer)
+        """Billing-customer matches of the accounts of priced opportunities only."""
+        accounts = intake.filter_by_keys(self.t.crm_account, self.priced, "account_id")
+        return cust.match_customers(accounts, self.t.billing_customer)
 
     @cached_property
     def customer_commands(self) -> DataFrame:
-        profiles = self.profiles.join(self.priced.select("opportunity_id"), "opportunity_id", "left_semi")
-        return cust.customer_commands(self.priced, profiles, self.customer_matches)
+        return cust.customer_commands(self.priced, self.profiles, self.customer_matches)
