@@ -79,10 +79,15 @@ def merge_current_state(stored: DataFrame, fresh: DataFrame, broadcast_keys: boo
     return untouched.unionByName(merged)
 
 
+def utc_date(ts: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_lateness(changes: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC day of change_ts: distinct changes, late ones and the greatest lateness."""
     d = with_lateness(dedup_changes(changes), late_after)
-    return (d.groupBy(F.to_date(F.col("change_ts")).alias("change_date"))
+    return (d.groupBy(utc_date("change_ts").alias("change_date"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
                  F.count(F.when(F.col("is_late"), F.lit(1))).cast("bigint").alias("late"),
                  F.max("lateness_seconds").cast("bigint").alias("max_lateness_seconds")))

@@ -83,3 +83,14 @@ def test_matches_reference_sql(spark, cons, name, folder):
     only_spark, only_duck, n_spark, n_duck = diff(QUERIES[name](spark, data), con, load_sql(name))
     assert not only_spark and not only_duck, (name, folder, only_spark, only_duck)
     assert n_spark == n_duck
+
+
+def test_daily_profile_uses_utc_days_in_any_session_time_zone(spark, sf0001):
+    con = duck(sf0001)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        a, b, na, nb = diff(changes.late_change_arrivals(spark, sf0001), con, load_sql("late_change_arrivals"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert not a and not b and na == nb
