@@ -157,10 +157,17 @@ def write_subscription_plan(p: Provisioning, stores: BillingStores, results: Dat
 
 
 def record_subscriptions(subscriptions: DataFrame, results: DataFrame, ledger: SnapshotTable) -> int:
-    """Phase 3: append one ledger row per created subscription as the next snapshot."""
+    """Phase 3: append one ledger row per created subscription as the next snapshot.
+
+    When every created subscription is already recorded, no snapshot is
+    written and the current version is returned, so a rerun costs a read.
+    """
     version = ledger.latest_version()
     current = ledger.read(version)
     rows = subs.ledger_rows(subscriptions, results)
+    recorded = current.where(F.col("opportunity_id").isNotNull()).select("opportunity_id")
+    if version is not None and rows.join(recorded, "opportunity_id", "left_anti").limit(1).count() == 0:
+        return version
     return ledger.write(subs.append_ledger(current, rows))
 
 

@@ -54,18 +54,32 @@ def replace_staging(staging: SnapshotTable, marks: DataFrame) -> int:
     return staging.write(marks.select("reference", "assoc_complete"))
 
 
-def reconcile(t: Tables, stores: ReconcileStores) -> ReconcileResult:
-    """One reconciliation run against the newest ledger snapshot (single writer)."""
+def reconcile(t: Tables, stores: ReconcileStores, results: DataFrame | None = None) -> ReconcileResult:
+    """One reconciliation run against the newest ledger snapshot (single writer).
+
+    Without ``results`` every account with a matched contract is marked
+    complete, as the writes are not awaited. With ``results`` (replies to the
+    outbox's patch commands) an account is marked only when every one of its
+    patches has an ``ok`` reply. A run that marks nothing leaves the ledger
+    snapshot as it is.
+    """
     version = stores.ledger.latest_version()
     ledger = stores.ledger.read(version)
     pending = rec.pending_ledger(ledger)
     matches = rec.match_contracts(pending, t.core_contract, t.core_customer)
     patches = rec.contract_patches(matches, pending)
+    patch_key = F.concat_ws("|", F.col("contract_id").cast("string"), F.col("text_field2"))
     stores.outbox.write(command_rows(
-        patches.select("contract_id", "text_field2", "reference"), "patch_contract",
-        F.concat_ws("|", F.col("contract_id").cast("string"), F.col("text_field2"))))
-    staging_version = replace_staging(stores.staging, rec.completion_marks(matches))
+        patches.select("contract_id", "text_field2", "reference"), "patch_contract", patch_key))
+    if results is None:
+        marks = rec.completion_marks(matches)
+    else:
+        sent = patches.select(F.concat(F.lit("patch_contract:"), patch_key).alias("command_id"), "reference")
+        marks = rec.completion_marks(matches, sent, results)
+    staging_version = replace_staging(stores.staging, marks)
     marks = stores.staging.read(staging_version)
+    if marks.limit(1).count() == 0:
+        return ReconcileResult(patches, marks, version, staging_version)
     # The marks were just written: their stored size decides whether the merge may broadcast them.
     marks_bytes = path_bytes(t.spark, stores.staging.version_path(staging_version))
     marks = broadcast_if_under(marks, marks_bytes, t.broadcast_max_bytes)

@@ -62,3 +62,24 @@ def test_reconcile_rerun_writes_nothing_new(spark, sf0001, scratch):
     b = sorted(map(tuple, stores.ledger.read().collect()), key=str)
     assert a == b
     assert stores.ledger.read(0).where(F.lower("assoc_complete") == "false").count() > 0
+
+
+def test_reconcile_with_replies_marks_only_fully_patched_accounts(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    stores = reconciliation.ReconcileStores.under(spark, scratch)
+    stores.ledger.seed(t.subscription_ledger)
+    # Replies to the patch commands, made up for the test: every third patch fails.
+    patches = (reconciliation.rec.contract_patches(
+        reconciliation.rec.match_contracts(reconciliation.rec.pending_ledger(t.subscription_ledger),
+                                           t.core_contract, t.core_customer),
+        reconciliation.rec.pending_ledger(t.subscription_ledger)))
+    ids = patches.select(F.concat(F.lit("patch_contract:"), F.col("contract_id").cast("string"), F.lit("|"),
+                                  F.col("text_field2")).alias("command_id"), "contract_id", "reference")
+    results = ids.select("command_id", F.when(F.col("contract_id") % 3 == 0, F.lit("error")).otherwise(F.lit("ok")).alias("status"),
+                         F.lit(None).cast("long").alias("remote_id"), F.lit(None).cast("string").alias("error"))
+    out = reconciliation.reconcile(t, stores, results)
+    failed = {r.reference for r in ids.where(F.col("contract_id") % 3 == 0).collect()}
+    marked = {r.reference for r in out.marks.collect()}
+    assert marked and not (marked & failed)
+    assert marked | failed == {r.reference for r in ids.collect()}
+    assert stores.outbox.read().count() == ids.count()
