@@ -11,6 +11,7 @@ An opportunity is priced once: later wins of it add nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dealmeter.functions.predicates import is_winning_change
@@ -21,7 +22,7 @@ from dealmeter.sources.tables import Tables
 from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import change_stream
 
-WAITING = StructType([StructField("opportunity_id", StringType())])
+STATE = StructType([StructField("opportunity_id", StringType()), StructField("state", StringType())])
 TIER_COLUMNS = ("opportunity_id", "product_name", "component_id", "tier_no", "starting_quantity",
                 "ending_quantity", "unit_price", "schedule_id", "rate_id")
 
@@ -48,22 +49,30 @@ def read_tiers(spark: SparkSession, folder: str, before: int | None = None) -> D
 
 
 def start_usage_tiers(changes: DataFrame, t: Tables, root: str, available_now: bool = True):
-    waiting = SnapshotTable(t.spark, f"{root}/waiting", WAITING)
+    """Price winning changes per micro-batch; ``root`` holds the tiers and a per-opportunity state.
+
+    The state table records each requested opportunity as ``waiting`` (past
+    the usage gate, order or rates missing) or ``priced``; a batch reads only
+    that compact table to know what to skip or retry.
+    """
+    state = SnapshotTable(t.spark, f"{root}/state", STATE)
     tiers_dir = f"{root}/tiers"
 
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = waiting.read(waiting.latest_before(epoch_id + 1))
+        stored = state.read(state.latest_before(epoch_id + 1))
         fresh = batch.where(is_winning_change()).select("opportunity_id")
-        requests = stored.unionByName(fresh).distinct()
-        emitted = read_tiers(spark, tiers_dir, before=epoch_id)
-        if emitted is not None:
-            requests = requests.join(emitted.select("opportunity_id"), "opportunity_id", "left_anti")
-        p = Provisioning(t.reopen(), requests)
+        waiting = stored.where(F.col("state") == "waiting").select("opportunity_id")
+        done = stored.where(F.col("state") == "priced").select("opportunity_id")
+        requests = waiting.unionByName(fresh).distinct().join(done, "opportunity_id", "left_anti")
+        p = Provisioning(t.reopen(), requests).with_written_rate_card(f"{root}/work/rate_card-{epoch_id}")
         p.tiers.select(*TIER_COLUMNS).write.mode("overwrite").parquet(f"{tiers_dir}/batch={epoch_id}")
-        still = p.gated.select("opportunity_id").join(p.priced.select("opportunity_id"), "opportunity_id", "left_anti")
-        upsert_batch(waiting, still, epoch_id, lambda _s, b: b)
+        priced = p.priced.select("opportunity_id")
+        still = p.gated.select("opportunity_id").join(priced, "opportunity_id", "left_anti")
+        new_state = (done.withColumn("state", F.lit("priced"))
+                     .unionByName(priced.withColumn("state", F.lit("priced")))
+                     .unionByName(still.withColumn("state", F.lit("waiting"))))
+        upsert_batch(state, batch, epoch_id, lambda _s, _b: new_state)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:

@@ -108,3 +108,38 @@ def test_order_wait_stream_equals_its_rule_on_the_whole_feed(spark, sf0001):
         else:
             want[r.opportunity_id] = "waiting"
     assert {r.opportunity_id: r.status for r in out.collect()} == want
+
+
+def test_usage_tiers_price_a_waiting_opportunity_once_its_order_lands(spark, scratch):
+    from dealmeter.schemas import CONSUMPTION_RATE, SALES_ORDER
+    from dealmeter.streaming import usage_tiers
+    from tests.minidata import d
+
+    opp = lambda o, q: (o, "n", "A1", q, None, None, "x", dt.date(2025, 1, 1), ts(0), ts(0), [("L", "P1", d(1))])
+    rate = lambda r, item, lb, price: (r, "S-" + item, item, "Tier", d(lb), None, d(price), "volume", 1, ts(0))
+    folder = write_tables(
+        spark, f"{scratch}/tables",
+        opportunity=[opp("OP1", "Q1"), opp("OP2", "Q2")],
+        crm_product=[("P1", "ring", "X-CASH", "f", True, "100", True, ts(0))],
+        crm_account=[("A1", "Acme", None, None, None, None, None, None, None, ts(0))],
+        sales_quote=[("Q1", "OP1", True, "s", None, None, ts(0)), ("Q2", "OP2", True, "s", None, None, ts(0))],
+        sales_order=[("O1", "Q1", "A1", "s", dt.date(2025, 1, 1), ts(0), [("I1", "P1", d(1))])],
+        consumption_rate=[rate("R1", "I1", 1, 5), rate("R2", "I1", 101, 4)])
+    won = lambda i, o: (i, ts(i), ts(i), o, "New Logo", "Closed Won", "Open", "update")
+    src, root = f"{scratch}/source", f"{scratch}/tiers"
+    t = Tables(spark, folder)
+
+    def run(i, rows):
+        land(spark, spark.createDataFrame(rows, OPPORTUNITY_CHANGE), src, f"opportunity_change_{i}.parquet")
+        usage_tiers.start_usage_tiers(change_stream(spark, src, pattern=None), t, root).awaitTermination()
+
+    run(0, [won(1, "OP1"), won(2, "OP2")])
+    assert {r.opportunity_id for r in usage_tiers.read_tiers(spark, f"{root}/tiers").collect()} == {"OP1"}
+    # OP2's order and rates land after the first batch.
+    spark.createDataFrame([("O2", "Q2", "A1", "s", dt.date(2025, 1, 2), ts(5), [("I2", "P1", d(1))])], SALES_ORDER) \
+        .write.mode("append").parquet(f"{folder}/sales_order.parquet")
+    spark.createDataFrame([rate("R3", "I2", 0, 2)], CONSUMPTION_RATE).write.mode("append").parquet(f"{folder}/consumption_rate.parquet")
+    run(1, [(3, ts(3), ts(3), "OPX", "New Logo", "Open", None, "insert")])
+    run(2, [won(4, "OP1")])
+    tiers = usage_tiers.read_tiers(spark, f"{root}/tiers").collect()
+    assert sorted((r.opportunity_id, r.tier_no) for r in tiers) == [("OP1", 1), ("OP1", 2), ("OP2", 1)]
