@@ -126,3 +126,20 @@ def orphan_counts(spark: SparkSession, t) -> DataFrame:
     checks = spark.createDataFrame([(c,) for c in ORPHAN_CHECKS], "check_name string")
     return checks.join(counts, "check_name", "left").select(
         "check_name", F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"))
+
+
+def won_order_latency(transitions: DataFrame, opportunities: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per won opportunity: first win, first order of its primary quote, and the seconds between.
+
+    ``transitions`` are winning changes (change_ts, opportunity_id). The
+    order time is the earliest ``created_ts`` among the orders of the
+    opportunity's primary quote; without one, the order columns are null.
+    A negative latency means the order existed before the win.
+    """
+    wins = transitions.groupBy("opportunity_id").agg(F.min("change_ts").alias("first_won_ts"))
+    first = (orders.where(F.col("quote_id").isNotNull())
+             .groupBy("quote_id").agg(F.min("created_ts").alias("first_order_ts")))
+    opp = opportunities.select("opportunity_id", F.col("primary_quote_id").alias("quote_id"))
+    j = wins.join(opp, "opportunity_id", "left").join(first, "quote_id", "left")
+    latency = F.floor((F.unix_micros("first_order_ts") - F.unix_micros("first_won_ts")) / F.lit(1_000_000))
+    return j.select("opportunity_id", "first_won_ts", "first_order_ts", latency.cast("bigint").alias("latency_seconds"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmeter.operators import intake
 from dealmeter.operators import quality as q
 from dealmeter.plans.context import Provisioning
 from dealmeter.sources.envelopes import parse_requests
@@ -41,3 +42,9 @@ def account_provisioning_status(spark: SparkSession, data_dir: str) -> DataFrame
     """Per account: won requests, ledger subscriptions and their association state."""
     p = Provisioning.from_dir(spark, data_dir)
     return q.account_status(p.found.select("opportunity_id", "account_id"), p.t.subscription_ledger)
+
+
+def won_order_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from each won opportunity's first win to its first order, to size the wait for orders."""
+    t = Tables.shared(spark, data_dir)
+    return q.won_order_latency(intake.detect_won(t.opportunity_change), t.opportunity, t.sales_order)

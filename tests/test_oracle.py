@@ -51,6 +51,7 @@ QUERIES = {
     "multi_order_quotes": quality.multi_order_quotes,
     "duplicate_provisioning": quality.duplicate_provisioning,
     "account_provisioning_status": quality.account_provisioning_status,
+    "won_order_latency": quality.won_order_latency,
     "change_feed_dedup": changes.change_feed_dedup,
     "opportunity_current_stage": changes.opportunity_current_stage,
     "late_change_arrivals": changes.late_change_arrivals,
