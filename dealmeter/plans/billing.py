@@ -149,7 +149,7 @@ def write_subscription_plan(p: Provisioning, stores: BillingStores, results: Dat
     p = p.with_written_rate_card(stores.scratch("rate_card"))
     plan = plan_subscriptions(p, results)
     path = stores.scratch("subscription_commands")
-    plan.commands.write.mode("overwrite").parquet(path)
+    plan.commands.write.mode("errorifexists").parquet(path)
     plan = SubscriptionPlan(p.t.spark.read.parquet(path), plan.rejects)
     stores.outbox.write(subscription_commands_out(plan.commands))
     append_rejects(p.t.spark, stores.rejects, plan.rejects)

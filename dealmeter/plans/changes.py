@@ -32,7 +32,7 @@ def write_clean_feed(changes: DataFrame, path: str) -> None:
     """Write the cleaned feed as a table, range-partitioned on change_id so files follow commit order."""
     clean = clean_feed(changes)
     (clean.repartitionByRange("change_id").sortWithinPartitions("change_id")
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
 
 
 def change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ class Provisioning:
         one computation of the widest join instead of repeating it, and the
         lineage of later steps starts at the written table.
         """
-        self.rate_card.write.mode("overwrite").parquet(path)
+        self.rate_card.write.mode("errorifexists").parquet(path)
         card = self.t.spark.read.parquet(path)
         return Provisioning(self.t, self._requests, card)
 

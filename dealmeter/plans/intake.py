@@ -50,7 +50,7 @@ def run_intake(envelopes: DataFrame, paths: IntakePaths) -> None:
     outcome = F.when(F.col("error").isNull(), F.lit("request")).otherwise(F.lit("quarantine"))
     (decoded.select("request_id", "received_ts", "source", "opportunity_id", "error",
                     F.when(F.col("error").isNotNull(), F.col("value")).alias("value"), outcome.alias("outcome"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(paths.decoded))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(paths.decoded))
 
 
 
@@ -71,5 +71,5 @@ def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode posted envelopes into requests and quarantine malformed ones; returns both."""
     paths = IntakePaths.under(new_run_dir(spark, "request_intake"))
     run_intake(Tables.shared(spark, data_dir).request_envelope, paths)
-    intake_counts(spark, paths).write.mode("overwrite").parquet(paths.counts)
+    intake_counts(spark, paths).write.mode("errorifexists").parquet(paths.counts)
     return read_intake(spark, paths)

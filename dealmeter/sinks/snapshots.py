@@ -1,21 +1,24 @@
-"""Versioned snapshot tables on plain Parquet.
+"""Versioned snapshot tables and per-batch logs on plain Parquet.
 
 Plain Parquet cannot MERGE, DELETE or overwrite a table while reading it, so
 a table that changes (the ledger, the staging table, a current-state table)
-is a folder of numbered snapshots ``v=000000000001`` ... Each write goes to a
-new folder, and a snapshot counts only once its ``_SUCCESS`` marker exists.
-Readers take the newest complete one, so a failed or half-written run is
-ignored and can simply be repeated. One writer at a time is assumed.
+is a folder of numbered snapshots. Each write creates a new attempt folder
+``v=<version>-<attempt>``; an attempt counts once its ``_SUCCESS`` marker
+exists, and the first complete attempt of a version is the version. Nothing
+is ever overwritten or deleted: a crashed attempt is left as it is and
+ignored, and the version is simply written again in a fresh folder. Readers
+take the newest complete version. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dealmeter.sources.tables import scan_table
 
-PREFIX = "v="
 WIDTH = 12
 
 
@@ -25,30 +28,48 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def complete_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Per number, the path of its first complete attempt folder ``<prefix><n>-<attempt>`` under ``root``."""
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return {}
+    found: dict[int, str] = {}
+    for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith(prefix)):
+            continue
+        number = name[len(prefix):].split("-", 1)[0]
+        if not number.isdigit():
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.setdefault(int(number), st.getPath().toString())
+    return found
+
+
+def new_attempt_path(root: str, prefix: str, number: int) -> str:
+    return f"{root}/{prefix}{number:0{WIDTH}d}-{uuid.uuid4().hex}"
+
+
 class SnapshotTable:
     """A table kept as numbered, complete snapshots under ``root``."""
 
+    PREFIX = "v="
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/{PREFIX}{version:0{WIDTH}d}"
+    def _complete(self) -> dict[int, str]:
+        return complete_attempts(self.spark, self.root, self.PREFIX)
 
     def versions(self) -> list[int]:
         """Complete snapshot versions, ascending."""
-        fs, root, jvm = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(PREFIX):
-                marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[len(PREFIX):]))
-        return sorted(out)
+        return sorted(self._complete())
+
+    def version_path(self, version: int) -> str:
+        """Folder holding the given complete version."""
+        return self._complete()[version]
 
     def latest_version(self) -> int | None:
         v = self.versions()
@@ -71,9 +92,8 @@ class SnapshotTable:
         """Write ``df`` as a new snapshot and return its version.
 
         ``version`` defaults to one past the newest. Passing it explicitly
-        (for example from a micro-batch id) makes a replayed write land on the
-        same folder: a complete one is kept as is, an incomplete one is
-        rewritten.
+        (for example from a micro-batch id) makes a replayed write keep the
+        version already complete instead of writing it again.
         """
         if version is None:
             latest = self.latest_version()
@@ -81,7 +101,7 @@ class SnapshotTable:
         elif version in self.versions():
             return version
         cols = [f.name for f in self.schema.fields]
-        df.select(*cols).write.mode("overwrite").parquet(self.version_path(version))
+        df.select(*cols).write.mode("errorifexists").parquet(new_attempt_path(self.root, self.PREFIX, version))
         return version
 
     def seed(self, df: DataFrame) -> int:
@@ -90,3 +110,34 @@ class SnapshotTable:
         if latest is not None:
             return latest
         return self.write(df, 0)
+
+
+class BatchLog:
+    """Rows appended once per micro-batch: each batch's rows in their own complete folder.
+
+    A replayed batch whose folder is complete is skipped, so the log holds
+    every batch exactly once.
+    """
+
+    PREFIX = "batch="
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def batches(self) -> dict[int, str]:
+        return complete_attempts(self.spark, self.root, self.PREFIX)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if batch_id in self.batches():
+            return
+        cols = [f.name for f in self.schema.fields]
+        df.select(*cols).write.mode("errorifexists").parquet(new_attempt_path(self.root, self.PREFIX, batch_id))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Rows of all complete batches (only those below ``before`` when given)."""
+        paths = [p for b, p in sorted(self.batches().items()) if before is None or b < before]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

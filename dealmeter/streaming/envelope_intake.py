@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from dealmeter.session import new_run_dir, small_enough
-from dealmeter.sinks.snapshots import SnapshotTable
+from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
 from dealmeter.sources.envelopes import parse_requests
 from dealmeter.sources.tables import Tables
 from dealmeter.streaming.batches import persisted_batch, upsert_batch
@@ -24,6 +24,9 @@ from dealmeter.streaming.sources import envelope_stream
 # A micro-batch touching at most this many opportunities has its keys broadcast.
 BROADCAST_BATCH_KEYS = 2_000_000
 
+QUARANTINE = StructType([StructField("request_id", StringType()), StructField("received_ts", TimestampType()),
+                         StructField("opportunity_id", StringType()), StructField("reason", StringType())])
+
 REQUEST = StructType([StructField("opportunity_id", StringType()), StructField("request_id", StringType()),
                       StructField("received_ts", TimestampType())])
 
@@ -38,12 +41,13 @@ def start_envelope_intake(envelopes: DataFrame, t: Tables, table: SnapshotTable,
                           quarantine: str, checkpoint: str, available_now: bool = True):
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        quarantined = BatchLog(batch.sparkSession, quarantine, QUARANTINE)
         known = t.reopen().opportunity.select("opportunity_id").withColumn("_known", F.lit(True))
         decoded = parse_requests(batch).join(known, "opportunity_id", "left")
         bad = decoded.where(F.col("error").isNotNull() | F.col("_known").isNull()).select(
             "request_id", "received_ts", "opportunity_id",
             F.coalesce("error", F.lit("unknown_opportunity")).alias("reason"))
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
+        quarantined.write(bad, epoch_id)
         good = decoded.where(F.col("error").isNull() & F.col("_known").isNotNull())
 
         def merge(stored: DataFrame, b: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from dealmeter.functions.predicates import is_winning_change
 from dealmeter.session import new_run_dir
-from dealmeter.sinks.snapshots import SnapshotTable
-from dealmeter.sources.tables import Tables, scan_table
+from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
+from dealmeter.sources.tables import Tables
 from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import change_stream
 
@@ -29,7 +29,6 @@ WAITING = StructType([StructField("opportunity_id", StringType()), StructField("
                       StructField("clock_ts", TimestampType())])
 DECIDED = StructType([StructField("opportunity_id", StringType()), StructField("status", StringType()),
                       StructField("first_seen_ts", TimestampType()), StructField("decided_ts", TimestampType())])
-DECIDED_BY_BATCH = StructType(DECIDED.fields + [StructField("batch", IntegerType())])
 
 
 def order_times(opportunities: DataFrame, orders: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def decide(pool: DataFrame, order_ts: DataFrame, now: F.Column, max_wait_seconds
 def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds: int,
                      available_now: bool = True):
     waiting = SnapshotTable(t.spark, f"{root}/waiting", WAITING)
-    decided_dir = f"{root}/decided"
+    decided = BatchLog(t.spark, f"{root}/decided", DECIDED)
 
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -70,14 +69,12 @@ def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds:
         reqs = (batch.where(is_winning_change())
                 .groupBy("opportunity_id").agg(F.min("received_ts").alias("first_seen_ts")))
         pool = stored.select("opportunity_id", "first_seen_ts").unionByName(reqs)
-        earlier = [b for b in _decided_batches(spark, decided_dir) if b < epoch_id]
-        if earlier:
-            done = scan_table(spark, decided_dir, DECIDED_BY_BATCH).where(F.col("batch") < epoch_id)
-            pool = pool.join(done.select("opportunity_id"), "opportunity_id", "left_anti")
+        done = decided.read(before=epoch_id)
+        pool = pool.join(done.select("opportunity_id"), "opportunity_id", "left_anti")
         pool = pool.groupBy("opportunity_id").agg(F.min("first_seen_ts").alias("first_seen_ts"))
         now_col = F.lit(now).cast("timestamp") if now is not None else F.lit(None).cast("timestamp")
         status = decide(pool, order_ts, now_col, max_wait_seconds)
-        status.where(F.col("status") != "waiting").write.mode("overwrite").parquet(f"{decided_dir}/batch={epoch_id}")
+        decided.write(status.where(F.col("status") != "waiting"), epoch_id)
 
         def merge(_stored: DataFrame, _batch: DataFrame) -> DataFrame:
             return (status.where(F.col("status") == "waiting")
@@ -91,33 +88,12 @@ def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds:
     return writer.start()
 
 
-def _decided_batches(spark: SparkSession, decided_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(decided_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[len("batch="):]))
-    return out
-
-
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Decided requests plus those still waiting, as (opportunity_id, status, first_seen_ts, decided_ts)."""
-    decided_dir = f"{root}/decided"
-    parts = []
-    if _decided_batches(spark, decided_dir):
-        parts.append(scan_table(spark, decided_dir, DECIDED))
+    decided = BatchLog(spark, f"{root}/decided", DECIDED).read()
     waiting = SnapshotTable(spark, f"{root}/waiting", WAITING).read()
-    parts.append(waiting.select("opportunity_id", F.lit("waiting").alias("status"), "first_seen_ts",
-                                F.lit(None).cast("timestamp").alias("decided_ts")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return decided.unionByName(waiting.select("opportunity_id", F.lit("waiting").alias("status"), "first_seen_ts",
+                                              F.lit(None).cast("timestamp").alias("decided_ts")))
 
 
 def order_wait_stream(spark: SparkSession, data_dir: str, max_wait: dt.timedelta = dt.timedelta(days=10)) -> DataFrame:

@@ -10,42 +10,33 @@ An opportunity is priced once: later wins of it add nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dealmeter.functions.predicates import is_winning_change
 from dealmeter.plans.context import Provisioning
 from dealmeter.session import new_run_dir
-from dealmeter.sinks.snapshots import SnapshotTable
+from dealmeter.schemas import BOUND, PRICE
+from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
 from dealmeter.sources.tables import Tables
 from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import change_stream
 
 STATE = StructType([StructField("opportunity_id", StringType()), StructField("state", StringType())])
-TIER_COLUMNS = ("opportunity_id", "product_name", "component_id", "tier_no", "starting_quantity",
-                "ending_quantity", "unit_price", "schedule_id", "rate_id")
-
-
-def _batches(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(int(st.getPath().getName()[len("batch="):]) for st in fs.listStatus(p)
-                  if st.getPath().getName().startswith("batch=")
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+TIERS = StructType([
+    StructField("opportunity_id", StringType()), StructField("product_name", StringType()),
+    StructField("component_id", StringType()), StructField("tier_no", LongType()),
+    StructField("starting_quantity", BOUND), StructField("ending_quantity", BOUND),
+    StructField("unit_price", PRICE), StructField("schedule_id", StringType()), StructField("rate_id", StringType()),
+])
 
 
-def read_tiers(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    batches = _batches(spark, folder)
-    if before is not None:
-        batches = [b for b in batches if b < before]
-    if not batches:
-        return None
-    df = spark.read.parquet(*[f"{folder}/batch={b}" for b in batches])
-    return df.select(*TIER_COLUMNS)
+def read_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Every tier the stream has emitted, from the tier log under ``root``."""
+    return BatchLog(spark, f"{root}/tiers", TIERS).read()
 
 
 def start_usage_tiers(changes: DataFrame, t: Tables, root: str, available_now: bool = True):
@@ -56,7 +47,7 @@ def start_usage_tiers(changes: DataFrame, t: Tables, root: str, available_now: b
     that compact table to know what to skip or retry.
     """
     state = SnapshotTable(t.spark, f"{root}/state", STATE)
-    tiers_dir = f"{root}/tiers"
+    tiers = BatchLog(t.spark, f"{root}/tiers", TIERS)
 
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -65,8 +56,8 @@ def start_usage_tiers(changes: DataFrame, t: Tables, root: str, available_now: b
         waiting = stored.where(F.col("state") == "waiting").select("opportunity_id")
         done = stored.where(F.col("state") == "priced").select("opportunity_id")
         requests = waiting.unionByName(fresh).distinct().join(done, "opportunity_id", "left_anti")
-        p = Provisioning(t.reopen(), requests).with_written_rate_card(f"{root}/work/rate_card-{epoch_id}")
-        p.tiers.select(*TIER_COLUMNS).write.mode("overwrite").parquet(f"{tiers_dir}/batch={epoch_id}")
+        p = Provisioning(t.reopen(), requests).with_written_rate_card(f"{root}/work/rate_card-{uuid.uuid4().hex}")
+        tiers.write(p.tiers, epoch_id)
         priced = p.priced.select("opportunity_id")
         still = p.gated.select("opportunity_id").join(priced, "opportunity_id", "left_anti")
         new_state = (done.withColumn("state", F.lit("priced"))
@@ -85,7 +76,4 @@ def usage_tier_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "usage_tier_stream")
     t = Tables(spark, data_dir)
     start_usage_tiers(change_stream(spark, data_dir), t, root).awaitTermination()
-    out = read_tiers(spark, f"{root}/tiers")
-    if out is None:
-        return Provisioning(t, spark.createDataFrame([], "opportunity_id string")).tiers.select(*TIER_COLUMNS)
-    return out
+    return read_tiers(spark, root)

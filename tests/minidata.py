@@ -22,14 +22,14 @@ def write_tables(spark, folder: str, **tables) -> str:
     """Every input table is written (empty when not given), so jobs see a complete folder."""
     for name, schema in INPUT_SCHEMAS.items():
         rows = tables.get(name, [])
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
     return folder
 
 
 def land(spark, df, folder: str, name: str) -> None:
     """Deliver ``df`` as one Parquet file ``folder/name``, the way files land for a stream."""
     staging = f"{folder}/../_staging_{name}"
-    df.coalesce(1).write.mode("overwrite").parquet(staging)
+    df.coalesce(1).write.mode("errorifexists").parquet(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     part = [f for f in spark.read.parquet(staging).inputFiles()][0]

@@ -29,7 +29,9 @@ def test_detect_won_cases(spark):
 
 
 def test_usage_gate_is_case_sensitive_and_per_opportunity(spark, scratch):
-    line = lambda p: (p + "-line", p, d(1))
+    def line(p):
+        return (p + "-line", p, d(1))
+
     folder = write_tables(
         spark, scratch,
         opportunity=[
@@ -73,7 +75,10 @@ def test_envelope_decoding(spark):
 
 def test_rejects_in_order_and_others_go_on(spark, scratch):
     line = [("L", "P1", d(1))]
-    opp = lambda o, acct, quote: (o, "n", acct, quote, None, None, "x", None, None, None, line)
+
+    def opp(o, acct, quote):
+        return (o, "n", acct, quote, None, None, "x", None, None, None, line)
+
     folder = write_tables(
         spark, scratch,
         opportunity_change=[(i, ts(i), ts(i), o, "New Logo", "Closed Won", "Open", "update")

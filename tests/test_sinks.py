@@ -20,11 +20,16 @@ def test_snapshots_read_newest_complete_and_ignore_half_written(spark, scratch):
     v2 = table.write(spark.createDataFrame([("A1", "1", "TRUE", None, ts(0))], SUBSCRIPTION_LEDGER))
     assert (v1, v2) == (1, 2)
     # A folder without its completion marker, as a crashed write would leave it.
-    spark.createDataFrame([("A9", "9", "FALSE", None, ts(0))], SUBSCRIPTION_LEDGER).write.parquet(table.version_path(3) + "/tmp")
+    crashed = f"{scratch}/ledger/v=000000000003-crashed"
+    spark.createDataFrame([("A9", "9", "FALSE", None, ts(0))], SUBSCRIPTION_LEDGER).write.parquet(crashed + "/partial")
     assert table.latest_version() == 2
     assert table.read().first().assoc_complete == "TRUE"
     assert table.write(spark.createDataFrame([], SUBSCRIPTION_LEDGER), 2) == 2
     assert table.read().count() == 1
+    # The crashed attempt is ignored, never removed; version 3 is written in a new folder.
+    assert table.write(spark.createDataFrame([], SUBSCRIPTION_LEDGER)) == 3
+    assert table.read().count() == 0
+    assert spark.read.parquet(crashed + "/partial").count() == 1
 
 
 def test_outbox_records_each_command_once(spark, scratch):

@@ -14,7 +14,7 @@ def _land(spark, feed, folder, parts):
     rows = feed.withColumn("_part", (feed["change_id"] % parts).cast("int"))
     for i in range(parts):
         (rows.where(rows["_part"] == i).drop("_part").coalesce(1)
-         .write.mode("overwrite").parquet(f"{folder}/staging/p{i}"))
+         .write.mode("errorifexists").parquet(f"{folder}/staging/p{i}"))
     return [f"{folder}/staging/p{i}" for i in range(parts)]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dealmeter.operators import changes as ch
 from dealmeter.plans.changes import CURRENT_STATE, upsert_current_state
 from dealmeter.schemas import OPPORTUNITY_CHANGE, REQUEST_ENVELOPE
-from dealmeter.sinks.snapshots import SnapshotTable
+from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
 from dealmeter.sources.tables import Tables
 from dealmeter.streaming import envelope_intake, order_wait
 from dealmeter.streaming.sources import change_stream, envelope_stream
@@ -53,20 +53,25 @@ def test_envelope_stream_keeps_earliest_request_across_restarts(spark, scratch):
             envelope_stream(spark, src, pattern=None), t, table, f"{scratch}/quarantine", f"{scratch}/ckpt").awaitTermination()
     got = {r.opportunity_id: r.request_id for r in table.read().collect()}
     assert got == {"OP1": "r1", "OP2": "r4"}
-    reasons = {r.request_id: r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    quarantine = BatchLog(spark, f"{scratch}/quarantine", envelope_intake.QUARANTINE).read()
+    reasons = {r.request_id: r.reason for r in quarantine.collect()}
     assert reasons["r3"] == "unknown_opportunity" and reasons["r5"] == "malformed_json"
 
 
 def test_order_wait_by_event_time(spark, scratch):
     day = 24 * 60
-    opp = lambda o, q: (o, "n", "A1", q, None, None, "x", dt.date(2025, 1, 1), ts(0), ts(0), [])
+    def opp(o, q):
+        return (o, "n", "A1", q, None, None, "x", dt.date(2025, 1, 1), ts(0), ts(0), [])
+
     folder = write_tables(
         spark, f"{scratch}/tables",
         opportunity=[opp("OP1", "Q1"), opp("OP2", "Q2"), opp("OP3", "Q3"), opp("OP4", "Q4")],
         sales_order=[("O1", "Q1", "A1", "s", dt.date(2025, 1, 1), ts(-5), []),
                      ("O2", "Q2", "A1", "s", dt.date(2025, 1, 1), ts(2 * day), []),
                      ("O3", "Q3", "A1", "s", dt.date(2025, 1, 1), ts(20 * day), [])])
-    won = lambda i, o, m: (i, ts(m), ts(m), o, "New Logo", "Closed Won", "Open", "update")
+    def won(i, o, m):
+        return (i, ts(m), ts(m), o, "New Logo", "Closed Won", "Open", "update")
+
     src = f"{scratch}/source"
     feed = [[won(1, "OP1", 0), won(2, "OP2", 0), won(3, "OP3", 0), won(4, "OP4", 0)],
             [(5, ts(30 * day), ts(30 * day), "OPZ", "New Logo", "Open", None, "insert")]]
@@ -115,8 +120,12 @@ def test_usage_tiers_price_a_waiting_opportunity_once_its_order_lands(spark, scr
     from dealmeter.streaming import usage_tiers
     from tests.minidata import d
 
-    opp = lambda o, q: (o, "n", "A1", q, None, None, "x", dt.date(2025, 1, 1), ts(0), ts(0), [("L", "P1", d(1))])
-    rate = lambda r, item, lb, price: (r, "S-" + item, item, "Tier", d(lb), None, d(price), "volume", 1, ts(0))
+    def opp(o, q):
+        return (o, "n", "A1", q, None, None, "x", dt.date(2025, 1, 1), ts(0), ts(0), [("L", "P1", d(1))])
+
+    def rate(r, item, lb, price):
+        return (r, "S-" + item, item, "Tier", d(lb), None, d(price), "volume", 1, ts(0))
+
     folder = write_tables(
         spark, f"{scratch}/tables",
         opportunity=[opp("OP1", "Q1"), opp("OP2", "Q2")],
@@ -125,7 +134,9 @@ def test_usage_tiers_price_a_waiting_opportunity_once_its_order_lands(spark, scr
         sales_quote=[("Q1", "OP1", True, "s", None, None, ts(0)), ("Q2", "OP2", True, "s", None, None, ts(0))],
         sales_order=[("O1", "Q1", "A1", "s", dt.date(2025, 1, 1), ts(0), [("I1", "P1", d(1))])],
         consumption_rate=[rate("R1", "I1", 1, 5), rate("R2", "I1", 101, 4)])
-    won = lambda i, o: (i, ts(i), ts(i), o, "New Logo", "Closed Won", "Open", "update")
+    def won(i, o):
+        return (i, ts(i), ts(i), o, "New Logo", "Closed Won", "Open", "update")
+
     src, root = f"{scratch}/source", f"{scratch}/tiers"
     t = Tables(spark, folder)
 
@@ -134,12 +145,12 @@ def test_usage_tiers_price_a_waiting_opportunity_once_its_order_lands(spark, scr
         usage_tiers.start_usage_tiers(change_stream(spark, src, pattern=None), t, root).awaitTermination()
 
     run(0, [won(1, "OP1"), won(2, "OP2")])
-    assert {r.opportunity_id for r in usage_tiers.read_tiers(spark, f"{root}/tiers").collect()} == {"OP1"}
+    assert {r.opportunity_id for r in usage_tiers.read_tiers(spark, root).collect()} == {"OP1"}
     # OP2's order and rates land after the first batch.
     spark.createDataFrame([("O2", "Q2", "A1", "s", dt.date(2025, 1, 2), ts(5), [("I2", "P1", d(1))])], SALES_ORDER) \
         .write.mode("append").parquet(f"{folder}/sales_order.parquet")
     spark.createDataFrame([rate("R3", "I2", 0, 2)], CONSUMPTION_RATE).write.mode("append").parquet(f"{folder}/consumption_rate.parquet")
     run(1, [(3, ts(3), ts(3), "OPX", "New Logo", "Open", None, "insert")])
     run(2, [won(4, "OP1")])
-    tiers = usage_tiers.read_tiers(spark, f"{root}/tiers").collect()
+    tiers = usage_tiers.read_tiers(spark, root).collect()
     assert sorted((r.opportunity_id, r.tier_no) for r in tiers) == [("OP1", 1), ("OP1", 2), ("OP2", 1)]
