@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmeter.functions.text import decimal_text, price_point_label
-from dealmeter.schemas import BOUND
+from dealmeter.schemas import BOUND, PRICE
 
 REQUIRED_RATE_CARD_COLUMNS = (
     "order_item_id", "product_id", "schedule_id", "rate_name", "lower_bound",
@@ -153,3 +153,19 @@ def price_point_payload(tiers: DataFrame, key: str = "opportunity_id") -> DataFr
                     F.col("ending_text").alias("ending_quantity"), F.col("price_text").alias("unit_price"))
     return (tier_texts(tiers).groupBy(key, "product_name")
             .agg(F.array_sort(F.collect_list(tier)).alias("prices")))
+
+
+def price_inversions(tiers: DataFrame, keys=("order_id", "product_name")) -> DataFrame:
+    """Ladders whose unit price rises from one tier to the next, a volume discount running backwards.
+
+    Per group: tiers, inversions (tiers priced above the tier before) and
+    the largest such step. Uses the tier window's own partitioning.
+    """
+    w = Window.partitionBy(*keys).orderBy("tier_no")
+    step = F.col("unit_price") - F.lag("unit_price").over(w)
+    stepped = tiers.withColumn("_step", step)
+    return (stepped.groupBy(*keys)
+            .agg(F.count(F.lit(1)).cast("bigint").alias("tiers"),
+                 F.count(F.when(F.col("_step") > 0, F.lit(1))).cast("bigint").alias("inversions"),
+                 F.max(F.when(F.col("_step") > 0, F.col("_step"))).cast(PRICE).alias("max_step_up"))
+            .where(F.col("inversions") > 0))

@@ -104,3 +104,8 @@ def unmapped_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("rates"))
             .select("product_name", F.col("orders").cast("bigint").alias("orders"),
                     F.col("rates").cast("bigint").alias("rates")))
+
+
+def ladder_price_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ladders where a higher tier charges more per unit than the tier below it."""
+    return pricing.price_inversions(order_tiers(Tables.shared(spark, data_dir)), ORDER_KEYS)

@@ -33,6 +33,7 @@ QUERIES = {
     "price_point_names": pricing.price_point_names,
     "invalid_ladders": pricing.invalid_ladders,
     "unmapped_priced_products": pricing.unmapped_priced_products,
+    "ladder_price_inversions": pricing.ladder_price_inversions,
     "ledger_scan": reconciliation.ledger_scan,
     "pending_ledger": reconciliation.pending_ledger,
     "register_filter": reconciliation.register_filter,
