@@ -31,6 +31,7 @@ def lateness_seconds() -> F.Column:
 
 
 def with_lateness(changes: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Adds lateness_seconds and is_late (lateness over ``late_after`` seconds)."""
     return (changes.withColumn("lateness_seconds", lateness_seconds())
             .withColumn("is_late", F.col("lateness_seconds") > F.lit(late_after)))
 

@@ -15,18 +15,22 @@ PENDING_FLAG = "FALSE"
 
 
 def customer_command_id(account_id: Column) -> Column:
+    """Command id of the create-customer command of an account."""
     return F.concat(F.lit("create_customer:"), account_id)
 
 
 def price_point_command_id(opportunity_id: Column, product_name: Column) -> Column:
+    """Command id of the create-price-point command of (opportunity, product name)."""
     return F.concat(F.lit("create_price_point:"), opportunity_id, F.lit("|"), product_name)
 
 
 def subscription_command_id(opportunity_id: Column) -> Column:
+    """Command id of the create-subscription command of an opportunity."""
     return F.concat(F.lit("create_subscription:"), opportunity_id)
 
 
 def ok_results(results: DataFrame) -> DataFrame:
+    """Command ids with an ``ok`` reply and their remote ids."""
     return results.where(F.col("status") == F.lit("ok")).select("command_id", "remote_id")
 
 

@@ -62,6 +62,7 @@ def append_rejects(spark: SparkSession, path: str, rejects: DataFrame) -> None:
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The reject table at ``path``; empty and well typed when nothing was written yet."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
@@ -70,6 +71,7 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_commands_out(p: Provisioning) -> DataFrame:
+    """Create-customer commands of new accounts as outbox rows."""
     c = p.customer_commands
     return command_rows(c, "create_customer", F.col("reference"))
 
@@ -88,6 +90,7 @@ def price_point_commands_out(p: Provisioning) -> DataFrame:
 
 
 def provisioning_commands(p: Provisioning) -> DataFrame:
+    """All phase-one commands: create-customer and create-price-point."""
     return customer_commands_out(p).unionByName(price_point_commands_out(p))
 
 
@@ -108,6 +111,7 @@ def plan_provisioning(p: Provisioning, stores: BillingStores) -> None:
 
 @dataclass
 class SubscriptionPlan:
+    """Subscription commands of ready opportunities and the rejects of phase two."""
     commands: DataFrame
     rejects: DataFrame
 
@@ -137,6 +141,7 @@ def plan_subscriptions(p: Provisioning, results: DataFrame) -> SubscriptionPlan:
 
 
 def subscription_commands_out(commands: DataFrame) -> DataFrame:
+    """Create-subscription commands as outbox rows."""
     return command_rows(commands, "create_subscription", F.col("opportunity_id"))
 
 

@@ -38,6 +38,7 @@ class Provisioning:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Provisioning":
+        """The chain over the won requests of the tables under ``data_dir``."""
         return cls(Tables.shared(spark, data_dir))
 
     @cached_property
@@ -94,6 +95,7 @@ class Provisioning:
 
     @cached_property
     def price_points(self) -> DataFrame:
+        """One price point per (opportunity, mapped product name)."""
         return pricing.price_points(self.tiers, "opportunity_id")
 
     @cached_property
@@ -138,4 +140,5 @@ class Provisioning:
 
     @cached_property
     def customer_commands(self) -> DataFrame:
+        """Create-customer commands of new accounts among priced opportunities."""
         return cust.customer_commands(self.priced, self.profiles, self.customer_matches)

@@ -23,6 +23,7 @@ def order_rate_card(t: Tables) -> DataFrame:
 
 
 def order_tiers(t: Tables, mapped_only: bool = False) -> DataFrame:
+    """Tiers of every order's rate card, optionally only for mapped product names."""
     card = order_rate_card(t)
     if mapped_only:
         card = pricing.map_components(card, t.crm_product)

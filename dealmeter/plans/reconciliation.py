@@ -40,6 +40,7 @@ class ReconcileStores:
 
 @dataclass
 class ReconcileResult:
+    """What one reconciliation run produced and the snapshot versions it wrote."""
     patches: DataFrame
     marks: DataFrame
     ledger_version: int

@@ -31,10 +31,12 @@ class Outbox:
         self.root = root.rstrip("/")
 
     def exists(self) -> bool:
+        """Whether anything was ever written to the outbox."""
         fs, p, _ = _fs(self.spark, self.root)
         return fs.exists(p)
 
     def read(self) -> DataFrame:
+        """All recorded commands; empty and well typed for a new outbox."""
         if not self.exists():
             return self.spark.createDataFrame([], OUTBOX)
         return scan_table(self.spark, self.root, OUTBOX)

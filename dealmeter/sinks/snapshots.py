@@ -47,6 +47,7 @@ def complete_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int,
 
 
 def new_attempt_path(root: str, prefix: str, number: int) -> str:
+    """A fresh attempt folder for ``number``; never an existing path."""
     return f"{root}/{prefix}{number:0{WIDTH}d}-{uuid.uuid4().hex}"
 
 
@@ -72,6 +73,7 @@ class SnapshotTable:
         return self._complete()[version]
 
     def latest_version(self) -> int | None:
+        """The newest complete version, or None for an empty table."""
         v = self.versions()
         return v[-1] if v else None
 
@@ -127,9 +129,11 @@ class BatchLog:
         self.schema = schema
 
     def batches(self) -> dict[int, str]:
+        """Per batch id, the folder of its first complete attempt."""
         return complete_attempts(self.spark, self.root, self.PREFIX)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Record ``df`` as batch ``batch_id`` unless that batch is already complete."""
         if batch_id in self.batches():
             return
         cols = [f.name for f in self.schema.fields]

@@ -25,6 +25,7 @@ ORDER_ITEM_FIELDS = {
 
 
 def page_schema(fields: dict) -> StructType:
+    """Schema of a response page: ``records`` holding objects with the given fields."""
     rec = StructType([StructField(src, _spark_type(t)) for src, (_, t) in fields.items()])
     return StructType([StructField("records", ArrayType(rec))])
 

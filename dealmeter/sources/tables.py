@@ -47,6 +47,7 @@ class Tables:
 
     @classmethod
     def shared(cls, spark: SparkSession, data_dir: str) -> "Tables":
+        """One instance per session and folder, so file listings are reused across jobs."""
         key = (id(spark), data_dir.rstrip("/"))
         t = cls._shared.get(key)
         if t is None or t.spark is not spark:
@@ -64,6 +65,7 @@ class Tables:
         return Tables(self.spark, self.data_dir, self.broadcast_max_bytes)
 
     def path(self, name: str) -> str:
+        """Location of a table under the folder."""
         return f"{self.data_dir}/{name}.parquet"
 
     def __getattr__(self, name: str) -> DataFrame:

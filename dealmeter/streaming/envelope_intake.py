@@ -32,6 +32,7 @@ REQUEST = StructType([StructField("opportunity_id", StringType()), StructField("
 
 
 def earliest_per_opportunity(rows: DataFrame) -> DataFrame:
+    """Per opportunity, the request with the smallest (received_ts, request_id)."""
     first = F.min(F.struct("received_ts", "request_id"))
     return rows.groupBy("opportunity_id").agg(first.alias("f")).select(
         "opportunity_id", F.col("f.request_id").alias("request_id"), F.col("f.received_ts").alias("received_ts"))
@@ -39,6 +40,7 @@ def earliest_per_opportunity(rows: DataFrame) -> DataFrame:
 
 def start_envelope_intake(envelopes: DataFrame, t: Tables, table: SnapshotTable,
                           quarantine: str, checkpoint: str, available_now: bool = True):
+    """Start the intake stream; requests in ``table``, rejected envelopes in ``quarantine``."""
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
         quarantined = BatchLog(batch.sparkSession, quarantine, QUARANTINE)

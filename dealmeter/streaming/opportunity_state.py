@@ -31,12 +31,14 @@ BROADCAST_BATCH_KEYS = 2_000_000
 
 
 def merge_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge one micro-batch of changes into the stored state."""
     fresh = ch.current_state(ch.dedup_changes(batch)).select(*STATE_COLUMNS)
     return ch.merge_current_state(stored.select(*STATE_COLUMNS), fresh,
                                   broadcast_keys=small_enough(fresh, BROADCAST_BATCH_KEYS))
 
 
 def start_state_stream(changes: DataFrame, table: SnapshotTable, checkpoint: str, available_now: bool = True):
+    """Start the stream that keeps ``table`` equal to the latest state of every opportunity."""
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
         upsert_batch(table, batch, epoch_id, merge_changes)

@@ -54,6 +54,7 @@ def decide(pool: DataFrame, order_ts: DataFrame, now: F.Column, max_wait_seconds
 
 def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds: int,
                      available_now: bool = True):
+    """Start the stream holding won requests under ``root`` until their order exists or the wait expires."""
     waiting = SnapshotTable(t.spark, f"{root}/waiting", WAITING)
     decided = BatchLog(t.spark, f"{root}/decided", DECIDED)
 

@@ -21,9 +21,11 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
 
 def change_stream(spark: SparkSession, folder: str, pattern: str | None = "opportunity_change*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed change feed as a stream."""
     return file_stream(spark, folder, OPPORTUNITY_CHANGE, pattern, max_files_per_trigger)
 
 
 def envelope_stream(spark: SparkSession, folder: str, pattern: str | None = "request_envelope*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The posted request envelopes as a stream."""
     return file_stream(spark, folder, REQUEST_ENVELOPE, pattern, max_files_per_trigger)

@@ -43,6 +43,7 @@ def start_won_requests(changes: DataFrame, sink: str, checkpoint: str, available
 
 
 def request_schema() -> StructType:
+    """Schema of the request table the stream appends to."""
     return StructType([OPPORTUNITY_CHANGE[c] for c in REQUEST_COLUMNS])
 
 
