@@ -62,3 +62,16 @@ def test_state_stream_equals_batch_whatever_the_split(spark, sf0001, scratch):
     got = table.read()
     want = ch.current_state(ch.dedup_changes(feed)).select(*opportunity_state.STATE_COLUMNS)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_bounded_redelivery_state_gives_the_same_requests(spark, sf0001, scratch):
+    feed = Tables(spark, sf0001).opportunity_change
+    parts = _land(spark, feed, scratch, 2)
+    src = f"{scratch}/source"
+    for i in range(2):
+        _publish(spark, parts[i], src, f"opportunity_change_{i}.parquet")
+    sink, ckpt = f"{scratch}/requests", f"{scratch}/checkpoint"
+    won_requests.start_won_requests(change_stream(spark, src, max_files_per_trigger=1), sink, ckpt,
+                                    redelivery_horizon="3650 days").awaitTermination()
+    got = scan_table(spark, sink, won_requests.request_schema())
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, intake.detect_won(feed).collect()))
