@@ -10,9 +10,10 @@ from dealmeter.schemas import INPUT_SCHEMAS
 from dealmeter.session import broadcast_if_under, path_bytes
 
 # Lookup tables that joins may broadcast. Each is hinted only when its stored
-# size is under the bound; the fact tables are always joined by shuffle.
+# size is under the bound (Parquet grows several-fold in memory, and every
+# executor holds a copy); the fact tables are always joined by shuffle.
 DIMENSION_TABLES = ("crm_product", "crm_account", "billing_customer", "core_customer")
-BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 
 
 def scan_table(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet") -> DataFrame:

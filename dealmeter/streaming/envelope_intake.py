@@ -22,7 +22,7 @@ from dealmeter.streaming.batches import persisted_batch, upsert_batch
 from dealmeter.streaming.sources import envelope_stream
 
 # A micro-batch touching at most this many opportunities has its keys broadcast.
-BROADCAST_BATCH_KEYS = 2_000_000
+BROADCAST_BATCH_KEYS = 500_000
 
 QUARANTINE = StructType([StructField("request_id", StringType()), StructField("received_ts", TimestampType()),
                          StructField("opportunity_id", StringType()), StructField("reason", StringType())])

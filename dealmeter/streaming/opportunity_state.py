@@ -27,7 +27,7 @@ STATE_COLUMNS = [f.name for f in STATE.fields]
 
 
 # A micro-batch touching at most this many opportunities has its keys broadcast.
-BROADCAST_BATCH_KEYS = 2_000_000
+BROADCAST_BATCH_KEYS = 500_000
 
 
 def merge_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
