@@ -12,16 +12,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from dealmeter.schemas import QUANTITY
+from dealmeter.schemas import BOUND, PRICE, QUANTITY
 from dealmeter.sources.tables import conform
 
-# CRM field -> our column and type, for order items.
+# CRM field names of each object the flow reads -> our column and type.
 ORDER_ITEM_FIELDS = {
     "Id": ("order_item_id", "string"),
     "OrderId": ("order_id", "string"),
     "Product2Id": ("product_id", "string"),
     "Quantity": ("quantity", QUANTITY),
 }
+OPPORTUNITY_FIELDS = {
+    "Id": ("opportunity_id", "string"),
+    "AccountId": ("account_id", "string"),
+    "SBQQ__PrimaryQuote__c": ("primary_quote_id", "string"),
+    "Type": ("opportunity_type", "string"),
+    "StageName": ("stage_name", "string"),
+}
+OPPORTUNITY_LINE_FIELDS = {
+    "OpportunityId": ("opportunity_id", "string"),
+    "Product2Id": ("product_id", "string"),
+}
+PRODUCT_FIELDS = {
+    "Id": ("product_id", "string"),
+    "Name": ("product_name", "string"),
+    "ProductCode": ("product_code", "string"),
+}
+QUOTE_FIELDS = {
+    "Id": ("quote_id", "string"),
+    "SBQQ__PrimaryContact__c": ("primary_contact_id", "string"),
+}
+CONTACT_FIELDS = {
+    "Id": ("contact_id", "string"),
+    "Email": ("email", "string"),
+}
+ORDER_FIELDS = {
+    "Id": ("order_id", "string"),
+    "SBQQ__Quote__c": ("quote_id", "string"),
+}
+CONSUMPTION_SCHEDULE_FIELDS = {
+    "Id": ("schedule_id", "string"),
+    "SBQQ__OrderItem__c": ("order_item_id", "string"),
+}
+CONSUMPTION_RATE_FIELDS = {
+    "Id": ("rate_id", "string"),
+    "SBQQ__OrderItemConsumptionSchedule__c": ("schedule_id", "string"),
+    "Name": ("rate_name", "string"),
+    "SBQQ__LowerBound__c": ("lower_bound", BOUND),
+    "SBQQ__Price__c": ("unit_price", PRICE),
+}
+ACCOUNT_FIELDS = {
+    "Id": ("account_id", "string"),
+    "Name": ("account_name", "string"),
+    "ia_crm__Email_ID__c": ("email", "string"),
+    "BillingStreet": ("street", "string"),
+    "BillingCity": ("city", "string"),
+    "BillingState": ("state", "string"),
+    "BillingPostalCode": ("postal_code", "string"),
+    "BillingCountry": ("country", "string"),
+    "Phone": ("phone", "string"),
+}
 
 
 def page_schema(fields: dict) -> StructType:
