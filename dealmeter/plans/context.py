@@ -128,14 +128,19 @@ class Provisioning:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        """Customer profiles of the priced opportunities only."""
-        opps = intake.filter_by_keys(self.t.opportunity, self.priced, "opportunity_id")
-        return cust.customer_profiles(opps, self.t.crm_account, self.t.sales_quote)
+        """Customer profiles of the requested opportunities only.
+
+        Restricted by the found requests, a cheap superset of the priced
+        ones, rather than by ``priced``, which would evaluate the pricing
+        chain again just to filter.
+        """
+        return cust.customer_profiles(self.found.select("opportunity_id", "account_id", "primary_quote_id"),
+                                      self.t.crm_account, self.t.sales_quote)
 
     @cached_property
     def customer_matches(self) -> DataFrame:
-        """Billing-customer matches of the accounts of priced opportunities only."""
-        accounts = intake.filter_by_keys(self.t.crm_account, self.priced, "account_id")
+        """Billing-customer matches of the accounts of requested opportunities only."""
+        accounts = intake.filter_by_keys(self.t.crm_account, self.found, "account_id")
         return cust.match_customers(accounts, self.t.billing_customer)
 
     @cached_property
