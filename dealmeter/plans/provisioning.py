@@ -52,9 +52,14 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provisioning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opportunities reaching each step from won transitions to priced opportunities."""
-    p = Provisioning.from_dir(spark, data_dir)
-    transitions = intake.detect_won(p.t.opportunity_change)
+    """Opportunities reaching each step from won transitions to priced opportunities.
+
+    Requests are taken from the transitions themselves, so the change feed
+    is scanned once for both steps.
+    """
+    t = Tables.shared(spark, data_dir)
+    transitions = intake.detect_won(t.opportunity_change)
+    p = Provisioning(t, transitions.select("opportunity_id"))
     parts = [
         transitions.select(F.lit("transitions").alias("step")),
         p.requests.select(F.lit("requests").alias("step")),
