@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Every Unicode white-space character, as the byte-level split rule sees it.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Places where a text can be cut without changing any token: around ASCII blanks for
 # vocabularies that drop white space, and before the blank that belongs to a word for
