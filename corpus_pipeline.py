@@ -1,25 +1,41 @@
-"""Turn a folder of raw documents into packed training sequences."""
+"""Turn a folder of raw documents into packed training sequences.
+
+Documents in unknown languages go first, then those of poor quality; of each
+group of near copies one stays; what is left is cut into sequences.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmeter.llm import packing, simhash
+from dealmeter.llm import language, packing, quality, simhash
 from dealmeter.llm.words import stored
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents whose text is in a language that labelled documents have."""
+    return language.documents_in_known_languages(docs)
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that pass the quality rules for their language and source."""
+    return quality.good_documents(docs)
+
+
+def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     return simhash.without_near_duplicates(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the remaining documents into training sequences."""
+    """Cut the documents into training sequences."""
     return packing.packed_pieces(docs)
 
 
 STAGES = [
-    ("near_duplicates", near_duplicates),
+    ("language", known_languages),
+    ("quality", good_quality),
+    ("near_duplicates", distinct_texts),
     ("packing", packed),
 ]
 

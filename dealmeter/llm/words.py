@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dealmeter.session import new_run_dir
 
@@ -30,3 +31,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def row_key(df: DataFrame, columns: list[str]) -> Column:
+    """A 64-bit key of a row's values, nulls included, under which equal rows are equal."""
+    return F.xxhash64(*[F.coalesce(df[c].cast("string"), F.lit("\0")) for c in columns])
+
+
+def without_rows(docs: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` of ``columns`` is in the column ``key`` of ``keys``."""
+    rejected = keys.select(F.col("key").alias("__rejected")).distinct()
+    return docs.join(rejected, row_key(docs, columns) == F.col("__rejected"), "left_anti")
