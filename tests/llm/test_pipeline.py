@@ -1,10 +1,13 @@
+import random
+
 import corpus_pipeline
 
 
 def test_stages_keep_clean_documents_once(spark, make_docs):
     # Made up for the test.
-    line = "on day {} the cat and the dog ran home with them and then slept for {} long hours in the warm old house"
-    rows = [(i, " ".join(line.format(i * 7 + k, i * k) for k in range(4)), "en", "web") for i in range(60)]
+    pool = random.Random(3)
+    words = "the a cat dog house ran home with them slept and then old warm hours in on day night tree river was not".split()
+    rows = [(i, " ".join(pool.choices(words, k=90)), "en", "web") for i in range(60)]
     rows += [(100, rows[3][1], "en", "web"), (101, rows[3][1], "en", "web"), (102, None, "en", None),
              (103, "spam " * 50, "en", "web"), (104, "щю " * 300, None, "web"), (None, rows[5][1] + " once", "en", "web")]
     docs = make_docs(rows)
