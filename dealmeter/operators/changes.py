@@ -59,25 +59,17 @@ def current_state(changes: DataFrame) -> DataFrame:
         F.col("changes").cast("bigint").alias("changes"))
 
 
-def merge_current_state(stored: DataFrame, fresh: DataFrame, broadcast_keys: bool = False) -> DataFrame:
-    """Upsert: per opportunity keep whichever row has the later (last_change_ts, last_change_id).
-
-    A late or replayed change never replaces a newer stored one, and merging
-    the same rows again changes nothing. Only opportunities present in
-    ``fresh`` are re-aggregated; the other stored rows pass through. With
-    ``broadcast_keys`` (a micro-batch whose key count was checked) the
-    split of the stored table is map-side, so the state is never shuffled.
+def merge_current_state(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per opportunity, the row with the later (last_change_ts, last_change_id), and the changes of both added up.
+
+    A late change never replaces a newer stored one. ``fresh`` must come from
+    changes that ``stored`` does not count yet.
     """
-    cols = stored.columns
-    keys = fresh.select("opportunity_id").distinct()
-    if broadcast_keys:
-        keys = F.broadcast(keys)
-    untouched = stored.select(*cols).join(keys, "opportunity_id", "left_anti")
-    touched = stored.select(*cols).join(keys, "opportunity_id", "left_semi").unionByName(fresh.select(*cols))
-    order = F.struct("last_change_ts", "last_change_id")
-    keep = F.max_by(F.struct(*[c for c in cols if c != "opportunity_id"]), order)
-    merged = touched.groupBy("opportunity_id").agg(keep.alias("k")).select("opportunity_id", "k.*")
-    return untouched.unionByName(merged)
+    cols = [c for c in stored.columns if c not in ("opportunity_id", "changes")]
+    latest = F.max_by(F.struct(*cols), F.struct("last_change_ts", "last_change_id"))
+    return (stored.unionByName(fresh.select(*stored.columns)).groupBy("opportunity_id")
+            .agg(latest.alias("l"), F.sum("changes").alias("changes"))
+            .select("opportunity_id", "l.*", "changes").select(*stored.columns))
 
 
 def utc_date(ts: str) -> F.Column:
@@ -87,7 +79,7 @@ def utc_date(ts: str) -> F.Column:
 
 def daily_lateness(changes: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC day of change_ts: distinct changes, late ones and the greatest lateness."""
-    d = with_lateness(dedup_changes(changes), late_after)
+    d = with_lateness(dedup_changes(changes.select("change_id", "change_ts", "received_ts")), late_after)
     return (d.groupBy(utc_date("change_ts").alias("change_date"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
                  F.count(F.when(F.col("is_late"), F.lit(1))).cast("bigint").alias("late"),

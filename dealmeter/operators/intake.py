@@ -117,22 +117,18 @@ def resolve_contacts(opportunities: DataFrame, quotes: DataFrame) -> DataFrame:
             .select("opportunity_id", "quote_id", "contact_id", "contact_email"))
 
 
-def orders_by_quote(orders: DataFrame) -> DataFrame:
-    """Per quote: the smallest order_id (text order) and the number of orders."""
-    return (orders.where(F.col("quote_id").isNotNull())
-            .groupBy("quote_id")
-            .agg(F.min("order_id").alias("order_id"), F.count(F.lit(1)).alias("order_count")))
-
-
 def first_order(opportunities: DataFrame, orders: DataFrame, keep=()) -> DataFrame:
-    """The one order used for pricing each opportunity: the smallest order of its primary quote.
+    """The one order used for pricing each opportunity: the smallest order of its primary quote, with its items.
 
-    Orders are reduced to one row per quote before the join, so the join
-    never fans out. ``keep`` names opportunity columns carried along.
+    Only orders of the given opportunities' quotes are grouped, and their
+    items are carried along unexploded, so the orders are read once. ``keep``
+    names opportunity columns carried along.
     """
-    return (opportunities.select("opportunity_id", *keep, F.col("primary_quote_id").alias("quote_id"))
-            .join(orders_by_quote(orders), "quote_id", "inner")
-            .select("opportunity_id", *keep, "order_id", F.col("order_count").cast("bigint").alias("order_count")))
+    wanted = opportunities.select("opportunity_id", *keep, F.col("primary_quote_id").alias("quote_id"))
+    return (wanted.join(orders.select("quote_id", "order_id", "items"), "quote_id", "inner")
+            .groupBy("opportunity_id", *keep)
+            .agg(F.min("order_id").alias("order_id"), F.count(F.lit(1)).cast("bigint").alias("order_count"),
+                 F.min_by("items", "order_id").alias("items")))
 
 
 def order_items(orders: DataFrame) -> DataFrame:
@@ -141,9 +137,7 @@ def order_items(orders: DataFrame) -> DataFrame:
             .select("order_id", "account_id", "order_item_id", "product_id", "quantity"))
 
 
-def chosen_order_lines(first_orders: DataFrame, orders: DataFrame, keep=()) -> DataFrame:
+def chosen_order_lines(first_orders: DataFrame, keep=()) -> DataFrame:
     """Expand each opportunity's chosen order into its lines (``keep``: columns carried along)."""
-    items = order_items(orders).drop("account_id")
-    return (first_orders.select("opportunity_id", *keep, "order_id")
-            .join(items, "order_id", "inner")
+    return (first_orders.select("opportunity_id", *keep, "order_id", F.inline("items"))
             .select("opportunity_id", *keep, "order_id", "order_item_id", "product_id", "quantity"))

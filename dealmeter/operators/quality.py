@@ -11,33 +11,20 @@ ENVELOPE_CATEGORIES = ("invalid", "unknown", "repeat", "first")
 
 
 def envelope_categories(requests: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Per decoded envelope: invalid, unknown (id matches no opportunity), repeat or first.
+    """Decoded envelopes per category: invalid, unknown (id matches no opportunity), repeat or first.
 
-    The first envelope of an id is the smallest (received_ts, request_id),
-    found with a partial aggregate. It is then matched back by request_id,
-    a unique key, so an opportunity posted very many times never becomes a
-    hot join key.
+    Envelopes are counted per id before the join, so each is decoded once and
+    an opportunity posted very many times is one row there.
     """
-    known = opportunities.select("opportunity_id").withColumn("_known", F.lit(True))
-    valid = requests.where(F.col("error").isNull()).join(known, "opportunity_id", "left")
-    first_ids = (valid.where("_known").groupBy("opportunity_id")
-                 .agg(F.min(F.struct("received_ts", "request_id"))["request_id"].alias("request_id"))
-                 .select("request_id", F.lit(True).alias("_first")))
-    cat = (valid.join(first_ids, "request_id", "left")
-           .select("request_id",
-                   F.when(F.col("_known").isNull(), F.lit("unknown"))
-                   .when(F.col("_first"), F.lit("first"))
-                   .otherwise(F.lit("repeat")).alias("category")))
-    invalid = requests.where(F.col("error").isNotNull()).select("request_id", F.lit("invalid").alias("category"))
-    return cat.unionByName(invalid)
-
-
-def category_counts(spark: SparkSession, categorized: DataFrame, categories=ENVELOPE_CATEGORIES) -> DataFrame:
-    """Envelopes per category; categories without envelopes appear with 0."""
-    cats = spark.createDataFrame([(c,) for c in categories], "category string")
-    counts = categorized.groupBy("category").agg(F.count(F.lit(1)).alias("envelopes"))
-    return cats.join(counts, "category", "left").select(
-        "category", F.coalesce("envelopes", F.lit(0)).cast("bigint").alias("envelopes"))
+    per_id = requests.groupBy("opportunity_id", F.col("error").isNotNull().alias("bad")).agg(F.count(F.lit(1)).alias("n"))
+    known = opportunities.select("opportunity_id").withColumn("known", F.lit(True))
+    good, known_id = ~F.col("bad"), F.coalesce("known", F.lit(False))
+    counts = {"invalid": F.when(F.col("bad"), F.col("n")), "unknown": F.when(good & ~known_id, F.col("n")),
+              "repeat": F.when(good & known_id, F.col("n") - 1), "first": F.when(good & known_id, F.lit(1))}
+    totals = per_id.join(known, "opportunity_id", "left").agg(
+        *[F.coalesce(F.sum(counts[c]), F.lit(0)).cast("bigint").alias(c) for c in ENVELOPE_CATEGORIES])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("category"), F.col(c).alias("envelopes")) for c in ENVELOPE_CATEGORIES])))
 
 
 def shared_components(products: DataFrame) -> DataFrame:

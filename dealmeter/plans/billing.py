@@ -185,6 +185,12 @@ def requests_from_feed_and_envelopes(t: Tables) -> DataFrame:
     return won_requests(t.opportunity_change).unionByName(posted).distinct()
 
 
+def unrecorded_requests(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Requests of opportunities that have no subscription in the ledger yet."""
+    recorded = ledger.where(F.col("opportunity_id").isNotNull()).select("opportunity_id")
+    return requests.select("opportunity_id").join(recorded, "opportunity_id", "left_anti")
+
+
 def outbox_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the provisioning commands of the won requests into an empty outbox; returns the outbox."""
     root = new_run_dir(spark, "outbox_write")
@@ -196,7 +202,7 @@ def outbox_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provisioning_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan provisioning of all requests; returns commands and rejects as (kind, key, detail)."""
-    t = Tables.shared(spark, data_dir)
+    t = Tables(spark, data_dir)
     p = Provisioning(t, requests_from_feed_and_envelopes(t))
     stores = BillingStores.under(spark, new_run_dir(spark, "provisioning_plan"))
     plan_provisioning(p, stores)

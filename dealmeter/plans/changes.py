@@ -9,7 +9,7 @@ from dealmeter.operators import changes as ch
 from dealmeter.operators import intake
 from dealmeter.schemas import OPPORTUNITY_CHANGE
 from dealmeter.session import new_run_dir
-from dealmeter.sinks.snapshots import SnapshotTable
+from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
 from dealmeter.sources.tables import Tables, scan_table
 
 CLEAN_CHANGE = StructType(OPPORTUNITY_CHANGE.fields + [
@@ -22,6 +22,9 @@ CURRENT_STATE = StructType([
     StructField("changes", LongType()),
 ])
 
+COUNTED_CHANGE = StructType([OPPORTUNITY_CHANGE[c] for c in (
+    "change_id", "change_ts", "opportunity_id", "opportunity_type", "stage_name", "op")])
+
 
 def clean_feed(changes: DataFrame) -> DataFrame:
     """The feed without redelivered copies, with lateness columns, ordered by commit."""
@@ -38,30 +41,51 @@ def write_clean_feed(changes: DataFrame, path: str) -> None:
 def change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the cleaned change feed."""
     path = new_run_dir(spark, "change_feed_dedup") + "/clean_feed"
-    write_clean_feed(Tables.shared(spark, data_dir).opportunity_change, path)
+    write_clean_feed(Tables(spark, data_dir).opportunity_change, path)
     return scan_table(spark, path, CLEAN_CHANGE).orderBy("change_id")
 
 
-def upsert_current_state(table: SnapshotTable, changes: DataFrame) -> int:
-    """Merge a batch of changes into the current-state table and write the next snapshot."""
-    fresh = ch.current_state(ch.dedup_changes(changes))
-    merged = ch.merge_current_state(table.read(), fresh)
-    return table.write(merged)
+class CurrentStateTable:
+    """The durable current state of every opportunity, and the changes it counts.
+
+    A delivery is applied in two steps: its changes that are not counted yet
+    are logged, then the state with them becomes the next snapshot of the same
+    number. A run that stopped in between is finished by the next one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.state = SnapshotTable(spark, f"{root}/state", CURRENT_STATE)
+        self.counted = BatchLog(spark, f"{root}/counted", COUNTED_CHANGE)
+
+    def _apply(self, version: int) -> None:
+        stored = self.state.read(self.state.latest_before(version))
+        self.state.write(ch.merge_current_state(stored, ch.current_state(self.counted.read_batch(version))), version)
+
+    def upsert(self, changes: DataFrame) -> int:
+        """Merge delivered changes, redelivered ones included, and return the new version."""
+        version = max([0, *self.counted.batches()])
+        if version:
+            self._apply(version)
+        rows = ch.dedup_changes(changes.select(*COUNTED_CHANGE.fieldNames()))
+        fresh = rows.join(self.counted.read().select("change_id"), "change_id", "left_anti")
+        self.counted.write(fresh, version + 1)
+        self._apply(version + 1)
+        return version + 1
 
 
 def opportunity_current_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into a durable current-state table and return it."""
-    table = SnapshotTable(spark, new_run_dir(spark, "opportunity_current_stage"), CURRENT_STATE)
-    version = upsert_current_state(table, Tables.shared(spark, data_dir).opportunity_change)
-    return table.read(version).select("opportunity_id", "stage_name", "opportunity_type", "is_deleted",
-                                      "last_change_ts", "changes")
+    table = CurrentStateTable(spark, new_run_dir(spark, "opportunity_current_stage"))
+    version = table.upsert(Tables(spark, data_dir).opportunity_change)
+    return table.state.read(version).select("opportunity_id", "stage_name", "opportunity_type", "is_deleted",
+                                            "last_change_ts", "changes")
 
 
 def late_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profile of how late changes land after commit."""
-    return ch.daily_lateness(Tables.shared(spark, data_dir).opportunity_change)
+    return ch.daily_lateness(Tables(spark, data_dir).opportunity_change)
 
 
 def won_flip_flops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunities that fire the won transition more than once."""
-    return ch.flip_flops(intake.detect_won(Tables.shared(spark, data_dir).opportunity_change))
+    return ch.flip_flops(intake.detect_won(Tables(spark, data_dir).opportunity_change))

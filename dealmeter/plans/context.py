@@ -39,7 +39,7 @@ class Provisioning:
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Provisioning":
         """The chain over the won requests of the tables under ``data_dir``."""
-        return cls(Tables.shared(spark, data_dir))
+        return cls(Tables(spark, data_dir))
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -79,7 +79,7 @@ class Provisioning:
         """Complete rate card of each request's chosen order, under the opportunity's account."""
         if self._rate_card is not None:
             return self._rate_card
-        lines = intake.chosen_order_lines(self.first_orders, self.t.sales_order, keep=("account_id",))
+        lines = intake.chosen_order_lines(self.first_orders, keep=("account_id",))
         return pricing.rate_card(lines, self.t.consumption_rate, self.t.crm_product, self.t.crm_account)
 
     @cached_property

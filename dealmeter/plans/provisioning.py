@@ -22,7 +22,7 @@ def volume_tier_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def won_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates that newly reach the won stage for New Logo deals, one row per transition."""
-    return intake.detect_won(Tables.shared(spark, data_dir).opportunity_change)
+    return intake.detect_won(Tables(spark, data_dir).opportunity_change)
 
 
 def requested_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def provisioning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Requests are taken from the transitions themselves, so the change feed
     is scanned once for both steps.
     """
-    t = Tables.shared(spark, data_dir)
+    t = Tables(spark, data_dir)
     transitions = intake.detect_won(t.opportunity_change)
     p = Provisioning(t, transitions.select("opportunity_id"))
     parts = [
@@ -81,22 +81,22 @@ def provisioning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opportunity's primary quote and that quote's primary contact email."""
-    t = Tables.shared(spark, data_dir)
+    t = Tables(spark, data_dir)
     return intake.resolve_contacts(t.opportunity, t.sales_quote)
 
 
 def first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order used for pricing each opportunity: the smallest order of its primary quote."""
-    t = Tables.shared(spark, data_dir)
+    t = Tables(spark, data_dir)
     opp = t.opportunity.where(F.col("primary_quote_id").isNotNull())
-    return intake.first_order(opp, t.sales_order)
+    return intake.first_order(opp, t.sales_order).drop("items")
 
 
 def chosen_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opportunity's chosen order expanded into its lines."""
-    t = Tables.shared(spark, data_dir)
+    t = Tables(spark, data_dir)
     opp = t.opportunity.where(F.col("primary_quote_id").isNotNull())
-    return intake.chosen_order_lines(intake.first_order(opp, t.sales_order), t.sales_order)
+    return intake.chosen_order_lines(intake.first_order(opp, t.sales_order))
 
 
 def price_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,13 @@ def complete_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int,
     return found
 
 
+def complete_attempt(spark: SparkSession, root: str, prefix: str, number: int) -> str | None:
+    """The first complete attempt folder of one number, found without looking into the others."""
+    fs, _, jvm = _fs(spark, root)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{prefix}{number:0{WIDTH}d}-*/_SUCCESS"))
+    return min((st.getPath().getParent().toString() for st in found or []), default=None)
+
+
 def new_attempt_path(root: str, prefix: str, number: int) -> str:
     """A fresh attempt folder for ``number``; never an existing path."""
     return f"{root}/{prefix}{number:0{WIDTH}d}-{uuid.uuid4().hex}"
@@ -134,14 +141,19 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Record ``df`` as batch ``batch_id`` unless that batch is already complete."""
-        if batch_id in self.batches():
+        if complete_attempt(self.spark, self.root, self.PREFIX, batch_id):
             return
         cols = [f.name for f in self.schema.fields]
         df.select(*cols).write.mode("errorifexists").parquet(new_attempt_path(self.root, self.PREFIX, batch_id))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Rows of all complete batches (only those below ``before`` when given)."""
-        paths = [p for b, p in sorted(self.batches().items()) if before is None or b < before]
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Rows of one batch; none when it is not complete."""
+        path = complete_attempt(self.spark, self.root, self.PREFIX, batch_id)
+        return scan_table(self.spark, path, self.schema) if path else self.spark.createDataFrame([], self.schema)
+
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """Rows of all complete batches from ``since`` on (only those below ``before`` when given)."""
+        paths = [p for b, p in sorted(self.batches().items()) if b >= since and (before is None or b < before)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

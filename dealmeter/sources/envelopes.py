@@ -20,6 +20,17 @@ def _kind(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
+def strict_json(text: Column) -> Column:
+    """The variant of a text that is one JSON value and nothing else; null otherwise.
+
+    The parser stops after the first value. What follows it breaks at least
+    one of two wrappings, an array or an object, so both must parse.
+    """
+    element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(field.isNotNull(), element)
+
+
 def decode_envelopes(envelopes: DataFrame, key: str = ID_KEY, column: str = "value") -> DataFrame:
     """Adds opportunity_id and error to each envelope; exactly one of the two is null.
 
@@ -34,7 +45,7 @@ def decode_envelopes(envelopes: DataFrame, key: str = ID_KEY, column: str = "val
     long.
     """
     value = F.col(column)
-    step1 = envelopes.withColumn("_v", F.try_parse_json(value))
+    step1 = envelopes.withColumn("_v", strict_json(value))
     step2 = (step1
              .withColumn("_obj", F.col("_v").isNotNull() & value.rlike(r"^\s*\{"))
              .withColumn("_body", F.when(F.col("_obj"), F.try_variant_get("_v", "$.body", "variant"))))
@@ -42,7 +53,7 @@ def decode_envelopes(envelopes: DataFrame, key: str = ID_KEY, column: str = "val
              .withColumn("_body_kind", _kind(F.col("_body")))
              .withColumn("_body_text", F.when(F.col("_body_kind") == "STRING",
                                               F.try_variant_get("_body", "$", "string"))))
-    step4 = step3.withColumn("_inner", F.try_parse_json("_body_text"))
+    step4 = step3.withColumn("_inner", strict_json(F.col("_body_text")))
     step5 = (step4
              .withColumn("_inner_obj", F.col("_inner").isNotNull() & F.col("_body_text").rlike(r"^\s*\{"))
              .withColumn("_id", F.when(F.col("_inner_obj"), F.try_variant_get("_inner", f"$.{key}", "variant"))))

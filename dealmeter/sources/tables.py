@@ -38,23 +38,11 @@ def conform(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
 class Tables:
     """Lazy access to the input tables kept as ``<name>.parquet`` under one folder.
 
-    A table's files are listed once, when it is first used; like a catalog
-    table, the instance then keeps that listing. ``Tables.shared`` reuses one
-    instance per session and folder across jobs; code that must see files
-    landing later (a micro-batch) opens a new instance instead.
+    A table's files are listed once, when it is first used. Each job opens its
+    own instance, so it sees every file that has landed by then; a stream opens
+    one per micro-batch.
     """
 
-    _shared: dict = {}
-
-    @classmethod
-    def shared(cls, spark: SparkSession, data_dir: str) -> "Tables":
-        """One instance per session and folder, so file listings are reused across jobs."""
-        key = (id(spark), data_dir.rstrip("/"))
-        t = cls._shared.get(key)
-        if t is None or t.spark is not spark:
-            t = cls._shared[key] = cls(spark, data_dir)
-        return t
-
     def __init__(self, spark: SparkSession, data_dir: str, broadcast_max_bytes: int = BROADCAST_MAX_BYTES):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")

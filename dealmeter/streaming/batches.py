@@ -1,10 +1,8 @@
-"""Micro-batch upserts into snapshot tables, safe to replay.
+"""Tables that streams keep up to date, safe to replay.
 
-``foreachBatch`` may run a batch again after a failure. Each batch ``e``
-reads the newest snapshot *below* version ``e + 1`` and writes exactly
-version ``e + 1``; a replay finds that version complete and keeps it, or
-rewrites it if it was left half-written. The table stays equal to the
-result of applying every batch once, in order.
+``foreachBatch`` may run a batch again after a failure. Each batch appends its
+rows in one complete write that a replay keeps, so whatever is derived from
+them stays equal to applying every batch once.
 """
 
 from __future__ import annotations
@@ -12,19 +10,41 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from dealmeter.sinks.snapshots import SnapshotTable
+from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
 
 
-def upsert_batch(table: SnapshotTable, batch: DataFrame, epoch_id: int,
-                 merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-    """Apply one micro-batch: ``merge(stored, batch)`` becomes snapshot ``epoch_id + 1``."""
-    version = epoch_id + 1
-    if version in table.versions():
-        return version
-    stored = table.read(table.latest_before(version))
-    return table.write(merge(stored, batch), version)
+class MergedTable:
+    """A table whose rows are merged when read: a batch writes only what it brings.
+
+    ``merge`` reduces rows to the current ones, and may be applied again to
+    its own result. ``fold`` is a job of its own, run now and then: it writes
+    the merged rows as a snapshot, after which reads skip the batches in it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
+        self.columns = schema.fieldNames()
+        self.merge = merge
+        self.log = BatchLog(spark, f"{root}/batches", schema)
+        self.folded = SnapshotTable(spark, f"{root}/folded", schema)
+
+    def append(self, rows: DataFrame, epoch_id: int) -> None:
+        """Add one micro-batch, reduced; a replayed batch is kept as first written."""
+        self.log.write(self.merge(rows.select(*self.columns)), epoch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows of all batches."""
+        version = self.folded.latest_version()
+        rows = self.log.read(since=version or 0)
+        return self.merge(rows if version is None else rows.unionByName(self.folded.read(version)))
+
+    def fold(self) -> None:
+        """Write the current rows as a snapshot that stands for all batches so far."""
+        last = max(self.log.batches(), default=None)
+        if last is not None:
+            self.folded.write(self.read(), last + 1)
 
 
 def persisted_batch(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

@@ -1,11 +1,10 @@
 """The request entry point as a stream: one request per opportunity, its earliest valid envelope.
 
-Each micro-batch is decoded; invalid envelopes and ids of unknown
-opportunities go to a quarantine folder of that batch, and valid ones are
-merged into the request table keeping, per opportunity, the smallest
-(received_ts, request_id). Only opportunities in the batch are
-re-aggregated; the rest of the table passes through map-side. A later envelope of the same opportunity, even
-after a restart, changes nothing.
+Each micro-batch is decoded and recorded in one write: invalid envelopes and
+ids of unknown opportunities with their reason, and of the valid ones the
+earliest per opportunity. Reading the requests keeps the smallest (received_ts,
+request_id) of each opportunity, so a later envelope of it, even after a
+restart, changes nothing.
 """
 
 from __future__ import annotations
@@ -14,55 +13,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from dealmeter.session import new_run_dir, small_enough
-from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
+from dealmeter.session import new_run_dir
 from dealmeter.sources.envelopes import parse_requests
 from dealmeter.sources.tables import Tables
-from dealmeter.streaming.batches import persisted_batch, upsert_batch
+from dealmeter.streaming.batches import MergedTable, persisted_batch
 from dealmeter.streaming.sources import envelope_stream
 
-# A micro-batch touching at most this many opportunities has its keys broadcast.
-BROADCAST_BATCH_KEYS = 500_000
-
-QUARANTINE = StructType([StructField("request_id", StringType()), StructField("received_ts", TimestampType()),
-                         StructField("opportunity_id", StringType()), StructField("reason", StringType())])
-
-REQUEST = StructType([StructField("opportunity_id", StringType()), StructField("request_id", StringType()),
-                      StructField("received_ts", TimestampType())])
+INTAKE = StructType([StructField("opportunity_id", StringType()), StructField("request_id", StringType()),
+                     StructField("received_ts", TimestampType()), StructField("reason", StringType())])
 
 
 def earliest_per_opportunity(rows: DataFrame) -> DataFrame:
-    """Per opportunity, the request with the smallest (received_ts, request_id)."""
+    """Requests reduced to the smallest (received_ts, request_id) per opportunity; rejected envelopes all stay."""
     first = F.min(F.struct("received_ts", "request_id"))
-    return rows.groupBy("opportunity_id").agg(first.alias("f")).select(
-        "opportunity_id", F.col("f.request_id").alias("request_id"), F.col("f.received_ts").alias("received_ts"))
+    good = rows.where(F.col("reason").isNull()).groupBy("opportunity_id").agg(first.alias("f")).select(
+        "opportunity_id", F.col("f.request_id").alias("request_id"), F.col("f.received_ts").alias("received_ts"),
+        F.lit(None).cast("string").alias("reason"))
+    return good.unionByName(rows.where(F.col("reason").isNotNull()))
+
+
+def intake_table(spark: SparkSession, root: str) -> MergedTable:
+    """Requests and rejected envelopes of the intake kept under ``root``."""
+    return MergedTable(spark, root, INTAKE, earliest_per_opportunity)
+
+
+def read_requests(table: MergedTable) -> DataFrame:
+    """One row per requested opportunity."""
+    return table.read().where(F.col("reason").isNull()).select("opportunity_id", "request_id", "received_ts")
+
+
+def read_quarantine(table: MergedTable) -> DataFrame:
+    """Rejected envelopes and why."""
+    return table.read().where(F.col("reason").isNotNull())
 
 
-def start_envelope_intake(envelopes: DataFrame, t: Tables, table: SnapshotTable,
-                          quarantine: str, checkpoint: str, available_now: bool = True):
-    """Start the intake stream; requests in ``table``, rejected envelopes in ``quarantine``."""
+def start_envelope_intake(envelopes: DataFrame, t: Tables, table: MergedTable, checkpoint: str,
+                          available_now: bool = True):
+    """Start the intake stream into ``table``."""
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        quarantined = BatchLog(batch.sparkSession, quarantine, QUARANTINE)
         known = t.reopen().opportunity.select("opportunity_id").withColumn("_known", F.lit(True))
         decoded = parse_requests(batch).join(known, "opportunity_id", "left")
-        bad = decoded.where(F.col("error").isNotNull() | F.col("_known").isNull()).select(
-            "request_id", "received_ts", "opportunity_id",
-            F.coalesce("error", F.lit("unknown_opportunity")).alias("reason"))
-        quarantined.write(bad, epoch_id)
-        good = decoded.where(F.col("error").isNull() & F.col("_known").isNotNull())
-
-        def merge(stored: DataFrame, b: DataFrame) -> DataFrame:
-            cols = [f.name for f in REQUEST.fields]
-            fresh = earliest_per_opportunity(b.select(*cols))
-            keys = fresh.select("opportunity_id")
-            if small_enough(keys, BROADCAST_BATCH_KEYS):
-                keys = F.broadcast(keys)
-            untouched = stored.select(*cols).join(keys, "opportunity_id", "left_anti")
-            touched = stored.select(*cols).join(keys, "opportunity_id", "left_semi").unionByName(fresh)
-            return untouched.unionByName(earliest_per_opportunity(touched))
-
-        upsert_batch(table, good, epoch_id, merge)
+        unknown = F.when(F.col("_known").isNull(), F.lit("unknown_opportunity"))
+        table.append(decoded.withColumn("reason", F.coalesce("error", unknown)), epoch_id)
 
     writer = envelopes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -73,8 +66,7 @@ def start_envelope_intake(envelopes: DataFrame, t: Tables, table: SnapshotTable,
 def envelope_stream_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posted envelopes through the entry point until caught up; returns the request table."""
     root = new_run_dir(spark, "envelope_stream_intake")
-    table = SnapshotTable(spark, f"{root}/requests", REQUEST)
-    t = Tables(spark, data_dir)
-    start_envelope_intake(envelope_stream(spark, data_dir), t, table,
-                          f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
-    return table.read()
+    table = intake_table(spark, f"{root}/intake")
+    start_envelope_intake(envelope_stream(spark, data_dir), Tables(spark, data_dir), table,
+                          f"{root}/checkpoint").awaitTermination()
+    return read_requests(table)

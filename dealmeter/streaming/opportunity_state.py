@@ -1,21 +1,20 @@
 """Keep the current-state opportunity table up to date from the change stream.
 
 Each micro-batch is reduced to the latest change per opportunity (a partial
-aggregate, so a hot opportunity collapses map-side) and merged into the
-state table, keeping whichever row has the later (change_ts, change_id). A
-late or redelivered change therefore never replaces a newer one, and the
-final table does not depend on how the feed was split into batches.
+aggregate, so a hot opportunity collapses map-side) and appended. Reading the
+table keeps, per opportunity, the row with the latest (change_ts, change_id): a
+late or redelivered change therefore never replaces a newer one, and the table
+does not depend on how the feed was split into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from dealmeter.operators import changes as ch
-from dealmeter.session import new_run_dir, small_enough
-from dealmeter.sinks.snapshots import SnapshotTable
-from dealmeter.streaming.batches import persisted_batch, upsert_batch
+from dealmeter.session import new_run_dir
+from dealmeter.streaming.batches import MergedTable
 from dealmeter.streaming.sources import change_stream
 
 STATE = StructType([
@@ -26,22 +25,29 @@ STATE = StructType([
 STATE_COLUMNS = [f.name for f in STATE.fields]
 
 
-# A micro-batch touching at most this many opportunities has its keys broadcast.
-BROADCAST_BATCH_KEYS = 500_000
+def latest_state(rows: DataFrame) -> DataFrame:
+    """Per opportunity, the row of the latest change."""
+    latest = F.max_by(F.struct(*STATE_COLUMNS[1:]), F.struct("last_change_ts", "last_change_id"))
+    return rows.groupBy("opportunity_id").agg(latest.alias("l")).select("opportunity_id", "l.*")
 
 
-def merge_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one micro-batch of changes into the stored state."""
-    fresh = ch.current_state(ch.dedup_changes(batch)).select(*STATE_COLUMNS)
-    return ch.merge_current_state(stored.select(*STATE_COLUMNS), fresh,
-                                  broadcast_keys=small_enough(fresh, BROADCAST_BATCH_KEYS))
+def state_table(spark: SparkSession, root: str) -> MergedTable:
+    """The current-state table kept under ``root``."""
+    return MergedTable(spark, root, STATE, latest_state)
 
 
-def start_state_stream(changes: DataFrame, table: SnapshotTable, checkpoint: str, available_now: bool = True):
+def as_state(changes: DataFrame) -> DataFrame:
+    """Each change as the state it leads to."""
+    return changes.select(
+        "opportunity_id", "stage_name", "opportunity_type",
+        F.coalesce(F.col("op") == "delete", F.lit(False)).alias("is_deleted"),
+        F.col("change_id").alias("last_change_id"), F.col("change_ts").alias("last_change_ts"))
+
+
+def start_state_stream(changes: DataFrame, table: MergedTable, checkpoint: str, available_now: bool = True):
     """Start the stream that keeps ``table`` equal to the latest state of every opportunity."""
-    @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert_batch(table, batch, epoch_id, merge_changes)
+        table.append(as_state(batch), epoch_id)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -52,6 +58,6 @@ def start_state_stream(changes: DataFrame, table: SnapshotTable, checkpoint: str
 def opportunity_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed change feed into the state table until caught up; returns the table."""
     root = new_run_dir(spark, "opportunity_state_stream")
-    table = SnapshotTable(spark, f"{root}/state", STATE)
+    table = state_table(spark, f"{root}/state")
     start_state_stream(change_stream(spark, data_dir), table, f"{root}/checkpoint").awaitTermination()
     return table.read()

@@ -4,7 +4,7 @@ Time is event time: a request is first seen at the ``received_ts`` of its
 winning change, an order exists from its ``created_ts``, and "now" is the
 greatest ``received_ts`` the stream has delivered. A request is ready at
 ``greatest(first_seen, first order created)`` if that falls within
-``max_wait`` of first sight and not after now; it expires as ``no_order``
+``max_wait`` of first sight and not after now; it is rejected as ``no_order``
 once now passes ``first_seen + max_wait`` without an order. Because the rule
 only compares event times, the outcome does not depend on how the stream
 was cut into batches, and a replayed batch decides the same way.
@@ -20,15 +20,15 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from dealmeter.functions.predicates import is_winning_change
 from dealmeter.session import new_run_dir
-from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
+from dealmeter.sinks.snapshots import BatchLog
 from dealmeter.sources.tables import Tables
-from dealmeter.streaming.batches import persisted_batch, upsert_batch
+from dealmeter.streaming.batches import persisted_batch
 from dealmeter.streaming.sources import change_stream
 
-WAITING = StructType([StructField("opportunity_id", StringType()), StructField("first_seen_ts", TimestampType()),
-                      StructField("clock_ts", TimestampType())])
-DECIDED = StructType([StructField("opportunity_id", StringType()), StructField("status", StringType()),
+OUTCOME = StructType([StructField("opportunity_id", StringType()), StructField("status", StringType()),
                       StructField("first_seen_ts", TimestampType()), StructField("decided_ts", TimestampType())])
+OUTCOME_COLUMNS = OUTCOME.fieldNames()
+CLOCK = "clock"  # the row of a batch that holds the time it reached, in decided_ts
 
 
 def order_times(opportunities: DataFrame, orders: DataFrame) -> DataFrame:
@@ -40,13 +40,13 @@ def order_times(opportunities: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def decide(pool: DataFrame, order_ts: DataFrame, now: F.Column, max_wait_seconds: int) -> DataFrame:
-    """Status of each waiting request: ready, expired or waiting."""
+    """Status of each waiting request: ready, no_order or waiting."""
     deadline = F.col("first_seen_ts") + F.make_dt_interval(secs=F.lit(max_wait_seconds))
     ready_at = F.greatest("first_seen_ts", "order_ts")
     j = pool.join(order_ts, "opportunity_id", "left")
     is_ready = F.col("order_ts").isNotNull() & (ready_at <= deadline) & (ready_at <= now)
     status = (F.when(is_ready, F.lit("ready"))
-              .when(now >= deadline, F.lit("expired"))
+              .when(now >= deadline, F.lit("no_order"))
               .otherwise(F.lit("waiting")))
     decided_ts = F.when(is_ready, ready_at).when(now >= deadline, deadline)
     return j.select("opportunity_id", status.alias("status"), "first_seen_ts", decided_ts.alias("decided_ts"))
@@ -54,34 +54,32 @@ def decide(pool: DataFrame, order_ts: DataFrame, now: F.Column, max_wait_seconds
 
 def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds: int,
                      available_now: bool = True):
-    """Start the stream holding won requests under ``root`` until their order exists or the wait expires."""
-    waiting = SnapshotTable(t.spark, f"{root}/waiting", WAITING)
-    decided = BatchLog(t.spark, f"{root}/decided", DECIDED)
+    """Start the stream holding won requests under ``root`` until their order exists or the wait is over.
+
+    A batch records its decisions, the requests still waiting and its clock in
+    one write; the next batch starts from there. A replayed batch keeps that
+    record, whatever orders have landed since.
+    """
+    log = BatchLog(t.spark, f"{root}/outcomes", OUTCOME)
 
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         current = t.reopen()
         order_ts = order_times(current.opportunity, current.sales_order)
-        stored = waiting.read(waiting.latest_before(epoch_id + 1))
-        batch_now = batch.agg(F.max("received_ts")).first()[0]
-        prev_now = stored.agg(F.max("clock_ts")).first()[0]
-        now = max([x for x in (batch_now, prev_now) if x is not None], default=None)
-        reqs = (batch.where(is_winning_change())
-                .groupBy("opportunity_id").agg(F.min("received_ts").alias("first_seen_ts")))
-        pool = stored.select("opportunity_id", "first_seen_ts").unionByName(reqs)
-        done = decided.read(before=epoch_id)
-        pool = pool.join(done.select("opportunity_id"), "opportunity_id", "left_anti")
-        pool = pool.groupBy("opportunity_id").agg(F.min("first_seen_ts").alias("first_seen_ts"))
-        now_col = F.lit(now).cast("timestamp") if now is not None else F.lit(None).cast("timestamp")
-        status = decide(pool, order_ts, now_col, max_wait_seconds)
-        decided.write(status.where(F.col("status") != "waiting"), epoch_id)
-
-        def merge(_stored: DataFrame, _batch: DataFrame) -> DataFrame:
-            return (status.where(F.col("status") == "waiting")
-                    .select("opportunity_id", "first_seen_ts", now_col.alias("clock_ts")))
-
-        upsert_batch(waiting, batch, epoch_id, merge)
+        last = log.read_batch(epoch_id - 1)
+        times = batch.select("received_ts").unionByName(
+            last.where(F.col("status") == CLOCK).select(F.col("decided_ts").alias("received_ts")))
+        now = F.lit(times.agg(F.max("received_ts")).first()[0]).cast("timestamp")
+        fresh = (batch.where(is_winning_change())
+                 .groupBy("opportunity_id").agg(F.min("received_ts").alias("first_seen_ts")))
+        done = log.read(before=epoch_id).where(F.col("status").isin("ready", "no_order")).select("opportunity_id")
+        pool = (last.where(F.col("status") == "waiting").select("opportunity_id", "first_seen_ts")
+                .unionByName(fresh.join(done, "opportunity_id", "left_anti"))
+                .groupBy("opportunity_id").agg(F.min("first_seen_ts").alias("first_seen_ts")))
+        clock = t.spark.range(1).select(
+            F.lit(None).cast("string").alias("opportunity_id"), F.lit(CLOCK).alias("status"),
+            F.lit(None).cast("timestamp").alias("first_seen_ts"), now.alias("decided_ts"))
+        log.write(decide(pool, order_ts, now, max_wait_seconds).unionByName(clock), epoch_id)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
@@ -91,10 +89,9 @@ def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds:
 
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Decided requests plus those still waiting, as (opportunity_id, status, first_seen_ts, decided_ts)."""
-    decided = BatchLog(spark, f"{root}/decided", DECIDED).read()
-    waiting = SnapshotTable(spark, f"{root}/waiting", WAITING).read()
-    return decided.unionByName(waiting.select("opportunity_id", F.lit("waiting").alias("status"), "first_seen_ts",
-                                              F.lit(None).cast("timestamp").alias("decided_ts")))
+    log = BatchLog(spark, f"{root}/outcomes", OUTCOME)
+    waiting = log.read_batch(max(log.batches(), default=0)).where(F.col("status") == "waiting")
+    return log.read().where(F.col("status").isin("ready", "no_order")).unionByName(waiting).select(*OUTCOME_COLUMNS)
 
 
 def order_wait_stream(spark: SparkSession, data_dir: str, max_wait: dt.timedelta = dt.timedelta(days=10)) -> DataFrame:

@@ -8,24 +8,22 @@ from pyspark.sql.types import StructType
 from dealmeter.schemas import OPPORTUNITY_CHANGE, REQUEST_ENVELOPE
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
-                max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Stream the files landing in ``folder`` (optionally only names matching ``pattern``)."""
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
+                fmt: str = "parquet") -> DataFrame:
+    """Stream the files at ``path``: a folder, or a pattern of files and folders of part files."""
     reader = spark.readStream.schema(schema).format(fmt)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(path)
 
 
-def change_stream(spark: SparkSession, folder: str, pattern: str | None = "opportunity_change*.parquet",
+def change_stream(spark: SparkSession, folder: str, pattern: str = "opportunity_change*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed change feed as a stream."""
-    return file_stream(spark, folder, OPPORTUNITY_CHANGE, pattern, max_files_per_trigger)
+    return file_stream(spark, f"{folder}/{pattern}", OPPORTUNITY_CHANGE, max_files_per_trigger)
 
 
-def envelope_stream(spark: SparkSession, folder: str, pattern: str | None = "request_envelope*.parquet",
+def envelope_stream(spark: SparkSession, folder: str, pattern: str = "request_envelope*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The posted request envelopes as a stream."""
-    return file_stream(spark, folder, REQUEST_ENVELOPE, pattern, max_files_per_trigger)
+    return file_stream(spark, f"{folder}/{pattern}", REQUEST_ENVELOPE, max_files_per_trigger)

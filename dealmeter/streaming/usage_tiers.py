@@ -2,9 +2,9 @@
 
 Every micro-batch turns its winning changes into requests, adds the
 requests still waiting from earlier batches, and runs the provisioning
-chain for just those opportunities against the current tables. Tiers of
-the priced ones are written to the batch's own folder; opportunities that
-pass the usage gate but lack an order or rates yet wait for a later batch.
+chain for just those opportunities against the current tables. The tiers of
+the priced ones and the requests that still wait are recorded in one write.
+A request waits while its opportunity record, order or rates are missing.
 An opportunity is priced once: later wins of it add nothing.
 """
 
@@ -20,50 +20,43 @@ from dealmeter.functions.predicates import is_winning_change
 from dealmeter.plans.context import Provisioning
 from dealmeter.session import new_run_dir
 from dealmeter.schemas import BOUND, PRICE
-from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
+from dealmeter.sinks.snapshots import BatchLog
 from dealmeter.sources.tables import Tables
-from dealmeter.streaming.batches import persisted_batch, upsert_batch
+from dealmeter.streaming.batches import persisted_batch
 from dealmeter.streaming.sources import change_stream
 
-STATE = StructType([StructField("opportunity_id", StringType()), StructField("state", StringType())])
 TIERS = StructType([
     StructField("opportunity_id", StringType()), StructField("product_name", StringType()),
     StructField("component_id", StringType()), StructField("tier_no", LongType()),
     StructField("starting_quantity", BOUND), StructField("ending_quantity", BOUND),
     StructField("unit_price", PRICE), StructField("schedule_id", StringType()), StructField("rate_id", StringType()),
 ])
+# A batch's rows: the tiers of each opportunity it priced (one empty tier when it has none), and those waiting.
+OUTCOME = StructType([*TIERS.fields, StructField("state", StringType())])
 
 
 def read_tiers(spark: SparkSession, root: str) -> DataFrame:
-    """Every tier the stream has emitted, from the tier log under ``root``."""
-    return BatchLog(spark, f"{root}/tiers", TIERS).read()
+    """Every tier the stream has emitted under ``root``."""
+    return BatchLog(spark, f"{root}/outcomes", OUTCOME).read().where(F.col("tier_no").isNotNull()).drop("state")
 
 
 def start_usage_tiers(changes: DataFrame, t: Tables, root: str, available_now: bool = True):
-    """Price winning changes per micro-batch; ``root`` holds the tiers and a per-opportunity state.
-
-    The state table records each requested opportunity as ``waiting`` (past
-    the usage gate, order or rates missing) or ``priced``; a batch reads only
-    that compact table to know what to skip or retry.
-    """
-    state = SnapshotTable(t.spark, f"{root}/state", STATE)
-    tiers = BatchLog(t.spark, f"{root}/tiers", TIERS)
+    """Price winning changes per micro-batch; ``root`` holds what each batch priced and left waiting."""
+    log = BatchLog(t.spark, f"{root}/outcomes", OUTCOME)
 
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        stored = state.read(state.latest_before(epoch_id + 1))
         fresh = batch.where(is_winning_change()).select("opportunity_id")
-        waiting = stored.where(F.col("state") == "waiting").select("opportunity_id")
-        done = stored.where(F.col("state") == "priced").select("opportunity_id")
+        waiting = log.read_batch(epoch_id - 1).where(F.col("state") == "waiting").select("opportunity_id")
+        done = log.read(before=epoch_id).where(F.col("state") == "priced").select("opportunity_id")
         requests = waiting.unionByName(fresh).distinct().join(done, "opportunity_id", "left_anti")
         p = Provisioning(t.reopen(), requests).with_written_rate_card(f"{root}/work/rate_card-{uuid.uuid4().hex}")
-        tiers.write(p.tiers, epoch_id)
-        priced = p.priced.select("opportunity_id")
-        still = p.gated.select("opportunity_id").join(priced, "opportunity_id", "left_anti")
-        new_state = (done.withColumn("state", F.lit("priced"))
-                     .unionByName(priced.withColumn("state", F.lit("priced")))
-                     .unionByName(still.withColumn("state", F.lit("waiting"))))
-        upsert_batch(state, batch, epoch_id, lambda _s, _b: new_state)
+        priced = p.priced.select("opportunity_id").join(p.tiers, "opportunity_id", "left").withColumn(
+            "state", F.lit("priced"))
+        without_usage = p.found.select("opportunity_id").join(p.gated.select("opportunity_id"), "opportunity_id", "left_anti")
+        still = (p.requests.join(p.priced.select("opportunity_id"), "opportunity_id", "left_anti")
+                 .join(without_usage, "opportunity_id", "left_anti").withColumn("state", F.lit("waiting")))
+        log.write(priced.unionByName(still, allowMissingColumns=True), epoch_id)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:

@@ -23,28 +23,20 @@ from dealmeter.streaming.sources import change_stream
 REQUEST_COLUMNS = ("change_id", "change_ts", "opportunity_id")
 
 
-def stream_won(changes: DataFrame, stage: str = WON_STAGE, opportunity_type: str = NEW_LOGO,
-               redelivery_horizon: str | None = None) -> DataFrame:
+def stream_won(changes: DataFrame, stage: str = WON_STAGE, opportunity_type: str = NEW_LOGO) -> DataFrame:
     """Winning transitions of a change stream, each change_id once.
 
-    By default every winning change_id stays in the de-duplication state, so
-    a copy redelivered at any delay is still dropped. When copies are known
-    to arrive within ``redelivery_horizon`` (for example ``"10 days"``) of
-    the original, the state is kept only that long: a watermark on the
-    arrival time lets Spark expire older ids.
+    Every winning change_id stays in the de-duplication state, so a copy
+    redelivered at any delay is dropped and a late win never is.
     """
     won = changes.where(is_winning_change(stage, opportunity_type))
-    if redelivery_horizon is None:
-        return won.select(*REQUEST_COLUMNS).dropDuplicates(["change_id"])
-    return (won.withWatermark("received_ts", redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["change_id"])
-            .select(*REQUEST_COLUMNS))
+    return won.select(*REQUEST_COLUMNS).dropDuplicates(["change_id"])
 
 
 def start_won_requests(changes: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                       processing_time: str | None = None, redelivery_horizon: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None) -> StreamingQuery:
     """Append winning transitions to the request table at ``sink``; state and progress in ``checkpoint``."""
-    writer = (stream_won(changes, redelivery_horizon=redelivery_horizon).writeStream.format("parquet").outputMode("append")
+    writer = (stream_won(changes).writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

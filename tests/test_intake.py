@@ -1,9 +1,12 @@
 """Won-transition detection, the usage gate, envelopes and rejects on small made-up tables."""
 
+import json
+
+import pytest
 
 from dealmeter.operators import intake
 from dealmeter.plans.context import Provisioning
-from dealmeter.sources.envelopes import parse_requests
+from dealmeter.sources.envelopes import decode_envelopes, parse_requests
 from dealmeter.sources.tables import Tables
 from tests.minidata import d, ts, write_tables
 
@@ -102,6 +105,18 @@ def test_rejects_in_order_and_others_go_on(spark, scratch):
 
 def test_first_order_is_the_smallest_id(spark):
     opp = spark.createDataFrame([("O1", "Q1")], "opportunity_id string, primary_quote_id string")
-    orders = spark.createDataFrame([("O2", "Q1"), ("O10", "Q1"), ("O3", None)], "order_id string, quote_id string")
+    orders = spark.createDataFrame([("O2", "Q1", ["a"]), ("O10", "Q1", ["b"]), ("O3", None, ["c"])],
+                                   "order_id string, quote_id string, items array<string>")
     r = intake.first_order(opp, orders).first()
-    assert (r.order_id, r.order_count) == ("O10", 2)
+    assert (r.order_id, r.order_count, r["items"]) == ("O10", 2, ["b"])
+
+
+@pytest.mark.parametrize("text", ['%s garbage', '%s}', '%s]', '%s, "x": 1', '%s, {}', '%s],[1', '%s "'])
+def test_envelopes_with_trailing_text_are_malformed(spark, text):
+    # Deliberately corrupted envelopes, made up for the test.
+    body = json.dumps({"Opportunity_Id": "OP1"})
+    good = json.dumps({"body": body, "h": 1})
+    rows = [("1", good), ("2", f" {good} "), ("3", text % good), ("4", json.dumps({"body": text % body}))]
+    got = {r.request_id: (r.opportunity_id, r.error) for r in decode_envelopes(
+        spark.createDataFrame(rows, "request_id string, value string")).collect()}
+    assert got == {"1": ("OP1", None), "2": ("OP1", None), "3": (None, "malformed_json"), "4": (None, "malformed_body")}

@@ -2,10 +2,10 @@
 
 from dealmeter.operators import intake
 from dealmeter.operators import changes as ch
-from dealmeter.schemas import OPPORTUNITY_CHANGE
-from dealmeter.sinks.snapshots import SnapshotTable
+from dealmeter.plans import provisioning
+from dealmeter.schemas import INPUT_SCHEMAS, OPPORTUNITY_CHANGE
 from dealmeter.sources.tables import Tables, scan_table
-from dealmeter.streaming import opportunity_state, won_requests
+from dealmeter.streaming import envelope_intake, opportunity_state, order_wait, usage_tiers, won_requests
 from dealmeter.streaming.sources import change_stream
 
 
@@ -53,7 +53,7 @@ def test_state_stream_equals_batch_whatever_the_split(spark, sf0001, scratch):
     feed = Tables(spark, sf0001).opportunity_change
     parts = _land(spark, feed, scratch, 3)
     src = f"{scratch}/source"
-    table = SnapshotTable(spark, f"{scratch}/state", opportunity_state.STATE)
+    table = opportunity_state.state_table(spark, f"{scratch}/state")
     ckpt = f"{scratch}/checkpoint"
     # Deliver the parts in reverse order, stopping and restarting in between.
     for n, i in enumerate([2, 0, 1]):
@@ -63,15 +63,24 @@ def test_state_stream_equals_batch_whatever_the_split(spark, sf0001, scratch):
     want = ch.current_state(ch.dedup_changes(feed)).select(*opportunity_state.STATE_COLUMNS)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
+    table.fold()
+    assert table.log.read(since=table.folded.latest_version()).count() == 0
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
-def test_bounded_redelivery_state_gives_the_same_requests(spark, sf0001, scratch):
+
+def test_streams_read_tables_kept_as_part_files(spark, sf0001, scratch):
+    for name in INPUT_SCHEMAS:
+        rows = getattr(Tables(spark, sf0001), name)
+        rows.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (won_requests.won_request_stream, opportunity_state.opportunity_state_stream,
+                envelope_intake.envelope_stream_intake, order_wait.order_wait_stream, usage_tiers.usage_tier_stream):
+        want = sorted(map(tuple, job(spark, sf0001).collect()), key=str)
+        assert want and sorted(map(tuple, job(spark, scratch).collect()), key=str) == want
+
+
+def test_jobs_see_files_that_landed_since_the_last_call(spark, sf0001, scratch):
     feed = Tables(spark, sf0001).opportunity_change
-    parts = _land(spark, feed, scratch, 2)
-    src = f"{scratch}/source"
-    for i in range(2):
-        _publish(spark, parts[i], src, f"opportunity_change_{i}.parquet")
-    sink, ckpt = f"{scratch}/requests", f"{scratch}/checkpoint"
-    won_requests.start_won_requests(change_stream(spark, src, max_files_per_trigger=1), sink, ckpt,
-                                    redelivery_horizon="3650 days").awaitTermination()
-    got = scan_table(spark, sink, won_requests.request_schema())
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, intake.detect_won(feed).collect()))
+    for part in (0, 1):
+        feed.where(feed["change_id"] % 2 == part).write.mode("append").parquet(f"{scratch}/opportunity_change.parquet")
+        got = provisioning.won_transitions(spark, scratch).count()
+    assert got == provisioning.won_transitions(spark, sf0001).count()

@@ -1,27 +1,29 @@
 """More stream and rerun behaviour on small made-up tables."""
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
 from dealmeter.operators import changes as ch
-from dealmeter.plans.changes import CURRENT_STATE, upsert_current_state
+from dealmeter.plans.changes import CURRENT_STATE, CurrentStateTable
 from dealmeter.schemas import OPPORTUNITY_CHANGE, REQUEST_ENVELOPE
-from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
 from dealmeter.sources.tables import Tables
 from dealmeter.streaming import envelope_intake, order_wait
 from dealmeter.streaming.sources import change_stream, envelope_stream
 from tests.minidata import land, ts, write_tables
 
 
-def test_current_state_rerun_leaves_table_unchanged(spark, sf0001, scratch):
-    table = SnapshotTable(spark, f"{scratch}/state", CURRENT_STATE)
+def test_current_state_of_partial_deliveries(spark, sf0001, scratch):
     feed = Tables(spark, sf0001).opportunity_change
-    upsert_current_state(table, feed)
-    first = sorted(map(tuple, table.read().collect()), key=str)
-    upsert_current_state(table, feed)
-    assert sorted(map(tuple, table.read().collect()), key=str) == first
-    assert table.latest_version() == 2
+    table = CurrentStateTable(spark, f"{scratch}/current")
+    # Overlapping and out of order, then everything again.
+    table.upsert(feed.where("change_id % 3 > 0"))
+    table.upsert(feed.where("change_id % 3 < 2"))
+    want = sorted(map(tuple, ch.current_state(ch.dedup_changes(feed)).select(*CURRENT_STATE.fieldNames()).collect()), key=str)
+    assert sorted(map(tuple, table.state.read().collect()), key=str) == want
+    table.upsert(feed)
+    assert sorted(map(tuple, table.state.read().collect()), key=str) == want
 
 
 def test_late_change_never_replaces_newer_state(spark):
@@ -45,15 +47,15 @@ def test_envelope_stream_keeps_earliest_request_across_restarts(spark, scratch):
     batches = [[_envelope("r2", 5, "OP1"), _envelope("r3", 6, "OPX")],
                [_envelope("r1", 1, "OP1"), _envelope("r4", 7, "OP2"), ("r5", ts(8), "manual-replay", '{"body": "')],
                [_envelope("r6", 9, "OP2")]]
-    table = SnapshotTable(spark, f"{scratch}/requests", envelope_intake.REQUEST)
+    table = envelope_intake.intake_table(spark, f"{scratch}/intake")
     t = Tables(spark, folder)
     for i, rows in enumerate(batches):
         land(spark, spark.createDataFrame(rows, REQUEST_ENVELOPE), src, f"request_envelope_{i}.parquet")
         envelope_intake.start_envelope_intake(
-            envelope_stream(spark, src, pattern=None), t, table, f"{scratch}/quarantine", f"{scratch}/ckpt").awaitTermination()
-    got = {r.opportunity_id: r.request_id for r in table.read().collect()}
+            envelope_stream(spark, src), t, table, f"{scratch}/ckpt").awaitTermination()
+    got = {r.opportunity_id: r.request_id for r in envelope_intake.read_requests(table).collect()}
     assert got == {"OP1": "r1", "OP2": "r4"}
-    quarantine = BatchLog(spark, f"{scratch}/quarantine", envelope_intake.QUARANTINE).read()
+    quarantine = envelope_intake.read_quarantine(table)
     reasons = {r.request_id: r.reason for r in quarantine.collect()}
     assert reasons["r3"] == "unknown_opportunity" and reasons["r5"] == "malformed_json"
 
@@ -79,14 +81,14 @@ def test_order_wait_by_event_time(spark, scratch):
     root = f"{scratch}/wait"
     for i, rows in enumerate(feed):
         land(spark, spark.createDataFrame(rows, OPPORTUNITY_CHANGE), src, f"opportunity_change_{i}.parquet")
-        order_wait.start_order_wait(change_stream(spark, src, pattern=None), t, root, 10 * 24 * 3600).awaitTermination()
+        order_wait.start_order_wait(change_stream(spark, src), t, root, 10 * 24 * 3600).awaitTermination()
         if i == 0:
             first = {r.opportunity_id: r.status for r in order_wait.read_outcomes(spark, root).collect()}
             assert first == {"OP1": "ready", "OP2": "waiting", "OP3": "waiting", "OP4": "waiting"}
     out = {r.opportunity_id: (r.status, r.decided_ts) for r in order_wait.read_outcomes(spark, root).collect()}
     assert out["OP1"] == ("ready", ts(0))
     assert out["OP2"] == ("ready", ts(2 * day))
-    assert out["OP3"][0] == "expired" and out["OP4"][0] == "expired"
+    assert out["OP3"][0] == "no_order" and out["OP4"][0] == "no_order"
 
 
 def test_order_wait_stream_equals_its_rule_on_the_whole_feed(spark, sf0001):
@@ -109,7 +111,7 @@ def test_order_wait_stream_equals_its_rule_on_the_whole_feed(spark, sf0001):
         if ready_at is not None and ready_at <= deadline and ready_at <= now:
             want[r.opportunity_id] = "ready"
         elif now >= deadline:
-            want[r.opportunity_id] = "expired"
+            want[r.opportunity_id] = "no_order"
         else:
             want[r.opportunity_id] = "waiting"
     assert {r.opportunity_id: r.status for r in out.collect()} == want
@@ -142,7 +144,7 @@ def test_usage_tiers_price_a_waiting_opportunity_once_its_order_lands(spark, scr
 
     def run(i, rows):
         land(spark, spark.createDataFrame(rows, OPPORTUNITY_CHANGE), src, f"opportunity_change_{i}.parquet")
-        usage_tiers.start_usage_tiers(change_stream(spark, src, pattern=None), t, root).awaitTermination()
+        usage_tiers.start_usage_tiers(change_stream(spark, src), t, root).awaitTermination()
 
     run(0, [won(1, "OP1"), won(2, "OP2")])
     assert {r.opportunity_id for r in usage_tiers.read_tiers(spark, root).collect()} == {"OP1"}
@@ -154,3 +156,51 @@ def test_usage_tiers_price_a_waiting_opportunity_once_its_order_lands(spark, scr
     run(2, [won(4, "OP1")])
     tiers = usage_tiers.read_tiers(spark, root).collect()
     assert sorted((r.opportunity_id, r.tier_no) for r in tiers) == [("OP1", 1), ("OP1", 2), ("OP2", 1)]
+
+
+def _forget_commit(root, batch):
+    """Leave the stream as if it had stopped after writing a batch and before committing it."""
+    for name in (f"{batch}", f".{batch}.crc"):
+        path = pathlib.Path(root, "checkpoint", "commits", name)
+        if path.exists():
+            path.unlink()
+
+
+def test_replayed_batches_keep_every_request(spark, scratch):
+    """A job stops before its commit, the order and the opportunity record land, and the batch runs again."""
+    from dealmeter.schemas import CONSUMPTION_RATE, OPPORTUNITY, SALES_ORDER
+    from dealmeter.streaming import usage_tiers
+    from tests.minidata import d
+
+    def opp(o, q):
+        return (o, "n", "A1", q, None, None, "x", dt.date(2025, 1, 1), ts(0), ts(0), [("L", "P1", d(1))])
+
+    folder = write_tables(
+        spark, f"{scratch}/tables", opportunity=[opp("OP1", "Q1")],
+        crm_product=[("P1", "ring", "X-CASH", "f", True, "100", True, ts(0))],
+        crm_account=[("A1", "Acme", None, None, None, None, None, None, None, ts(0))],
+        sales_quote=[("Q1", "OP1", True, "s", None, None, ts(0)), ("Q2", "OP2", True, "s", None, None, ts(0))])
+    src, t = f"{scratch}/source", Tables(spark, folder)
+    tiers, wait = f"{scratch}/tiers", f"{scratch}/wait"
+
+    def run():
+        usage_tiers.start_usage_tiers(change_stream(spark, src), t, tiers).awaitTermination()
+        order_wait.start_order_wait(change_stream(spark, src), t, wait, 10 * 24 * 3600).awaitTermination()
+
+    won = [(i, ts(i), ts(i), o, "New Logo", "Closed Won", "Open", "update") for i, o in ((1, "OP1"), (2, "OP2"))]
+    land(spark, spark.createDataFrame(won, OPPORTUNITY_CHANGE), src, "opportunity_change_0.parquet")
+    run()
+    _forget_commit(tiers, 0)
+    _forget_commit(wait, 0)
+    add = lambda rows, schema, name: spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    add([opp("OP2", "Q2")], OPPORTUNITY, "opportunity")
+    add([(f"O{i}", f"Q{i}", "A1", "s", dt.date(2025, 1, 2), ts(1), [(f"I{i}", "P1", d(1))]) for i in (1, 2)],
+        SALES_ORDER, "sales_order")
+    add([(f"R{i}", f"S{i}", f"I{i}", "Tier", d(1), None, d(5), "volume", 1, ts(0)) for i in (1, 2)],
+        CONSUMPTION_RATE, "consumption_rate")
+    later = [(3, ts(9), ts(9), "OPX", "New Logo", "Open", None, "insert")]
+    land(spark, spark.createDataFrame(later, OPPORTUNITY_CHANGE), src, "opportunity_change_1.parquet")
+    run()
+    assert sorted(r.opportunity_id for r in usage_tiers.read_tiers(spark, tiers).collect()) == ["OP1", "OP2"]
+    outcomes = sorted((r.opportunity_id, r.status) for r in order_wait.read_outcomes(spark, wait).collect())
+    assert outcomes == [("OP1", "ready"), ("OP2", "ready")]

@@ -1,6 +1,7 @@
 """Subscription commands and ledger rows on small made-up tables."""
 
 from dealmeter.operators import subscriptions as subs
+from dealmeter.plans import billing
 from dealmeter.schemas import COMMAND_RESULT
 from tests.minidata import ts
 
@@ -46,3 +47,9 @@ def test_ledger_rows_once_per_opportunity(spark):
     assert once.count() == 3
     twice = subs.append_ledger(once, rows)
     assert twice.count() == 3
+
+
+def test_recorded_opportunities_are_not_provisioned_again(spark):
+    requests = spark.createDataFrame([("OP1",), ("OP2",)], "opportunity_id string")
+    ledger = spark.createDataFrame([("OP1",), (None,), ("OP1",)], "opportunity_id string")
+    assert [r.opportunity_id for r in billing.unrecorded_requests(requests, ledger).collect()] == ["OP2"]
