@@ -13,11 +13,19 @@ from tokenizers import Tokenizer
 # Every Unicode white-space character, as the byte-level split rule sees it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Places where a text can be cut without changing any token: around ASCII blanks for
-# vocabularies that drop white space, and before the blank that belongs to a word for
-# byte-level ones.
-BLANK_DROPPED = "[^\x20\x09-\x0d]+"
-BYTE_LEVEL = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+# Chunks of a text whose tokens do not depend on what stands around them. Runs of plain
+# letters and of punctuation (no apostrophe, which may open a contraction) are chunks of
+# their own where nothing can join them; all else is cut only at white space.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_MARKS = r"!-&(-/:-@\[-_{-~"
+
+# For vocabularies that drop white space.
+BLANK_DROPPED = (f"[{_LETTERS}]+(?=[\x20\x09-\x0d{_MARKS}]|$)|[{_MARKS}]+(?=[\x20\x09-\x0d{_LETTERS}]|$)|"
+                 "[^\x20\x09-\x0d]+")
+
+# For byte-level vocabularies, where a blank belongs to the word after it.
+BYTE_LEVEL = (f" ?[{_LETTERS}]+(?=[{_SPACE}{_MARKS}]|$)|[{_MARKS}]+(?=[{_SPACE}{_LETTERS}]|$)|"
+              f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 def tokenizer_json(file: str, folder: str | None = None) -> str:
@@ -26,38 +34,43 @@ def tokenizer_json(file: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class ChunkEncoder:
+class ChunkEncoder(dict):
     """Encode texts chunk by chunk, asking the tokenizer once for each distinct chunk.
 
     Text repeats its words far more often than it invents new ones, so most
-    chunks are answered from memory. What is remembered stays under
-    ``max_chars`` characters; it is then forgotten and learned anew. Strings
-    of special tokens in a text are ordinary text.
+    chunks are answered from memory: this dictionary of their ids. It holds up
+    to ``max_chars`` characters; then it is emptied and learns anew. Strings of
+    special tokens in a text are ordinary text.
     """
 
     def __init__(self, definition: str, chunks: str, max_chars: int = 12_000_000):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
         self.split = re.compile(chunks).findall
         self.max_chars = max_chars
-        self.known: dict[str, bytes] = {}
         self.chars = 0
 
+    def __missing__(self, chunk: str) -> bytes:
+        word = chunk.removeprefix(" ")
+        if word.isascii() and word.isalpha():  # one word of the model; byte-level vocabularies write a blank as G-dot
+            word = word.lower() if self.lowers else word
+            ids = [t.id for t in self.model.tokenize(word if len(chunk) == len(word) else "\u0120" + word)]
+        else:
+            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        self.chars += len(chunk)
+        self[chunk] = found = array("I", ids).tobytes()
+        return found
+
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers; none for a null text."""
-        chunks = self.split(text or "")
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            pass
         if self.chars > self.max_chars:
-            self.known, self.chars = {}, 0
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = array("I", found.ids).tobytes()
-            self.chars += len(chunk)
-        return b"".join(map(self.known.__getitem__, chunks))
+            self.clear()
+            self.chars = 0
+        return b"".join(map(self.__getitem__, self.split(text or "")))
 
 
 def partition_offsets(parts: DataFrame, part: str, size: str) -> dict[int, int]:
