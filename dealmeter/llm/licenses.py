@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmeter.llm.words import ASCII_LOWER
+from dealmeter.llm.words import ascii_lower
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -55,7 +55,7 @@ class LicenceAutomaton:
                  coverage: float = 0.8, gap: int = 5):
         self.phrases, self.least_match, self.coverage, self.gap = phrases, least_match, coverage, gap
         self.labels = [label for label, _ in notices]
-        templates = [WORD.findall(text.translate(ASCII_LOWER)) for _, text in notices]
+        templates = [WORD.findall(ascii_lower(text)) for _, text in notices]
         self.sizes = [len(t) for t in templates]
         self.codes: dict[str, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -121,7 +121,7 @@ class LicenceAutomaton:
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, str]], list[tuple[int, int, str, float]]]:
         """Number of words, places of phrases, and spans (first word, end, label, share of the template)."""
-        words = WORD.findall((text or "").translate(ASCII_LOWER))
+        words = WORD.findall(ascii_lower(text or ""))
         codes = np.fromiter((self.codes.get(w, 0) for w in words), np.int32, len(words))
         edges = np.flatnonzero(np.diff(np.concatenate([[0], codes > 0, [0]]).astype(np.int8)))
         places: list[tuple[int, str]] = []

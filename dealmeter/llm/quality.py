@@ -137,7 +137,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     of their own; repeated rows get equal verdicts; ``key`` identifies the row.
     """
     stats = stored(statistics(docs, id_col, text_col, lang_col, source_col), "quality-statistics")
-    small = stats.groupBy("grp").count().where(F.col("count") < least_rows).select("grp", F.lit(True).alias("small"))
+    small = stored(stats.groupBy("grp").count().where(F.col("count") < least_rows).select(
+        "grp", F.lit(True).alias("small")), "small-sources", lookup=True)
     rows = stored(stats.join(small, "grp", "left").withColumn(
         "grp", F.when(F.col("small"), F.concat(F.lit("small sources of "), "lang")).otherwise(F.col("grp"))).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -146,11 +147,12 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     inverse = np.diag(1 / np.square(list(FEATURES.values()))).reshape(-1).tolist()
     model = stored(judged.groupBy("grp").agg(
         F.array(*[F.percentile_approx(f, 0.5, 1000) for f in FEATURES]).alias("center"),
-    ).withColumn("inverse", F.array(*map(F.lit, inverse))), "quality-model")
+    ).withColumn("inverse", F.array(*map(F.lit, inverse))), "quality-model", lookup=True)
     for _ in range(steps):
         near = judged.join(model, "grp").withColumn("distance", _distance())
-        limits = near.groupBy("grp").agg(F.percentile_approx("distance", core, 1000).alias("limit"))
-        model = stored(_estimates(near.join(limits, "grp").where("distance <= limit")), "quality-model")
+        limits = stored(near.groupBy("grp").agg(F.percentile_approx("distance", core, 1000).alias("limit")),
+                        "quality-limits", lookup=True)
+        model = stored(_estimates(near.join(limits, "grp").where("distance <= limit")), "quality-model", lookup=True)
     return rows.join(model, "grp", "left").withColumn("distance", F.sqrt(F.greatest(_distance(), F.lit(0.0)))).select(
         "doc_id", *COUNTS, "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))).alias("kept"),
