@@ -101,7 +101,15 @@ def count_words(rows: DataFrame) -> DataFrame:
 
 
 def _vocabulary(counts: DataFrame, own_classes: int, held_counts: int) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("n"), "key").limit(held_counts).collect()
+    # Words are ranked by steps of their count, so that no more than ``held_counts`` reach the driver.
+    step = F.floor(F.log2("n") * 64)
+    least, held = None, 0
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held += r["count"]
+        if held > held_counts:
+            break
+        least = r["step"]
+    frequent = sorted(counts.where(step >= least).collect(), key=lambda r: (-r["n"], r["key"])) if least is not None else []
     own = {r["key"]: i for i, r in enumerate(frequent[:own_classes])}
     shared = np.full(ENDINGS, 0.5)
     tokens = distinct = 0
@@ -241,7 +249,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     score``, one row per input row. Both learn from all documents that are not
     held out. A null or empty text is just its end token. Rows without an id
     are held out. ``own_classes`` words are classes of their own; the counts of
-    ``held_counts`` words are held by every task, all others are joined.
+    up to ``held_counts`` words are held by every task, all others are joined.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn(
         "held_out", held_out(F.col("doc_id")))
