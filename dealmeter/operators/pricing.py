@@ -118,24 +118,32 @@ def product_groups(card: DataFrame, keys=("order_id",)) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rates"), F.count_distinct("schedule_id").alias("schedules")))
 
 
-def price_points(tiers: DataFrame, key: str = "opportunity_id") -> DataFrame:
-    """One price point per (key, product_name): name, component, tier count and validity.
+def price_point_ladders(tiers: DataFrame, key: str = "opportunity_id") -> DataFrame:
+    """One price point per (key, product_name): name, component, tier count, validity and its ordered ``prices``.
 
     ``tiers`` carries component_id and account_name. The name's suffix comes
-    from an MD5 of key|product_name, so reruns agree.
+    from an MD5 of key|product_name, so reruns agree. ``prices`` is the tier
+    list as billing takes it, with bounds and prices as plain text.
     """
-    keys = (key, "product_name")
-    summary = (tiers.groupBy(*keys)
+    tier = F.struct(F.col("tier_no"), F.col("starting_text").alias("starting_quantity"),
+                    F.col("ending_text").alias("ending_quantity"), F.col("price_text").alias("unit_price"))
+    summary = (tier_texts(tiers).groupBy(key, "product_name")
                .agg(F.min("component_id").alias("component_id"),
                     F.min("account_name").alias("account_name"),
                     F.count(F.lit(1)).alias("tiers"),
                     F.count_distinct("schedule_id").alias("schedules"),
-                    F.count(F.when(F.col("ending_quantity") < F.col("starting_quantity"), F.lit(1))).alias("bad_tiers")))
+                    F.count(F.when(F.col("ending_quantity") < F.col("starting_quantity"), F.lit(1))).alias("bad_tiers"),
+                    F.array_sort(F.collect_list(tier)).alias("prices")))
     return summary.select(
         key, "product_name", "component_id",
         price_point_label("account_name", key, "product_name").alias("name"),
         F.col("tiers").cast("bigint").alias("tiers"),
-        ((F.col("schedules") == 1) & (F.col("bad_tiers") == 0)).alias("valid"))
+        ((F.col("schedules") == 1) & (F.col("bad_tiers") == 0)).alias("valid"), "prices")
+
+
+def price_points(tiers: DataFrame, key: str = "opportunity_id") -> DataFrame:
+    """One price point per (key, product_name): name, component, tier count and validity."""
+    return price_point_ladders(tiers, key).drop("prices")
 
 
 def tier_texts(tiers: DataFrame) -> DataFrame:
@@ -147,14 +155,6 @@ def tier_texts(tiers: DataFrame) -> DataFrame:
             .withColumn("pricing_scheme", F.lit("volume")))
 
 
-def price_point_payload(tiers: DataFrame, key: str = "opportunity_id") -> DataFrame:
-    """Per (key, product_name): the ordered tier list a price point sends to billing."""
-    tier = F.struct(F.col("tier_no"), F.col("starting_text").alias("starting_quantity"),
-                    F.col("ending_text").alias("ending_quantity"), F.col("price_text").alias("unit_price"))
-    return (tier_texts(tiers).groupBy(key, "product_name")
-            .agg(F.array_sort(F.collect_list(tier)).alias("prices")))
-
-
 def price_inversions(tiers: DataFrame, keys=("order_id", "product_name")) -> DataFrame:
     """Ladders whose unit price rises from one tier to the next, a volume discount running backwards.
 

@@ -78,9 +78,7 @@ def customer_commands_out(p: Provisioning) -> DataFrame:
 
 def price_point_commands_out(p: Provisioning) -> DataFrame:
     """Valid price points with their tier list, as create-price-point commands."""
-    valid = p.price_points.where(F.col("valid"))
-    tiers = pricing.price_point_payload(p.tiers, "opportunity_id")
-    cmd = (valid.join(tiers, ["opportunity_id", "product_name"], "inner")
+    cmd = (pricing.price_point_ladders(p.tiers, "opportunity_id").where(F.col("valid"))
            .withColumn("pricing_scheme", F.lit("volume"))
            .withColumn("use_site_exchange_rate", F.lit(False)))
     return command_rows(
@@ -116,19 +114,25 @@ class SubscriptionPlan:
     rejects: DataFrame
 
 
-def plan_subscriptions(p: Provisioning, results: DataFrame) -> SubscriptionPlan:
-    """Phase 2: subscription commands of ready opportunities, and their rejects.
-
-    An opportunity is ready when its customer exists or was created ok and
-    every one of its valid price points has a result.
-    """
-    readiness = subs.customer_readiness(p.priced, p.customer_matches, results)
+def _answered_price_points(p: Provisioning, results: DataFrame) -> DataFrame:
     valid = p.price_points.where(F.col("valid")).withColumn(
         "command_id", subs.price_point_command_id(F.col("opportunity_id"), F.col("product_name")))
-    answered = valid.join(results.select("command_id", "status"), "command_id", "left")
-    unanswered = answered.where(F.col("status").isNull()).select("opportunity_id").distinct()
-    ready = (readiness.where(F.col("customer_state").isin("existing", "created"))
-             .join(unanswered, "opportunity_id", "left_anti"))
+    return valid.join(results.select("command_id", "status"), "command_id", "left")
+
+
+def ready_opportunities(p: Provisioning, results: DataFrame) -> DataFrame:
+    """Priced opportunities whose customer exists or was created ok and whose valid price points all have a result."""
+    readiness = subs.customer_readiness(p.priced, p.customer_matches, results)
+    unanswered = _answered_price_points(p, results).where(F.col("status").isNull()).select("opportunity_id")
+    return (readiness.where(F.col("customer_state").isin("existing", "created"))
+            .join(unanswered, "opportunity_id", "left_anti"))
+
+
+def plan_subscriptions(p: Provisioning, results: DataFrame) -> SubscriptionPlan:
+    """Phase 2: subscription commands of ready opportunities, and their rejects."""
+    readiness = subs.customer_readiness(p.priced, p.customer_matches, results)
+    answered = _answered_price_points(p, results)
+    ready = ready_opportunities(p, results)
     accepted = subs.created_price_points(p.price_points, results)
     commands = subs.subscription_commands(ready, accepted)
     failed_customer = (readiness.where(F.col("customer_state") == "failed")

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from dealmeter.operators import customers as cust
 from dealmeter.operators import intake, pricing
+from dealmeter.operators.progress import reject_reason, request_progress
 from dealmeter.sources.tables import Tables
 
 
 class Provisioning:
     """Lazy frames of the provisioning chain for one set of requests."""
 
-    def __init__(self, tables: Tables, requests: DataFrame | None = None, rate_card: DataFrame | None = None):
+    def __init__(self, tables: Tables, requests: DataFrame | None = None, rate_card: DataFrame | None = None,
+                 usage_only: bool = True):
         self.t = tables
         self._requests = requests
         self._rate_card = rate_card
+        self.usage_only = usage_only
 
     def with_written_rate_card(self, path: str) -> "Provisioning":
         """Write the rate card once and return a chain that reads it back.
@@ -34,7 +37,7 @@ class Provisioning:
         """
         self.rate_card.write.mode("errorifexists").parquet(path)
         card = self.t.spark.read.parquet(path)
-        return Provisioning(self.t, self._requests, card)
+        return Provisioning(self.t, self._requests, card, self.usage_only)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Provisioning":
@@ -56,7 +59,9 @@ class Provisioning:
 
     @cached_property
     def gated(self) -> DataFrame:
-        """Found requests that pass the usage gate."""
+        """Found requests that pass the usage gate (all of them unless ``usage_only``)."""
+        if not self.usage_only:
+            return self.found.drop("line_items")
         return intake.usage_requests(self.found, self.t.crm_product, keep=("account_id", "primary_quote_id"))
 
     @cached_property
@@ -69,11 +74,6 @@ class Provisioning:
         """Quoted requests with their chosen order and account_id."""
         return intake.first_order(self.quoted, self.t.sales_order, keep=("account_id",))
 
-    @cached_property
-    def with_account(self) -> DataFrame:
-        """Requests with an order whose account exists: opportunity_id, account_id, order_id."""
-        return intake.filter_by_keys(self.first_orders, self.t.crm_account, "account_id")
-
     @cached_property
     def rate_card(self) -> DataFrame:
         """Complete rate card of each request's chosen order, under the opportunity's account."""
@@ -98,30 +98,17 @@ class Provisioning:
         """One price point per (opportunity, mapped product name)."""
         return pricing.price_points(self.tiers, "opportunity_id")
 
+    @cached_property
+    def progress(self) -> DataFrame:
+        """How far each request gets: one row per request with a boolean per step."""
+        return request_progress(self.requests, self.t.opportunity, self.t.crm_product, self.t.sales_quote,
+                                self.t.sales_order, self.t.crm_account, self.t.consumption_rate)
+
     @cached_property
     def rejects(self) -> DataFrame:
         """Why each request cannot be provisioned: first failing reason, product_name null."""
-        flag = F.lit(True)
-        req = self.requests
-        found = self.found.select("opportunity_id", "account_id", "primary_quote_id")
-        gated = self.gated.select("opportunity_id").withColumn("_gated", flag)
-        quoted = self.quoted.select("opportunity_id").withColumn("_quoted", flag)
-        ordered = self.first_orders.select("opportunity_id").withColumn("_ordered", flag)
-        accounted = self.with_account.select("opportunity_id").withColumn("_accounted", flag)
-        priced = self.priced.select("opportunity_id").withColumn("_priced", flag)
-        s = (req.join(found.withColumn("_found", flag), "opportunity_id", "left")
-             .join(gated, "opportunity_id", "left")
-             .join(quoted, "opportunity_id", "left")
-             .join(ordered, "opportunity_id", "left")
-             .join(accounted, "opportunity_id", "left")
-             .join(priced, "opportunity_id", "left"))
-        reason = (F.when(F.col("_found").isNull(), F.lit("no_opportunity"))
-                  .when(F.col("_gated").isNull(), F.lit(None))
-                  .when(F.col("_quoted").isNull(), F.lit("no_quote"))
-                  .when(F.col("_ordered").isNull(), F.lit("no_order"))
-                  .when(F.col("_accounted").isNull(), F.lit("no_account"))
-                  .when(F.col("_priced").isNull(), F.lit("no_rates")))
-        return (s.select("opportunity_id", F.lit(None).cast("string").alias("product_name"), reason.alias("reason"))
+        return (self.progress.select("opportunity_id", F.lit(None).cast("string").alias("product_name"),
+                                     reject_reason().alias("reason"))
                 .where(F.col("reason").isNotNull()))
 
     # Customers

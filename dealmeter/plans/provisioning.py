@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmeter.operators import intake
+from dealmeter.operators.progress import STEPS
 from dealmeter.plans.context import Provisioning
+from dealmeter.session import new_run_dir
 from dealmeter.sources.tables import Tables
 
-FUNNEL_STEPS = ("transitions", "requests", "found", "gated", "with_quote", "with_order", "with_account", "priced")
-
 
 def volume_tier_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-price tiers each newly won, usage-billed opportunity should get, per mapped product name."""
@@ -54,29 +54,20 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def provisioning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunities reaching each step from won transitions to priced opportunities.
 
-    Requests are taken from the transitions themselves, so the change feed
-    is scanned once for both steps.
+    Transitions are counted per opportunity, so the change feed is read once
+    for both the transitions and the requests.
     """
     t = Tables(spark, data_dir)
-    transitions = intake.detect_won(t.opportunity_change)
-    p = Provisioning(t, transitions.select("opportunity_id"))
-    parts = [
-        transitions.select(F.lit("transitions").alias("step")),
-        p.requests.select(F.lit("requests").alias("step")),
-        p.found.select(F.lit("found").alias("step")),
-        p.gated.select(F.lit("gated").alias("step")),
-        p.quoted.select(F.lit("with_quote").alias("step")),
-        p.first_orders.select(F.lit("with_order").alias("step")),
-        p.with_account.select(F.lit("with_account").alias("step")),
-        p.priced.select(F.lit("priced").alias("step")),
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    counts = union.groupBy("step").agg(F.count(F.lit(1)).alias("opportunities"))
-    steps = spark.createDataFrame([(s,) for s in FUNNEL_STEPS], "step string")
-    return (steps.join(counts, "step", "left")
-            .select("step", F.coalesce("opportunities", F.lit(0)).cast("bigint").alias("opportunities")))
+    wins = intake.detect_won(t.opportunity_change).groupBy("opportunity_id").agg(F.count("*").alias("transitions"))
+    # Written once, so that the feed is not read again for the requests.
+    path = f"{new_run_dir(spark, 'provisioning_funnel')}/wins"
+    wins.write.parquet(path)
+    wins = spark.read.schema(wins.schema).parquet(path)
+    progress = Provisioning(t, wins).progress
+    feed = wins.agg(F.coalesce(F.sum("transitions"), F.lit(0)).alias("transitions"), F.count("*").alias("requests"))
+    steps = progress.agg(*[F.count_if(step).alias(step) for step in STEPS])
+    return feed.unpivot([], feed.columns, "step", "opportunities").unionByName(
+        steps.unpivot([], steps.columns, "step", "opportunities"))
 
 
 def quote_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

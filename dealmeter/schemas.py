@@ -98,6 +98,16 @@ CORE_CONTRACT = StructType([
     _s("register_name"), _s("text_field_2"), _s("status"), _f("start_date", DateType()),
 ])
 
+USAGE_EVENT = StructType([
+    _f("usage_id", LongType()), _s("subscription_id"), _s("component_id"), _f("quantity", BOUND),
+    _f("period_start", DateType()), _f("recorded_ts", TimestampType()),
+])
+
+COMMAND_REPLY = StructType([
+    _f("result_id", LongType()), _s("command_id"), _s("status"), _s("remote_id"), _s("error"),
+    _f("received_ts", TimestampType()),
+])
+
 # Tables the jobs write.
 OUTBOX = StructType([_s("command_id"), _s("kind"), _s("payload")])
 COMMAND_RESULT = StructType([
@@ -119,4 +129,6 @@ INPUT_SCHEMAS = {
     "subscription_ledger": SUBSCRIPTION_LEDGER,
     "core_customer": CORE_CUSTOMER,
     "core_contract": CORE_CONTRACT,
+    "usage_event": USAGE_EVENT,
+    "command_result": COMMAND_REPLY,
 }

@@ -61,8 +61,29 @@ class Tables:
         if name.startswith("_") or name not in INPUT_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            df = scan_table(self.spark, self.path(name), INPUT_SCHEMAS[name])
-            if name in DIMENSION_TABLES:
-                df = broadcast_if_under(df, path_bytes(self.spark, self.path(name)), self.broadcast_max_bytes)
-            self._cache[name] = df
+            self._cache[name] = self._open(name)
         return self._cache[name]
+
+    def _open(self, name: str) -> DataFrame:
+        df = scan_table(self.spark, self.path(name), INPUT_SCHEMAS[name])
+        if name in DIMENSION_TABLES:
+            df = broadcast_if_under(df, path_bytes(self.spark, self.path(name)), self.broadcast_max_bytes)
+        return df
+
+
+class CatalogTables(Tables):
+    """The same tables, found by name in the session's catalog.
+
+    ``names`` gives the catalog name of a table where it differs from ours.
+    Spark decides on broadcasts by the catalog's own statistics.
+    """
+
+    def __init__(self, spark: SparkSession, names: dict[str, str] | None = None):
+        super().__init__(spark, "")
+        self.names = names or {}
+
+    def reopen(self) -> "CatalogTables":
+        return CatalogTables(self.spark, self.names)
+
+    def _open(self, name: str) -> DataFrame:
+        return scan_table(self.spark, self.names.get(name, name), INPUT_SCHEMAS[name], fmt="table")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dealmeter.plans import changes, customers, pricing, provisioning, quality, reconciliation
+from dealmeter.plans import changes, customers, delivery, pricing, provisioning, quality, reconciliation
 from dealmeter.streaming import envelope_intake, opportunity_state, usage_tiers, won_requests
 from tests.conftest import data_root
 from tests.oracle import diff, duck, load_sql
@@ -53,6 +53,9 @@ QUERIES = {
     "duplicate_provisioning": quality.duplicate_provisioning,
     "account_provisioning_status": quality.account_provisioning_status,
     "won_order_latency": quality.won_order_latency,
+    "billing_usage_rating": delivery.billing_usage_rating,
+    "unbilled_won_deals": delivery.unbilled_won_deals,
+    "ledger_recovery": delivery.ledger_recovery,
     "change_feed_dedup": changes.change_feed_dedup,
     "opportunity_current_stage": changes.opportunity_current_stage,
     "late_change_arrivals": changes.late_change_arrivals,
