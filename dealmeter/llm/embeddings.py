@@ -21,6 +21,8 @@ from dealmeter.llm.words import stored
 
 ROUNDS = 3
 BLOCK_ROWS = 1000
+SMALL_CELL = 64
+PAIRS_AT_ONCE = 100_000
 
 
 def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -64,32 +66,60 @@ def buckets(vectors: np.ndarray, tables: int, hashes: int, probes: int) -> np.nd
     return out
 
 
-def _compare(cell: pd.DataFrame, tables: int, least_cosine: float) -> pd.DataFrame | None:
-    """Links between the rows of one bucket: how many each vector has, and a root it is connected to there.
+def _close_pairs(cells: pd.DataFrame, starts: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of row pairs within one cell whose cosine reaches the limit.
 
-    A pair that meets in several buckets counts in the first of them only.
+    Rows of small cells are compared with those 1, 2, 3... places further on,
+    over all cells at once; each large cell is one matrix product.
     """
-    cross = cell["one"].iat[0] != cell["two"].iat[0]
-    left = cell[cell["block"] == cell["one"].iat[0]]
-    right = cell[cell["block"] == cell["two"].iat[0]]
-    if not len(left) or not len(right):
-        return None
-    a, b = (np.stack(x["vector"].to_numpy()) for x in (left, right))
-    i, j = np.nonzero(a @ b.T >= least_cosine)
-    if not cross:
-        i, j = i[i < j], j[i < j]
-    table, bucket = cell["table"].iat[0], cell["bucket"].iat[0]
-    u, v = (np.stack(x["codes"].to_numpy()).reshape(len(x), tables, -1) for x in (left, right))
-    u, v = u[i], v[j]
-    to_u, to_v = (v == u[:, :, :1]).any(axis=2), (u == v[:, :, :1]).any(axis=2)
-    first = np.minimum(np.where(to_u, u[:, :, 0], 2**62), np.where(to_v, v[:, :, 0], 2**62))
-    mine = (first[:, table] == bucket) & ~(first[:, :table] < 2**62).any(axis=1)
+    vectors = np.stack(cells["vector"].to_numpy())
+    block, one, two = (cells[c].to_numpy() for c in ("block", "one", "two"))
+    sizes = np.diff(np.append(starts, len(cells)))
+    ends = np.repeat(starts + sizes, sizes)
+    rows = np.flatnonzero(np.repeat(sizes <= SMALL_CELL, sizes))
+    lefts, rights = [], []
+    for step in range(1, SMALL_CELL):
+        rows = rows[rows + step < ends[rows]]
+        if not len(rows):
+            break
+        close = np.einsum("ij,ij->i", vectors[rows], vectors[rows + step]) >= least_cosine
+        i = rows[close]
+        i = i[(one[i] == two[i]) | (block[i] != block[i + step])]
+        lefts.append(i)
+        rights.append(i + step)
+    for start, size in zip(starts[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL], strict=True):
+        cell = np.arange(start, start + size)
+        left, right = cell[block[cell] == one[start]], cell[block[cell] == two[start]]
+        i, j = np.nonzero(vectors[left] @ vectors[right].T >= least_cosine)
+        i, j = left[i], right[j]
+        once = (i < j) | (one[start] != two[start])
+        lefts.append(i[once])
+        rights.append(j[once])
+    return (np.concatenate(lefts), np.concatenate(rights)) if lefts else (rows[:0], rows[:0])
+
+
+def _counted_here(cells: pd.DataFrame, i: np.ndarray, j: np.ndarray, tables: int) -> np.ndarray:
+    """Whether a pair belongs to this bucket: one that meets in several buckets counts in the first of them only."""
+    codes = np.stack(cells["codes"].to_numpy()).reshape(len(cells), tables, -1)
+    table, bucket = cells["table"].to_numpy(), cells["bucket"].to_numpy()
+    parts = [np.zeros(0, bool)]
+    for start in range(0, len(i), PAIRS_AT_ONCE):
+        a, b = i[start:start + PAIRS_AT_ONCE], j[start:start + PAIRS_AT_ONCE]
+        u, v = codes[a], codes[b]
+        to_u, to_v = (v == u[:, :, :1]).any(axis=2), (u == v[:, :, :1]).any(axis=2)
+        first_table = (to_u | to_v).argmax(axis=1)
+        pair = np.arange(len(a))
+        first = np.minimum(np.where(to_u, u[:, :, 0], 2**62), np.where(to_v, v[:, :, 0], 2**62))[pair, first_table]
+        parts.append((first_table == table[a]) & (first == bucket[a]))
+    return np.concatenate(parts)
+
+
+def _cell_links(cells: pd.DataFrame, starts: np.ndarray, tables: int, least_cosine: float) -> pd.DataFrame:
+    """Links within whole cells: how many each row has, and a root it is connected to there."""
+    i, j = _close_pairs(cells, starts, least_cosine)
+    mine = _counted_here(cells, i, j, tables)
     i, j = i[mine], j[mine]
-    if not len(i):
-        return None
-    nodes = np.concatenate([left["node"], right["node"]]) if cross else left["node"].to_numpy()
-    copies = np.concatenate([left["copies"], right["copies"]]) if cross else left["copies"].to_numpy()
-    j = j + len(left) if cross else j
+    nodes, copies = cells["node"].to_numpy(), cells["copies"].to_numpy()
     links = np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))
     root = nodes.copy()
     while True:
@@ -149,18 +179,20 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.98, tables: int = 4
                            F.greatest("block", "other").alias("two"))
     key = [*where, "one", "two"]
 
+    def linked(cells: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for _, same in cells.groupby(cells["vector"].map(len)):
+            new = (same[key] != same[key].shift()).any(axis=1).to_numpy()
+            yield _cell_links(same, np.flatnonzero(new), tables, least_cosine)
+
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        rest = None  # the last cell seen, which may go on in the next frame
         for frame in frames:
             frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            change = (frame[key] != frame[key].shift()).any(axis=1).to_numpy()
-            starts = np.flatnonzero(change)
-            rest = frame.iloc[starts[-1]:]
-            found = [_compare(frame.iloc[a:b], tables, least_cosine) for a, b in zip(starts[:-1], starts[1:], strict=True)
-                     if b - a > 1]
-            yield from (f for f in found if f is not None)
-        if rest is not None and len(rest) > 1 and (found := _compare(rest, tables, least_cosine)) is not None:
-            yield found
+            last = (frame[key] == frame[key].iloc[-1]).all(axis=1).to_numpy().argmax()
+            rest = frame.iloc[last:]
+            yield from linked(frame.iloc[:last])
+        if rest is not None:
+            yield from linked(rest)
 
     links = stored(cells.repartition(*key).sortWithinPartitions(*key).mapInPandas(
         compare, "node long, links long, root long"), "vector-links")
