@@ -3,7 +3,8 @@
 One model per language gives the probability of each letter after the three
 before it. All models share sorted arrays of the letter groups seen, so a whole
 text is looked up at once. The language whose model needs the fewest bits per
-character wins; a text that needs far more than labelled texts do is rejected.
+character wins; a text that needs far more than that language's labelled texts
+do is rejected.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ ORDER = 4
 BITS = 16  # a letter takes so many bits of a group's key; rarer scripts beyond them share keys
 DISCOUNT = 0.75
 SLICE = 1 << 20
+PASSAGE = 128
+UNSEEN = 0.75 * BITS  # bits per character that only a text of mostly unseen letters needs
 UNKNOWN = "und"
 
 
@@ -94,13 +97,19 @@ class KneserNey:
             out[missed] = left + self.log_probabilities(keys[missed], order - 1)
         return out
 
-    def bits(self, text: str | None) -> tuple[np.ndarray, int]:
-        """Bits per character under each language, and the number of characters; 0 if there is no letter."""
+    def bits(self, text: str | None) -> tuple[np.ndarray, float, int]:
+        """Bits per character under each language and with the best one for each passage, and the number of characters.
+
+        The number is 0 if there is no letter.
+        """
         keys = letter_groups(text or "")
         if not len(keys) or not (keys & np.uint64((1 << BITS) - 1)).any():
-            return np.zeros(len(self.languages)), 0
-        total = sum(self.log_probabilities(keys[i:i + SLICE]).sum(axis=0) for i in range(0, len(keys), SLICE))
-        return -total / np.log(2) / len(keys), len(keys)
+            return np.zeros(len(self.languages)), 0.0, 0
+        passages = np.concatenate([
+            np.add.reduceat(self.log_probabilities(keys[i:i + SLICE]), np.arange(0, min(SLICE, len(keys) - i), PASSAGE))
+            for i in range(0, len(keys), SLICE)])
+        unit = -np.log(2) * len(keys)
+        return passages.sum(axis=0) / unit, float(passages.max(axis=1).sum() / unit), len(keys)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -133,54 +142,74 @@ def train(rows: DataFrame) -> KneserNey | None:
 
 
 def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-             sample_rows: int = 1000, evidence: int = 60, least_letters: int = 40, slack: float = 1.3) -> DataFrame:
+             sample_rows: int = 1000, evidence: int = 60, least_letters: int = 40, spread: float = 8.0,
+             margin: float = 1.5) -> DataFrame:
     """Predict the language of every document from its whole text.
 
-    Models learn from about ``sample_rows`` labelled documents per language;
-    as many others set the rejection limit: ``slack`` times the bits per
-    character that all but a thousandth of them need. ``score`` is the share
-    of the winner, weighing a text as if it had at most ``evidence``
-    characters. Null texts and texts without letters are ``und`` with score 0
-    and rejected; texts under ``least_letters`` characters are too short to
-    reject. Without labelled rows everything is ``und``. ``key`` identifies
-    the row by id and text.
+    Models learn from about ``sample_rows`` labelled texts per language. All
+    other labelled texts set the language's rejection limit: the median of
+    their bits per character plus ``spread`` median deviations, but at least
+    ``margin`` medians, as texts may hold names, keys and quotations. Without
+    such texts only those in mostly unseen letters are rejected. Each passage
+    counts by the language that suits it best, so that a text in several known
+    languages stays. ``score`` is the share of the winner, weighing a text as if it had at most
+    ``evidence`` characters. Null texts and texts without letters are ``und``
+    with score 0 and rejected; texts under ``least_letters`` characters are too
+    short to reject. Without labelled rows everything is ``und``. ``key``
+    identifies the row by id and text.
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), row_key(docs, [id_col, text_col]).alias("key"),
                        docs[lang_col].alias("lang"), docs[text_col].alias("text"))
-    labelled = rows.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
+    rows = rows.withColumn("held_out", held_out(F.col("doc_id")))
+    labelled = ~F.col("held_out") & F.col("lang").isNotNull() & F.col("text").isNotNull()
+    sizes = {r["lang"]: r["n"] for r in rows.where(labelled).groupBy("lang").agg(
+        F.count("*").alias("n")).collect()}
     share = F.lit(0.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, min(0.5, sample_rows / n)).otherwise(share)
-    sample = stored(labelled.withColumn("fits", place < share).where(place < 2 * share), "language-sample")
-    model = train(sample.where("fits"))
-
-    def scored(limit: float):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = []
-                for text in batch.column(2):
-                    bits, n = model.bits(text.as_py()) if model else (None, 0)
-                    if n:
-                        best = int(bits.argmin())
-                        score = 1 / np.exp2((bits[best] - bits) * min(n, evidence)).sum()
-                        found.append((model.languages[best], score, bits[best], n >= least_letters and bits[best] > limit))
-                    else:
-                        found.append((UNKNOWN, 0.0, None, True))
-                columns = list(zip(*found, strict=True)) if found else [[]] * 4
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(columns[0], pa.string()),
-                     pa.array(columns[1], pa.float64()), pa.array(columns[2], pa.float64()),
-                     pa.array(columns[3], pa.bool_())], ["doc_id", "key", "lang_pred", "score", "bits", "rejected"])
-        return run
-
-    schema = "doc_id long, key long, lang_pred string, score double, bits double, rejected boolean"
-    usual = sample.where("not fits").select("doc_id", "key", "text").mapInArrow(scored(np.inf), schema).agg(
-        F.percentile_approx("bits", 0.999, 10000)).first()[0]
-    limit = usual * slack if usual else float("inf")
-    return rows.select("doc_id", "key", "text").mapInArrow(scored(limit), schema).withColumn(
-        "held_out", held_out(F.col("doc_id")))
+    fits = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000 < share
+    model = train(rows.where(labelled & fits).select("lang", "text"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(4):
+                bits, mixed, n = model.bits(text.as_py()) if model else (None, 0.0, 0)
+                if n:
+                    best = int(bits.argmin())
+                    share = 1 / np.exp2((bits[best] - bits) * min(n, evidence)).sum()
+                    found.append((model.languages[best], share, bits[best], mixed, n))
+                else:
+                    found.append((UNKNOWN, 0.0, None, None, 0))
+            columns = list(zip(*found, strict=True)) if found else [[]] * 5
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()),
+                 pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64()), pa.array(columns[4], pa.int64())],
+                ["doc_id", "key", "held_out", "sets_limit", "lang_pred", "score", "bits", "mixed", "n"])
+
+    scored = stored(rows.select("doc_id", "key", "held_out", (labelled & ~fits).alias("sets_limit"), "text").mapInArrow(
+        score, "doc_id long, key long, held_out boolean, sets_limit boolean, lang_pred string, score double, "
+               "bits double, mixed double, n long"), "language-scores")
+    limit = F.lit(UNSEEN)
+    for lang, most in _limits(scored.where(F.col("sets_limit") & (F.col("n") >= least_letters)), spread, margin).items():
+        limit = F.when(F.col("lang_pred") == lang, most).otherwise(limit)
+    rejected = (F.col("n") == 0) | (F.col("n") >= least_letters) & (F.col("mixed") > limit)
+    return scored.select("doc_id", "key", "lang_pred", "score", "bits", rejected.alias("rejected"), "held_out")
+
+
+def _limits(scored: DataFrame, spread: float, margin: float) -> dict[str, float]:
+    """Most bits per character a text of each language may need; neither junk nor copies move medians much."""
+    texts = scored.select("lang_pred", "mixed", "n").distinct()
+
+    def medians(value: Column) -> dict[str, float]:
+        return {r[0]: r[1] for r in texts.groupBy("lang_pred").agg(F.percentile_approx(value, 0.5, 10000)).collect()}
+
+    usual = medians(F.col("mixed"))
+    middle = F.lit(0.0)
+    for lang, bits in usual.items():
+        middle = F.when(F.col("lang_pred") == lang, bits).otherwise(middle)
+    apart = medians(F.abs(F.col("mixed") - middle))
+    return {lang: max(bits + spread * apart[lang], margin * bits) for lang, bits in usual.items()}
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

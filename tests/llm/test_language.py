@@ -1,4 +1,6 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from dealmeter.llm.language import KneserNey, document_languages, documents_in_known_languages, identify, letter_groups
 
@@ -40,3 +42,14 @@ def test_held_out_accuracy(spark, small_dir):
     got = [r for r in document_languages(spark, data).collect() if r.held_out]
     assert sum(r.lang_pred == truth[r.doc_id] for r in got) >= 0.99 * len(got)
     assert sum(r.rejected for r in got) <= 0.002 * len(got)
+
+
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_a_language_without_labels_is_rejected(spark, small_dir, unknown):
+    docs = spark.read.parquet(f"{small_dir.replace('sf0.001', 'sf0.01')}/documents.parquet").where("length(text) >= 100")
+    truth = dict(map(tuple, docs.select("doc_id", "lang").collect()))
+    got = identify(docs.withColumn("lang", F.when(F.col("lang") != unknown, F.col("lang")))).collect()
+    foreign = [r.rejected for r in got if truth[r.doc_id] == unknown]
+    known = [r.rejected for r in got if truth[r.doc_id] not in (unknown, None)]
+    assert sum(foreign) >= 0.95 * len(foreign)
+    assert sum(known) <= 0.01 * len(known)
