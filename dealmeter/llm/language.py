@@ -113,7 +113,7 @@ class KneserNey:
 
 
 def held_out(doc_id: Column) -> Column:
-    """True for the third of documents that no model learns from, and for rows without an id."""
+    """True for a third of documents, kept to measure accuracy, and for rows without an id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(True))
 
 
@@ -143,11 +143,12 @@ def train(rows: DataFrame) -> KneserNey | None:
 
 def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
              sample_rows: int = 1000, evidence: int = 60, least_letters: int = 40, spread: float = 8.0,
-             margin: float = 1.5) -> DataFrame:
+             margin: float = 1.5, few_texts: int = 20) -> DataFrame:
     """Predict the language of every document from its whole text.
 
-    Models learn from about ``sample_rows`` labelled texts per language. All
-    other labelled texts set the language's rejection limit: the median of
+    Models learn from about ``sample_rows`` labelled texts per language, and from
+    all of a language with fewer than ``few_texts``, none of which is then
+    ``held_out``. All other labelled texts set the language's rejection limit: the median of
     their bits per character plus ``spread`` median deviations, but at least
     ``margin`` medians, as texts may hold names, keys and quotations. Without
     such texts only those in mostly unseen letters are rejected. Each passage
@@ -161,14 +162,17 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), row_key(docs, [id_col, text_col]).alias("key"),
                        docs[lang_col].alias("lang"), docs[text_col].alias("text"))
     rows = rows.withColumn("held_out", held_out(F.col("doc_id")))
-    labelled = ~F.col("held_out") & F.col("lang").isNotNull() & F.col("text").isNotNull()
+    labelled = F.col("lang").isNotNull() & F.col("text").isNotNull()
     sizes = {r["lang"]: r["n"] for r in rows.where(labelled).groupBy("lang").agg(
-        F.count("*").alias("n")).collect()}
+        F.count_distinct(F.when(~F.col("held_out"), F.xxhash64("text"))).alias("n")).collect()}
+    few = F.coalesce(F.col("lang").isin([lang for lang, n in sizes.items() if n < few_texts]), F.lit(False))
+    rows = rows.withColumn("held_out", F.col("held_out") & ~(labelled & few))
+    labelled = labelled & ~F.col("held_out")
     share = F.lit(0.0)
     for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, min(0.5, sample_rows / n)).otherwise(share)
-    fits = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000 < share
-    model = train(rows.where(labelled & fits).select("lang", "text"))
+        share = F.when(F.col("lang") == lang, 1.0 if n < few_texts else min(0.5, sample_rows / n)).otherwise(share)
+    fits = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000 < share  # copies go together
+    model = train(rows.where(labelled & fits).select("lang", "text").distinct())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -53,3 +53,23 @@ def test_a_language_without_labels_is_rejected(spark, small_dir, unknown):
     known = [r.rejected for r in got if truth[r.doc_id] not in (unknown, None)]
     assert sum(foreign) >= 0.95 * len(foreign)
     assert sum(known) <= 0.01 * len(known)
+
+
+def test_one_labelled_text_is_enough(make_docs):
+    # Made up for the test.
+    texts = {
+        "el": ("ο σκύλος και η γάτα κοιμούνται στο μεγάλο σπίτι κοντά στο ποτάμι",
+               "η γάτα και ο σκύλος πηγαίνουν μαζί στο ποτάμι και μετά στο σπίτι"),
+        "he": ("הכלב והחתול ישנים בבית הגדול ליד הנהר כאשר יורד גשם חם בלילה",
+               "החתול והכלב הולכים אל הנהר ואחר כך ישנים בבית כאשר יורד גשם"),
+        "ru": ("собака и кошка спят в большом доме у реки пока идёт тёплый дождь",
+               "кошка и собака идут к реке а потом спят дома под тёплым дождём"),
+    }
+    rows = [(i, f"the cat and dog number {i} ran home with them and then slept in the old house", "en", None) for i in range(90)]
+    for first in (100, 200, 300):
+        own = [(first + i, known, lang, None) for i, (lang, (known, _)) in enumerate(texts.items())]
+        asked = {first + 50 + i: (lang, text) for i, (lang, (_, text)) in enumerate(texts.items())}
+        got = {r.doc_id: r for r in identify(make_docs(
+            rows + own + [(i, text, None, None) for i, (_, text) in asked.items()])).collect()}
+        assert {i: (got[i].lang_pred, got[i].rejected) for i in asked} == {i: (lang, False) for i, (lang, _) in asked.items()}
+        assert not any(got[r[0]].held_out for r in own)
