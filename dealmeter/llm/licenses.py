@@ -4,7 +4,9 @@ The automaton holds every run of words of all templates at once. Reading a
 document word by word gives its matching statistics: at each word, the longest
 run ending there that some template contains. Long matches that follow each
 other in document and template are chained into spans; a template whose words
-are mostly covered by one span labels the document.
+are mostly covered by one span labels the document. Sibling licences differ in
+a few words only, so a span must hold the template's name and version unbroken,
+and of overlapping spans the one that covers most words counts.
 """
 
 from __future__ import annotations
@@ -29,6 +31,16 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# Names and versions that tell a licence from its siblings.
+DISTINCT = re.compile(r"\b(?:v(?:ersion)? \d(?: \d)?|gnu (?:lesser |library |affero )?general public license"
+                      r"|(?:attribution|by)(?: (?:noncommercial|nc|sharealike|sa|noderivatives|noderivs|nd))* \d \d)\b")
+
+GNU = {"gpl-2.0": ("General", "2"), "gpl-3.0": ("General", "3"), "lgpl-2.0": ("Library General", "2"),
+       "lgpl-2.1": ("Lesser General", "2.1"), "lgpl-3.0": ("Lesser General", "3"), "agpl-3.0": ("Affero General", "3")}
+CREATIVE_COMMONS = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives",
+                    "by-nc": "Attribution-NonCommercial", "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+                    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
+
 # Public licence notices: label and text.
 NOTICES = [
     ("mit-notice", "Released under the MIT License."),
@@ -37,14 +49,20 @@ NOTICES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License. "
                    "You may obtain a copy of the License at"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                "published by the Free Software Foundation, either version 3 of the License"),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-4.0", "Licensed under CC BY 4.0."),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
+    *((label, text) for label, (name, version) in GNU.items() for text in (
+        f"GNU {name} Public License, version {version}",
+        f"This work is licensed under the GNU {name} Public License, version {version}.",
+        f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as "
+        f"published by the Free Software Foundation, either version {version} of the License",
+        f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as "
+        f"published by the Free Software Foundation; version {version}")),
+    *((f"cc-{short}-{version}", text) for short, name in CREATIVE_COMMONS.items()
+      for version, region in (("4.0", "International"), ("3.0", "Unported")) for text in (
+        f"Creative Commons {name} {version} {region} License",
+        f"This work is licensed under a Creative Commons {name} {version} {region} License",
+        f"Licensed under CC {short.upper()} {version}.")),
 ]
 
 
@@ -57,6 +75,7 @@ class LicenceAutomaton:
         self.labels = [label for label, _ in notices]
         templates = [WORD.findall(ascii_lower(text)) for _, text in notices]
         self.sizes = [len(t) for t in templates]
+        self.distinct = [{f" {name} " for name in DISTINCT.findall(" ".join(t))} for t in templates]
         self.codes: dict[str, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -72,10 +91,19 @@ class LicenceAutomaton:
                     ends[last].append((k, i + 1))
             if k >= len(templates):
                 marks.setdefault(last, []).append((" ".join(words), len(words)))
-        self.ends, self.marks = ends, [marks.get(s, []) for s in range(len(self.next))]
+        self.pairs = np.zeros((len(self.codes) + 1,) * 2, bool)  # words that follow each other in some template
+        for words in templates + named:
+            self.pairs[[self.codes[w] for w in words[:-1]], [self.codes[w] for w in words[1:]]] = True
+        self.marks = [marks.get(s, []) for s in range(len(self.next))]
         order = sorted(range(1, len(self.next)), key=self.length.__getitem__)
         for s in reversed(order):  # a shorter run ends wherever the longer ones with that suffix do
-            self.ends[self.link[s]] = sorted({*self.ends[self.link[s]], *self.ends[s]})
+            ends[self.link[s]] = sorted({*ends[self.link[s]], *ends[s]})
+        self.runs: list[list[tuple[int, int, int]]] = [[] for _ in self.next]
+        for s in order:  # a template may hold only a shorter end of the run
+            if self.length[s] >= least_match:
+                own = set(ends[s])
+                self.runs[s] = [(*e, self.length[s]) for e in ends[s]] + [
+                    r for r in self.runs[self.link[s]] if r[:2] not in own]
         for s in order:  # a phrase that ends a run's suffix ends the run
             self.marks[s] = self.marks[s] + self.marks[self.link[s]]
 
@@ -123,18 +151,21 @@ class LicenceAutomaton:
         """Number of words, places of phrases, and spans (first word, end, label, share of the template)."""
         words = WORD.findall(ascii_lower(text or ""))
         codes = np.fromiter((self.codes.get(w, 0) for w in words), np.int32, len(words))
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], codes > 0, [0]]).astype(np.int8)))
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], self.pairs[codes[:-1], codes[1:]], [0]]).astype(np.int8)))
         places: list[tuple[int, str]] = []
-        spans: list[tuple[int, int, str, float]] = []
+        found: list[tuple[int, float, int, int, str]] = []
         open_spans: dict[int, list[int]] = {}  # template: first word, end, end in the template, words covered
 
         def close(template: int) -> None:
             first, end, _, covered = open_spans.pop(template)
             if covered >= self.coverage * self.sizes[template]:
-                spans.append((first, end, self.labels[template], covered / self.sizes[template]))
+                said = f" {' '.join(words[first:end])} "
+                if all(name in said for name in self.distinct[template]):
+                    found.append((covered, covered / self.sizes[template], first, end, self.labels[template]))
 
-        def chain(end: int, state: int, length: int) -> None:
-            for template, stop in self.ends[state]:
+        def chain(end: int, state: int, longest: int) -> None:
+            for template, stop, most in self.runs[state]:
+                length = min(longest, most)
                 begin = stop - length
                 if template in open_spans:
                     span = open_spans[template]
@@ -148,22 +179,19 @@ class LicenceAutomaton:
                 open_spans[template] = [end - length, end, stop, length]
 
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-            if b - a < 2:
-                continue
-            before = (0, 0, 0)
-            for now in self.matches(codes[a:b].tolist(), a):
-                end, state, length = now
+            for end, state, length in self.matches(codes[a:b + 1].tolist(), a):
                 for phrase, size in self.marks[state]:
                     if size <= length:
                         places.append((end - size, phrase))
-                if before[2] >= max(length, self.least_match):
-                    chain(*before)
-                before = now
-            if before[2] >= self.least_match:
-                chain(*before)
+                if length >= self.least_match:
+                    chain(end, state, length)
         for template in list(open_spans):
             close(template)
-        return len(words), places, spans
+        spans: list[tuple[int, int, str, float]] = []
+        for _, share, first, end, label in sorted(found, key=lambda f: (-f[0], -f[1], f[2])):
+            if all(end <= s[0] or first >= s[1] for s in spans):
+                spans.append((first, end, label, share))
+        return len(words), places, sorted(spans)
 
 
 RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "

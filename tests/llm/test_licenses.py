@@ -42,6 +42,27 @@ def test_changed_notices_are_found():
     assert automaton.scan("you may use the software and the file in source form")[2] == []
 
 
+def test_sibling_licences_are_told_apart():
+    automaton = LicenceAutomaton(PHRASES, NOTICES)
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at "
+              "your option) any later version.")
+    texts = {
+        "GNU General Public License, version 2": {"gpl-2.0"},
+        "This work is licensed under the GNU General Public License, version 2": {"gpl-2.0"},
+        "This work is licensed under the GNU General Public License, version 7": set(),
+        header.format("General", 2): {"gpl-2.0"}, header.format("General", 3): {"gpl-3.0"},
+        header.format("Lesser General", "2.1"): {"lgpl-2.1"}, header.format("Affero General", 3): {"agpl-3.0"},
+        "under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc-4.0"},
+        "under a Creative Commons Attribution 4.0 International License": {"cc-by-4.0"},
+        "under a Creative Commons Attribution-Whatever 4.0 International License": set(),
+        "Licensed under CC BY-NC 4.0.": {"cc-by-nc-4.0"}, "Licensed under CC BY-SA 4.0.": {"cc-by-sa-4.0"},
+    }
+    assert {text: {s[2] for s in automaton.scan(text)[2]} for text in texts} == texts
+    for label, text in NOTICES:
+        assert {s[2] for s in automaton.scan(text)[2]} == {label}
+
+
 def test_whole_table(spark, small_dir):
     texts = dict(map(tuple, spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()))
     rows = document_licences(spark, small_dir).collect()
