@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmeter.llm.licence_texts import TEXTS
 from dealmeter.llm.words import ascii_lower
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -41,7 +42,7 @@ CREATIVE_COMMONS = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-
                     "by-nc": "Attribution-NonCommercial", "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
                     "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
 
-# Public licence notices: label and text.
+# Public licence notices and texts: label and text.
 NOTICES = [
     ("mit-notice", "Released under the MIT License."),
     ("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -63,6 +64,7 @@ NOTICES = [
         f"Creative Commons {name} {version} {region} License",
         f"This work is licensed under a Creative Commons {name} {version} {region} License",
         f"Licensed under CC {short.upper()} {version}.")),
+    *TEXTS,
 ]
 
 
@@ -170,7 +172,7 @@ class LicenceAutomaton:
                 if template in open_spans:
                     span = open_spans[template]
                     fresh = min(stop - max(begin, span[2]), end - max(end - length, span[1]))
-                    if fresh > 0 and end - length - span[1] <= self.gap and stop > span[2]:
+                    if fresh > 0 and end - length - span[1] <= max(self.gap, self.sizes[template] // 10) and stop > span[2]:
                         span[1:] = [end, stop, span[3] + fresh]
                         continue
                     if end - length < span[1]:

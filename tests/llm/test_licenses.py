@@ -1,5 +1,6 @@
 import re
 
+from dealmeter.llm import licence_texts
 from dealmeter.llm.licenses import NOTICES, PHRASES, LicenceAutomaton, document_licences, scan_licences
 
 
@@ -63,6 +64,17 @@ def test_sibling_licences_are_told_apart():
         assert {s[2] for s in automaton.scan(text)[2]} == {label}
 
 
+def test_changed_copies_of_whole_texts_are_found():
+    automaton = LicenceAutomaton(PHRASES, NOTICES)
+    assert {"mit", "isc", "bsd-3-clause", "apache-2.0", "mpl-2.0", "epl-2.0", "unlicense", "cc0-1.0", "gpl-2.0",
+            "gpl-3.0", "lgpl-2.1", "agpl-3.0"} <= {label for label, _ in licence_texts.TEXTS}
+    for label, text in licence_texts.TEXTS:
+        words = text.split()
+        middle = len(words) * 2 // 3
+        changed = " ".join(["Some words before."] + words[:middle] + ["changed", "here"] + words[middle + 1:] + ["And after."])
+        assert label in {s[2] for s in automaton.scan(changed)[2]}, (label, changed)
+
+
 def test_whole_table(spark, small_dir):
     texts = dict(map(tuple, spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()))
     rows = document_licences(spark, small_dir).collect()
