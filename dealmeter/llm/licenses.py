@@ -172,11 +172,14 @@ class LicenceAutomaton:
                 if template in open_spans:
                     span = open_spans[template]
                     fresh = min(stop - max(begin, span[2]), end - max(end - length, span[1]))
-                    if fresh > 0 and end - length - span[1] <= max(self.gap, self.sizes[template] // 10) and stop > span[2]:
-                        span[1:] = [end, stop, span[3] + fresh]
-                        continue
-                    if end - length < span[1]:
-                        continue
+                    follows = (fresh > 0 and stop > span[2]
+                               and end - length - span[1] <= max(self.gap, self.sizes[template] // 10))
+                    if length <= span[3] + fresh * follows:  # else the match alone covers more than both together
+                        if follows:
+                            span[1:] = [end, stop, span[3] + fresh]
+                            continue
+                        if end - length < span[1]:
+                            continue
                     close(template)
                 open_spans[template] = [end - length, end, stop, length]
 

@@ -75,6 +75,12 @@ def test_changed_copies_of_whole_texts_are_found():
         assert label in {s[2] for s in automaton.scan(changed)[2]}, (label, changed)
 
 
+def test_words_before_a_notice_do_not_hide_it():
+    label, notice = next(n for n in NOTICES if n[1].startswith("you may not use this file"))
+    spans = LicenceAutomaton({}, [(label, notice)]).scan(f'the Apache License, Version 2.0 (the "License"); {notice}')[2]
+    assert spans == [(8, 29, label, 1.0)]
+
+
 def test_whole_table(spark, small_dir):
     texts = dict(map(tuple, spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()))
     rows = document_licences(spark, small_dir).collect()
