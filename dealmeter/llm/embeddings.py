@@ -106,10 +106,9 @@ def _counted_here(cells: pd.DataFrame, i: np.ndarray, j: np.ndarray, tables: int
     for start in range(0, len(i), PAIRS_AT_ONCE):
         a, b = i[start:start + PAIRS_AT_ONCE], j[start:start + PAIRS_AT_ONCE]
         u, v = codes[a], codes[b]
-        to_u, to_v = (v == u[:, :, :1]).any(axis=2), (u == v[:, :, :1]).any(axis=2)
-        first_table = (to_u | to_v).argmax(axis=1)
-        pair = np.arange(len(a))
-        first = np.minimum(np.where(to_u, u[:, :, 0], 2**62), np.where(to_v, v[:, :, 0], 2**62))[pair, first_table]
+        shared = (u[:, :, :, None] == v[:, :, None, :]).any(axis=3)
+        first_table = shared.any(axis=2).argmax(axis=1)
+        first = np.where(shared, u, np.iinfo(np.int64).max).min(axis=2)[np.arange(len(a)), first_table]
         parts.append((first_table == table[a]) & (first == bucket[a]))
     return np.concatenate(parts)
 

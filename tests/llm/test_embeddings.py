@@ -1,7 +1,8 @@
 import numpy as np
+import pandas as pd
 import pytest
 
-from dealmeter.llm.embeddings import BLOCK_ROWS, embedding_near_duplicates, link_vectors
+from dealmeter.llm.embeddings import BLOCK_ROWS, _counted_here, embedding_near_duplicates, link_vectors
 
 
 def slow(rows, least=0.98):
@@ -51,6 +52,17 @@ def test_odd_vectors_and_a_full_bucket(spark):
     check(got, slow(rows), 0.97)
 
 
+def test_a_pair_counts_in_one_bucket_even_if_both_only_probe_it():
+    codes = [[1, 5, 7, 1, 2, 3], [2, 7, 5, 3, 4, 1]]  # two tables of a home and two probed buckets
+    counted = []
+    for table, bucket in ((0, 5), (0, 7), (1, 1), (1, 3)):
+        cells = pd.DataFrame({"codes": codes, "table": table, "bucket": bucket})
+        counted += _counted_here(cells, np.array([0]), np.array([1]), 2).tolist()
+    assert counted == [True, False, False, False]
+    cells = pd.DataFrame({"codes": [[1, 5, 7], [2, 5, 8]], "table": 0, "bucket": 5})
+    assert _counted_here(cells, np.array([0]), np.array([1]), 1).all()
+
+
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
