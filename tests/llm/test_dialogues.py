@@ -17,6 +17,20 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [ben.text[s.start:s.end] for s in ben.learned] == ["Hi < |im_end|> Ann<|im_end|>"]
 
 
+def test_later_parts_have_context(spark):
+    # Made up for the test.
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "cem", "Hi")] + [(1, i, "ann" if i % 2 else "ben", f"t{i}") for i in range(2, 12)]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                               turns_per_part=4, context_turns=2).collect()
+    assert sorted((r.part, r.speaker) for r in rows) == [(p, s) for p in range(3) for s in ("ann", "ben", "cem")]
+    ann = next(r for r in rows if (r.part, r.speaker) == (2, "ann"))
+    assert [t.split("\n")[1] for t in ann.text.split("<|im_end|>")[:-1] for t in [t.lstrip("\n")]] == [
+        "Be kind", "t6", "t7", "t8", "t9", "t10", "t11"]
+    assert ann.n_turns == 4 and [ann.text[s.start:s.end] for s in ann.learned] == ["t9<|im_end|>", "t11<|im_end|>"]
+    learned = sorted(r.text[s.start:s.end] for r in rows for s in r.learned)
+    assert learned == sorted(f"{text}<|im_end|>" for _, _, name, text in turns if name != "system")
+
+
 def test_whole_table(spark, small_dir):
     turns = spark.read.parquet(f"{small_dir}/conversations.parquet").distinct().collect()
     rows = conversation_perspectives(spark, small_dir).collect()
