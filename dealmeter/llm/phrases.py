@@ -39,11 +39,13 @@ class Automaton:
     """A weighted acyclic automaton over words.
 
     ``levels[d]`` holds the arcs of the (d+1)-th words, sorted by parent arc and
-    word: parents, labels (places in the sorted ``words``) and weights.
+    word: steps from one arc's parent to the next one's, labels (places in the
+    sorted ``words``) and weights, each in as few bytes as the largest needs.
     """
 
     def __init__(self, words: list[bytes], levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        self.words, self.levels = words, levels
+        self.words = words
+        self.levels = [tuple(c.astype(np.min_scalar_type(int(c.max(initial=0)))) for c in level) for level in levels]
 
     @classmethod
     def of_sorted(cls, words: list[bytes], paths: np.ndarray, weights: np.ndarray) -> Automaton:
@@ -61,7 +63,7 @@ class Automaton:
             labels = (prefix[starts] & np.uint64(MASK)).astype(np.int64)
             real = labels > 0
             starts, parents = starts[real], np.searchsorted(above, starts[real], "right") - 1
-            levels.append((parents, place[labels[real]], sums[real]))
+            levels.append((np.diff(parents, prepend=0), place[labels[real]], sums[real]))
             above = starts
             if not len(starts):
                 break
@@ -73,47 +75,46 @@ class Automaton:
         words = sorted(set().union(*(a.words for a in automata)))
         place = {w: i for i, w in enumerate(words)}
         labels = [np.fromiter(map(place.__getitem__, a.words), np.int64, len(a.words)) for a in automata]
-        states, levels = [np.zeros(1, np.int64) for _ in automata], []
+        states, levels = [np.zeros(1, np.int32) for _ in automata], []
         for depth in range(max(len(a.levels) for a in automata)):
             mine = [i for i, a in enumerate(automata) if depth < len(a.levels)]
-            keys = np.concatenate([
-                states[i][automata[i].levels[depth][0]] * len(words) + labels[i][automata[i].levels[depth][1]] for i in mine])
-            weights = np.concatenate([automata[i].levels[depth][2] for i in mine])
+            arcs = [automata[i].levels[depth] for i in mine]
+            keys = np.concatenate([states[i][np.cumsum(steps, dtype=np.int64)] * np.int64(len(words)) + labels[i][label]
+                                   for i, (steps, label, _) in zip(mine, arcs, strict=True)])
             order = np.argsort(keys, kind="stable")
             found = keys[order]
             first = np.concatenate([[True], found[1:] != found[:-1]])[:len(found)]
-            state = np.empty(len(keys), np.int64)
+            state = np.empty(len(keys), np.int32)
             state[order] = np.cumsum(first) - 1
             starts = np.flatnonzero(first)
-            sums = np.add.reduceat(weights[order], starts) if len(starts) else weights
-            levels.append((found[starts] // max(1, len(words)), found[starts] % max(1, len(words)), sums))
-            ends = np.cumsum([len(automata[i].levels[depth][0]) for i in mine])[:-1]
+            weights = np.concatenate([weight for _, _, weight in arcs])[order]
+            sums = np.add.reduceat(weights, starts, dtype=np.int64) if len(starts) else weights
+            parents, label = np.divmod(found[starts], max(1, len(words)))
+            levels.append((np.diff(parents, prepend=0), label, sums))
+            ends = np.cumsum([len(weight) for _, _, weight in arcs])[:-1]
             for i, own in zip(mine, np.split(state, ends), strict=True):
                 states[i] = own
         return cls(words, levels)
 
     def dumps(self) -> bytes:
         """Compact bytes for the way to another task."""
-        levels = [(np.diff(parents, prepend=0), labels, weights) for parents, labels, weights in self.levels]
-        return pickle.dumps((self.words, [[c.astype(np.min_scalar_type(int(c.max(initial=0)))) for c in x] for x in levels]))
+        return pickle.dumps((self.words, self.levels))
 
     @classmethod
     def loads(cls, data: bytes) -> Automaton:
         """The automaton whose ``dumps`` gave these bytes."""
-        words, levels = pickle.loads(data)
-        return cls(words, [(np.cumsum(steps, dtype=np.int64), labels.astype(np.int64), weights.astype(np.int64))
-                           for steps, labels, weights in levels])
+        return cls(*pickle.loads(data))
 
     def frequent(self, least: int) -> Iterator[tuple[tuple[bytes, ...], int]]:
         """Phrases of at least this weight, and those of the first and last path whatever their weight."""
-        yield (), int(self.levels[0][2].sum())
+        yield (), int(self.levels[0][2].sum(dtype=np.int64))
         above = {-1: ()}
-        for depth, (parents, labels, weights) in enumerate(self.levels):
+        for depth, (steps, labels, weights) in enumerate(self.levels):
             if not len(weights):
                 break
             keep = weights >= least
             keep[[0, -1]] = True
-            phrases = {}
+            phrases, parents = {}, np.cumsum(steps, dtype=np.int64)
             for i in np.flatnonzero(keep).tolist():
                 prefix = above.get(int(parents[i]) if depth else -1)
                 if prefix is not None:
@@ -180,7 +181,7 @@ def _path_from(words: list[bytes], bound: tuple[bytes, ...]) -> int:
 def _bounds(texts: DataFrame, range_chars: int) -> dict[str, list[tuple[bytes, ...]]]:
     """Phrases that cut the phrase order into ranges, each for about ``range_chars`` characters of text.
 
-    They come from a sample of some 20 phrases a range, out of at most some
+    They come from a sample of some 10 phrases a range, out of at most some
     20,000 texts. It only balances the ranges: no result depends on it.
     """
     size = texts.agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).first()
@@ -188,7 +189,7 @@ def _bounds(texts: DataFrame, range_chars: int) -> dict[str, list[tuple[bytes, .
     if ranges == 1:
         return {}
     share = min(1.0, 20_000 / size["n"])
-    chance = min(1.0, 20 * ranges / (size["chars"] / 6 * share))
+    chance = min(1.0, 10 * ranges / (size["chars"] / 6 * share))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool = np.random.default_rng(0)
@@ -204,13 +205,13 @@ def _bounds(texts: DataFrame, range_chars: int) -> dict[str, list[tuple[bytes, .
     sample = sorted((r["lang"], tuple(map(bytes, r["phrase"]))) for r in texts.where(chosen).mapInArrow(
         run, "lang string, phrase array<binary>").toLocalIterator() if r["phrase"])
     bounds: dict[str, list[tuple[bytes, ...]]] = {}
-    for lang, phrase in sorted(set(sample[20::20])):
+    for lang, phrase in sorted(set(sample[10::10])):
         bounds.setdefault(lang, []).append(phrase)
     return bounds
 
 
 def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang",
-                  range_chars: int = 24_000_000) -> DataFrame:
+                  range_chars: int = 12_000_000) -> DataFrame:
     """``lang, phrase, f``: every phrase of one to four words that occurs ``least`` times or more in a language.
 
     The empty phrase counts all words of the language, however few.
