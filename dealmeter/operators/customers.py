@@ -90,6 +90,17 @@ def match_customers(accounts: DataFrame, billing_customers: DataFrame) -> DataFr
                     F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches")))
 
 
+def new_customer_deals(priced: DataFrame, billing_customers: DataFrame) -> DataFrame:
+    """Per account without a billing customer of exactly its id: its smallest priced opportunity.
+
+    Deals are reduced to one per account before anything is joined, so a
+    reseller with many deals costs no more than any other account.
+    """
+    first = priced.groupBy("account_id").agg(F.min("opportunity_id").alias("opportunity_id"))
+    known = billing_customers.select(F.col("reference").alias("account_id"))
+    return first.join(known, "account_id", "left_anti")
+
+
 def customer_commands(priced: DataFrame, profiles: DataFrame, matches: DataFrame, country: str | None = COMMAND_COUNTRY) -> DataFrame:
     """One create-customer command per new account, from its smallest priced opportunity.
 
@@ -100,8 +111,12 @@ def customer_commands(priced: DataFrame, profiles: DataFrame, matches: DataFrame
     new_accounts = matches.where(F.col("is_new")).select("account_id")
     first = (priced.join(new_accounts, "account_id", "left_semi")
              .groupBy("account_id").agg(F.min("opportunity_id").alias("opportunity_id")))
-    cmd = first.join(profiles, "opportunity_id", "inner")
-    return cmd.select(
+    return create_commands(first.join(profiles, "opportunity_id", "inner"), country)
+
+
+def create_commands(profiles: DataFrame, country: str | None = COMMAND_COUNTRY) -> DataFrame:
+    """The create-customer command of each profile; ``country=None`` keeps the profile's own."""
+    return profiles.select(
         "reference", "opportunity_id", "organization", "email", "street", "city", "state", "zip",
         (F.lit(country) if country is not None else F.col("country")).alias("country"),
         "phone",

@@ -15,24 +15,33 @@ def _has(column: str) -> Column:
     return F.col(column).isNotNull()
 
 
-def request_progress(requests: DataFrame, opportunities: DataFrame, products: DataFrame, quotes: DataFrame,
+def usage_progress(requests: DataFrame, opportunities: DataFrame, products: DataFrame) -> DataFrame:
+    """The first steps: per request its account, primary quote, and whether it is ``found`` and ``gated``."""
+    opp = opportunities.select("opportunity_id", "account_id", "primary_quote_id", "line_items", F.lit(1).alias("_found"))
+    usage = products.where(has_usage_marker("product_code")).select(F.col("product_id").alias("_line"), F.lit(1).alias("_usage"))
+    way = ["opportunity_id", "account_id", "primary_quote_id"]
+    return (requests.select("opportunity_id").join(opp, "opportunity_id", "left")
+            .select(*way, "_found", F.explode_outer("line_items").alias("_item"))
+            .select(*way, "_found", F.col("_item.product_id").alias("_line"))
+            .join(usage, "_line", "left")
+            .groupBy(*way).agg(_has_any("_found").alias("found"), _has_any("_usage").alias("gated")))
+
+
+def request_progress(gated: DataFrame, wanted: DataFrame, products: DataFrame, quotes: DataFrame,
                      orders: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per requested opportunity: ``opportunity_id``, ``account_id`` and a boolean per step.
 
-    Every table is read once and joined from the left, so a request that stops
-    early stays as a row. ``priced`` means that the first order of the primary
-    quote has a complete rate-card row.
+    ``gated`` are the rows of ``usage_progress``; ``wanted`` the same rows as a
+    join side. Quotes and orders are first reduced to the wanted ones, so that
+    no other order is shuffled with its items. Tables are joined from the left: a
+    request that stops early stays as a row. ``priced`` means that the first
+    order of the primary quote has a complete rate-card row.
     """
-    opp = opportunities.select("opportunity_id", "account_id", "primary_quote_id", "line_items", F.lit(1).alias("_found"))
-    usage = products.where(has_usage_marker("product_code")).select(F.col("product_id").alias("_line"), F.lit(1).alias("_usage"))
-    way = ["opportunity_id", "account_id", "primary_quote_id"]
-    gated = (requests.select("opportunity_id").join(opp, "opportunity_id", "left")
-             .select(*way, "_found", F.explode_outer("line_items").alias("_item"))
-             .select(*way, "_found", F.col("_item.product_id").alias("_line"))
-             .join(usage, "_line", "left")
-             .groupBy(*way).agg(_has_any("_found").alias("found"), _has_any("_usage").alias("gated")))
-    quote = quotes.select(F.col("quote_id").alias("primary_quote_id"), F.lit(1).alias("_quote"))
-    order = orders.select(F.col("quote_id").alias("primary_quote_id"), "order_id", "items")
+    keys = wanted.where("gated").select("primary_quote_id")
+    quote = quotes.select(F.col("quote_id").alias("primary_quote_id"), F.lit(1).alias("_quote")).join(
+        keys, "primary_quote_id", "left_semi")
+    order = orders.select(F.col("quote_id").alias("primary_quote_id"), "order_id", "items").join(
+        keys, "primary_quote_id", "left_semi")
     way = ["opportunity_id", "account_id", "found", "gated"]
     ordered = (gated.join(quote, "primary_quote_id", "left").join(order, "primary_quote_id", "left")
                .groupBy(*way)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from dealmeter.operators import customers as cust
 from dealmeter.operators import intake, pricing
-from dealmeter.operators.progress import reject_reason, request_progress
-from dealmeter.sources.tables import Tables
+from dealmeter.operators.progress import reject_reason, request_progress, usage_progress
+from dealmeter.session import new_run_dir
+from dealmeter.sources.tables import Tables, written
 
 
 class Provisioning:
@@ -100,8 +101,14 @@ class Provisioning:
 
     @cached_property
     def progress(self) -> DataFrame:
-        """How far each request gets: one row per request with a boolean per step."""
-        return request_progress(self.requests, self.t.opportunity, self.t.crm_product, self.t.sales_quote,
+        """How far each request gets: one row per request with a boolean per step.
+
+        The requests with their primary quotes are written first, which reads
+        the change feed once and tells how large they are.
+        """
+        gated, wanted = written(usage_progress(self.requests, self.t.opportunity, self.t.crm_product),
+                                new_run_dir(self.t.spark, "requests"))
+        return request_progress(gated, wanted, self.t.crm_product, self.t.sales_quote,
                                 self.t.sales_order, self.t.crm_account, self.t.consumption_rate)
 
     @cached_property
@@ -114,23 +121,20 @@ class Provisioning:
     # Customers
 
     @cached_property
-    def profiles(self) -> DataFrame:
-        """Customer profiles of the requested opportunities only.
+    def customer_matches(self) -> DataFrame:
+        """Billing-customer matches of the accounts of requested opportunities only.
 
-        Restricted by the found requests, a cheap superset of the priced
-        ones, rather than by ``priced``, which would evaluate the pricing
-        chain again just to filter.
+        They are the priced ones where the rate card is written; else the found
+        ones, a superset that does not evaluate the pricing chain again.
         """
-        return cust.customer_profiles(self.found.select("opportunity_id", "account_id", "primary_quote_id"),
-                                      self.t.crm_account, self.t.sales_quote)
-
-    @cached_property
-    def customer_matches(self) -> DataFrame:
-        """Billing-customer matches of the accounts of requested opportunities only."""
-        accounts = intake.filter_by_keys(self.t.crm_account, self.found, "account_id")
-        return cust.match_customers(accounts, self.t.billing_customer)
+        asked = self.found if self._rate_card is None else self.priced
+        return cust.match_customers(intake.filter_by_keys(self.t.crm_account, asked, "account_id"),
+                                    self.t.billing_customer)
 
     @cached_property
     def customer_commands(self) -> DataFrame:
-        """Create-customer commands of new accounts among priced opportunities."""
-        return cust.customer_commands(self.priced, self.profiles, self.customer_matches)
+        """Create-customer commands of new accounts among priced opportunities; evaluates the pricing chain once."""
+        deals = cust.new_customer_deals(self.priced, self.t.billing_customer)
+        quotes = self.t.opportunity.select("opportunity_id", "primary_quote_id")
+        return cust.create_commands(cust.customer_profiles(
+            deals.join(quotes, "opportunity_id"), self.t.crm_account, self.t.sales_quote))

@@ -74,6 +74,9 @@ ACCOUNT_FIELDS = {
 }
 
 
+_TEXT = "_unreadable"
+
+
 def page_schema(fields: dict) -> StructType:
     """Schema of a response page: ``records`` holding objects with the given fields."""
     rec = StructType([StructField(src, _spark_type(t)) for src, (_, t) in fields.items()])
@@ -88,6 +91,17 @@ def _spark_type(t):
     raise ValueError(t)
 
 
+def unreadable_pages(pages: DataFrame, fields: dict = ORDER_ITEM_FIELDS, column: str = "value") -> DataFrame:
+    """The pages, as they are, whose text is no complete response: cut off, empty, or not JSON of this shape.
+
+    They give no records or only some, so they have to be fetched again. A null
+    text means that there was no page.
+    """
+    schema = StructType([*page_schema(fields).fields, StructField(_TEXT, StringType())])
+    page = F.from_json(F.col(column), schema, {"columnNameOfCorruptRecord": _TEXT})
+    return pages.where(F.col(column).isNotNull() & (page.isNull() | page[_TEXT].isNotNull()))
+
+
 def scan_records(pages: DataFrame, fields: dict = ORDER_ITEM_FIELDS, column: str = "value") -> DataFrame:
     """One row per record object of each page, renamed and typed by ``fields``."""
     parsed = pages.select(F.from_json(F.col(column), page_schema(fields)).alias("p"))

@@ -30,6 +30,14 @@ def scan_table(spark: SparkSession, source: str, schema: StructType, fmt: str =
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def written(df: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` to ``path`` once; returns its rows, and the same as a join side, broadcast if its files prove small."""
+    df.write.mode("errorifexists").parquet(path)
+    spark = df.sparkSession
+    rows = spark.read.schema(df.schema).parquet(path)
+    return rows, broadcast_if_under(rows, path_bytes(spark, path), BROADCAST_MAX_BYTES)
+
+
 def conform(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Keep and rename columns by ``mapping`` (source name -> our name); drop the rest."""
     return records.select([F.col(src).alias(dst) for src, dst in mapping.items()])

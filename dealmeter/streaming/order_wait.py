@@ -7,12 +7,15 @@ greatest ``received_ts`` the stream has delivered. A request is ready at
 ``max_wait`` of first sight and not after now; it is rejected as ``no_order``
 once now passes ``first_seen + max_wait`` without an order. Because the rule
 only compares event times, the outcome does not depend on how the stream
-was cut into batches, and a replayed batch decides the same way.
+was cut into batches, and a replayed batch decides the same way. A deal won
+again after its decision is decided anew from that later win; the decision on
+its first sight is the one that counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,34 +24,38 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from dealmeter.functions.predicates import is_winning_change
 from dealmeter.session import new_run_dir
 from dealmeter.sinks.snapshots import BatchLog
-from dealmeter.sources.tables import Tables
+from dealmeter.sources.tables import Tables, written
 from dealmeter.streaming.batches import persisted_batch
 from dealmeter.streaming.sources import change_stream
+from dealmeter.streaming.waiting import WAITING, clock_row, deadline, time_reached, waiting_pool
 
 OUTCOME = StructType([StructField("opportunity_id", StringType()), StructField("status", StringType()),
                       StructField("first_seen_ts", TimestampType()), StructField("decided_ts", TimestampType())])
 OUTCOME_COLUMNS = OUTCOME.fieldNames()
-CLOCK = "clock"  # the row of a batch that holds the time it reached, in decided_ts
 
 
-def order_times(opportunities: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per opportunity: when the first order of its primary quote was created."""
-    first = (orders.where(F.col("quote_id").isNotNull())
-             .groupBy("quote_id").agg(F.min("created_ts").alias("order_ts")))
-    return (opportunities.select("opportunity_id", F.col("primary_quote_id").alias("quote_id"))
-            .join(first, "quote_id", "inner").select("opportunity_id", "order_ts"))
+def order_times(requests: DataFrame, opportunities: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per requested opportunity: when the first order of its primary quote was created.
+
+    Opportunities and orders are met by the requests, a small side that is
+    broadcast, so that neither table is shuffled.
+    """
+    quotes = opportunities.select("opportunity_id", F.col("primary_quote_id").alias("quote_id")).join(
+        requests.select("opportunity_id"), "opportunity_id")
+    return (orders.select("quote_id", "created_ts").join(quotes, "quote_id")
+            .groupBy("opportunity_id").agg(F.min("created_ts").alias("order_ts")))
 
 
 def decide(pool: DataFrame, order_ts: DataFrame, now: F.Column, max_wait_seconds: int) -> DataFrame:
     """Status of each waiting request: ready, no_order or waiting."""
-    deadline = F.col("first_seen_ts") + F.make_dt_interval(secs=F.lit(max_wait_seconds))
+    end = deadline(max_wait_seconds)
     ready_at = F.greatest("first_seen_ts", "order_ts")
     j = pool.join(order_ts, "opportunity_id", "left")
-    is_ready = F.col("order_ts").isNotNull() & (ready_at <= deadline) & (ready_at <= now)
+    is_ready = F.col("order_ts").isNotNull() & (ready_at <= end) & (ready_at <= now)
     status = (F.when(is_ready, F.lit("ready"))
-              .when(now >= deadline, F.lit("no_order"))
-              .otherwise(F.lit("waiting")))
-    decided_ts = F.when(is_ready, ready_at).when(now >= deadline, deadline)
+              .when(now >= end, F.lit("no_order"))
+              .otherwise(F.lit(WAITING)))
+    decided_ts = F.when(is_ready, ready_at).when(now >= end, end)
     return j.select("opportunity_id", status.alias("status"), "first_seen_ts", decided_ts.alias("decided_ts"))
 
 
@@ -64,22 +71,13 @@ def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds:
 
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        current = t.reopen()
-        order_ts = order_times(current.opportunity, current.sales_order)
-        last = log.read_batch(epoch_id - 1)
-        times = batch.select("received_ts").unionByName(
-            last.where(F.col("status") == CLOCK).select(F.col("decided_ts").alias("received_ts")))
-        now = F.lit(times.agg(F.max("received_ts")).first()[0]).cast("timestamp")
+        current, last = t.reopen(), log.read_batch(epoch_id - 1)
+        now = time_reached(batch, last)
         fresh = (batch.where(is_winning_change())
                  .groupBy("opportunity_id").agg(F.min("received_ts").alias("first_seen_ts")))
-        done = log.read(before=epoch_id).where(F.col("status").isin("ready", "no_order")).select("opportunity_id")
-        pool = (last.where(F.col("status") == "waiting").select("opportunity_id", "first_seen_ts")
-                .unionByName(fresh.join(done, "opportunity_id", "left_anti"))
-                .groupBy("opportunity_id").agg(F.min("first_seen_ts").alias("first_seen_ts")))
-        clock = t.spark.range(1).select(
-            F.lit(None).cast("string").alias("opportunity_id"), F.lit(CLOCK).alias("status"),
-            F.lit(None).cast("timestamp").alias("first_seen_ts"), now.alias("decided_ts"))
-        log.write(decide(pool, order_ts, now, max_wait_seconds).unionByName(clock), epoch_id)
+        pool, wanted = written(waiting_pool(fresh, last), f"{root}/work/waiting-{uuid.uuid4().hex}")
+        order_ts = order_times(wanted, current.opportunity, current.sales_order)
+        log.write(clock_row(decide(pool, order_ts, now, max_wait_seconds), now), epoch_id)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
@@ -90,8 +88,10 @@ def start_order_wait(changes: DataFrame, t: Tables, root: str, max_wait_seconds:
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Decided requests plus those still waiting, as (opportunity_id, status, first_seen_ts, decided_ts)."""
     log = BatchLog(spark, f"{root}/outcomes", OUTCOME)
-    waiting = log.read_batch(max(log.batches(), default=0)).where(F.col("status") == "waiting")
-    return log.read().where(F.col("status").isin("ready", "no_order")).unionByName(waiting).select(*OUTCOME_COLUMNS)
+    waiting = log.read_batch(max(log.batches(), default=0)).where(F.col("status") == WAITING)
+    known = log.read().where(F.col("status").isin("ready", "no_order")).unionByName(waiting)
+    first = F.min(F.struct("first_seen_ts", F.col("decided_ts").isNull().alias("open"), "decided_ts", "status"))
+    return known.groupBy("opportunity_id").agg(first.alias("o")).select("opportunity_id", "o.*").select(*OUTCOME_COLUMNS)
 
 
 def order_wait_stream(spark: SparkSession, data_dir: str, max_wait: dt.timedelta = dt.timedelta(days=10)) -> DataFrame:

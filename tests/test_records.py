@@ -27,3 +27,14 @@ def test_account_page(spark):
                                   "value string")
     r = records.scan_records(pages, records.ACCOUNT_FIELDS).first()
     assert (r.account_id, r.account_name, r.country, r.phone, r.email) == ("A1", "Acme", "CA", "", None)
+
+
+def test_unreadable_pages_are_returned_as_they_are(spark):
+    # Response pages made up for the test, some of them cut off.
+    whole = '{"records": [{"Id": "I1", "Quantity": 2}, {"Id": "I2", "Quantity": 1}]}'
+    texts = [whole, whole[:60], "", "not json", "[]", None, "{}", '{"records": []}', '{"done": false, "rec']
+    pages = spark.createDataFrame(list(enumerate(texts)), "page int, value string")
+    assert [r.order_item_id for r in records.scan_records(pages).collect()] == ["I1", "I2"]
+    bad = records.unreadable_pages(pages)
+    assert bad.columns == pages.columns
+    assert {r.page: r.value for r in bad.collect()} == {i: texts[i] for i in (1, 2, 3, 4, 8)}
