@@ -47,15 +47,20 @@ def read_quarantine(table: MergedTable) -> DataFrame:
     return table.read().where(F.col("reason").isNotNull())
 
 
+def take_in(batch: DataFrame, opportunities: DataFrame, table: MergedTable, epoch_id: int) -> None:
+    """Decode one micro-batch of envelopes into ``table``, invalid ones and unknown ids with their reason."""
+    known = opportunities.select("opportunity_id").withColumn("_known", F.lit(True))
+    decoded = parse_requests(batch).join(known, "opportunity_id", "left")
+    unknown = F.when(F.col("_known").isNull(), F.lit("unknown_opportunity"))
+    table.append(decoded.withColumn("reason", F.coalesce("error", unknown)), epoch_id)
+
+
 def start_envelope_intake(envelopes: DataFrame, t: Tables, table: MergedTable, checkpoint: str,
                           available_now: bool = True):
     """Start the intake stream into ``table``."""
     @persisted_batch
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        known = t.reopen().opportunity.select("opportunity_id").withColumn("_known", F.lit(True))
-        decoded = parse_requests(batch).join(known, "opportunity_id", "left")
-        unknown = F.when(F.col("_known").isNull(), F.lit("unknown_opportunity"))
-        table.append(decoded.withColumn("reason", F.coalesce("error", unknown)), epoch_id)
+        take_in(batch, t.reopen().opportunity, table, epoch_id)
 
     writer = envelopes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:

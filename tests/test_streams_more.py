@@ -76,7 +76,7 @@ def test_order_wait_by_event_time(spark, scratch):
 
     src = f"{scratch}/source"
     feed = [[won(1, "OP1", 0), won(2, "OP2", 0), won(3, "OP3", 0), won(4, "OP4", 0)],
-            [(5, ts(30 * day), ts(30 * day), "OPZ", "New Logo", "Open", None, "insert")]]
+            [(5, ts(30 * day), ts(30 * day), "OPZ", "New Logo", "Open", None, "insert"), won(6, "OP1", 29 * day)]]
     t = Tables(spark, folder)
     root = f"{scratch}/wait"
     for i, rows in enumerate(feed):
@@ -153,7 +153,10 @@ def test_usage_tiers_price_a_waiting_opportunity_once_its_order_lands(spark, scr
         .write.mode("append").parquet(f"{folder}/sales_order.parquet")
     spark.createDataFrame([rate("R3", "I2", 0, 2)], CONSUMPTION_RATE).write.mode("append").parquet(f"{folder}/consumption_rate.parquet")
     run(1, [(3, ts(3), ts(3), "OPX", "New Logo", "Open", None, "insert")])
-    run(2, [won(4, "OP1")])
+    run(2, [won(4, "OP1"), won(5, "OP7")])
+    assert usage_tiers.read_expired(spark, root).count() == 0
+    run(3, [(6, ts(11 * 24 * 60), ts(11 * 24 * 60), "OPX", "New Logo", "Open", None, "update")])
+    assert [r.opportunity_id for r in usage_tiers.read_expired(spark, root).collect()] == ["OP7"]
     tiers = usage_tiers.read_tiers(spark, root).collect()
     assert sorted((r.opportunity_id, r.tier_no) for r in tiers) == [("OP1", 1), ("OP1", 2), ("OP2", 1)]
 
