@@ -85,18 +85,20 @@ def decode_page(page: bytes, first: int = 0, last: int | None = None) -> np.ndar
 
 
 def write_id_files(docs: DataFrame, path: str, definition: str, end_id: int, chunks: str = BYTE_LEVEL,
-                   page_ids: int = 1 << 18, id_col: str = "doc_id", text_col: str = "text") -> None:
+                   page_ids: int = 1 << 18, id_col: str = "doc_id", text_col: str = "text",
+                   special_ids: bool = True) -> None:
     """Tokenize all documents and write their ids to ``path`` in ascending id order.
 
     Documents are dealt out by ranges of their id, so each task writes one
     stretch of the order. A page ends after the document that brings it to
     ``page_ids`` ids. A null or empty text is just its end token; rows without
-    an id come first; repeated ids lie next to each other, ordered by text.
+    an id come first; repeated ids lie next to each other, ordered by text. Strings of
+    special tokens in a text become those tokens unless ``special_ids`` is false.
     """
     encoders: list[ChunkEncoder] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders[:] = encoders or [ChunkEncoder(definition, chunks)]
+        encoders[:] = encoders or [ChunkEncoder(definition, chunks, special_ids=special_ids)]
         part, before, end = TaskContext.get().partitionId(), 0, end_id.to_bytes(4, "little")
         names, sizes, ids, held = [], [], [], 0
 

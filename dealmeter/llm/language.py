@@ -24,6 +24,7 @@ BITS = 16  # a letter takes so many bits of a group's key; rarer scripts beyond
 DISCOUNT = 0.75
 SLICE = 1 << 20
 PASSAGE = 128
+TOGETHER = 16  # languages in common arrays
 UNSEEN = 0.75 * BITS  # bits per character that only a text of mostly unseen letters needs
 UNKNOWN = "und"
 
@@ -97,19 +98,35 @@ class KneserNey:
             out[missed] = left + self.log_probabilities(keys[missed], order - 1)
         return out
 
+
+class Languages:
+    """The models of any number of languages, some of them at a time in common arrays.
+
+    A letter group takes up a place only for the few languages that share its
+    arrays, so memory grows with the letter groups that each language has.
+    """
+
+    def __init__(self, models: list[KneserNey]):
+        self.models = models
+        self.names = [name for model in models for name in model.languages]
+
     def bits(self, text: str | None) -> tuple[np.ndarray, float, int]:
         """Bits per character under each language and with the best one for each passage, and the number of characters.
 
         The number is 0 if there is no letter.
         """
         keys = letter_groups(text or "")
+        total, mixed = np.zeros(len(self.names)), 0.0
         if not len(keys) or not (keys & np.uint64((1 << BITS) - 1)).any():
-            return np.zeros(len(self.languages)), 0.0, 0
-        passages = np.concatenate([
-            np.add.reduceat(self.log_probabilities(keys[i:i + SLICE]), np.arange(0, min(SLICE, len(keys) - i), PASSAGE))
-            for i in range(0, len(keys), SLICE)])
+            return total, 0.0, 0
+        for i in range(0, len(keys), SLICE):
+            part = keys[i:i + SLICE]
+            starts = np.arange(0, len(part), PASSAGE)
+            passages = np.hstack([np.add.reduceat(model.log_probabilities(part), starts) for model in self.models])
+            total += passages.sum(axis=0)
+            mixed += float(passages.max(axis=1).sum())
         unit = -np.log(2) * len(keys)
-        return passages.sum(axis=0) / unit, float(passages.max(axis=1).sum() / unit), len(keys)
+        return total / unit, mixed / unit, len(keys)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -117,7 +134,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(True))
 
 
-def train(rows: DataFrame) -> KneserNey | None:
+def train(rows: DataFrame) -> Languages | None:
     """Fit the models to ``lang, text`` rows; letter groups are counted where the rows are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,21 +151,28 @@ def train(rows: DataFrame) -> KneserNey | None:
         F.sum("n").alias("n")).toPandas()
     if counted.empty:
         return None
-    languages = sorted(counted["lang"].unique())
-    keys, at = np.unique(counted["k"].to_numpy().view(np.uint64), return_inverse=True)
-    counts = np.zeros((len(keys), len(languages)))
-    counts[at, np.searchsorted(languages, counted["lang"])] = counted["n"]
-    return KneserNey(languages, keys, counts)
+    counted = counted.sort_values("lang", kind="stable")
+    languages, firsts = np.unique(counted["lang"].to_numpy(dtype=object), return_index=True)
+    ends, models = [*firsts, len(counted)], []
+    for i in range(0, len(languages), TOGETHER):
+        some = languages[i:i + TOGETHER].tolist()
+        own = counted.iloc[ends[i]:ends[i + len(some)]]
+        keys, at = np.unique(own["k"].to_numpy().view(np.uint64), return_inverse=True)
+        counts = np.zeros((len(keys), len(some)))
+        counts[at, np.searchsorted(some, own["lang"])] = own["n"]
+        models.append(KneserNey(some, keys, counts))
+    return Languages(models)
 
 
 def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
              sample_rows: int = 1000, evidence: int = 60, least_letters: int = 40, spread: float = 8.0,
-             margin: float = 1.5, few_texts: int = 20) -> DataFrame:
+             margin: float = 1.5, few_texts: int = 20, hold_out: bool = True) -> DataFrame:
     """Predict the language of every document from its whole text.
 
-    Models learn from about ``sample_rows`` labelled texts per language, and from
-    all of a language with fewer than ``few_texts``, none of which is then
-    ``held_out``. All other labelled texts set the language's rejection limit: the median of
+    With ``hold_out`` nothing is learned from the third of documents that is
+    ``held_out``, whatever their language. Of the others, models learn from about
+    ``sample_rows`` labelled texts per language, and from all of a language with
+    fewer than ``few_texts``. The remaining labelled texts set the language's rejection limit: the median of
     their bits per character plus ``spread`` median deviations, but at least
     ``margin`` medians, as texts may hold names, keys and quotations. Without
     such texts only those in mostly unseen letters are rejected. Each passage
@@ -161,17 +185,13 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), row_key(docs, [id_col, text_col]).alias("key"),
                        docs[lang_col].alias("lang"), docs[text_col].alias("text"))
-    rows = rows.withColumn("held_out", held_out(F.col("doc_id")))
-    labelled = F.col("lang").isNotNull() & F.col("text").isNotNull()
-    sizes = {r["lang"]: r["n"] for r in rows.where(labelled).groupBy("lang").agg(
-        F.count_distinct(F.when(~F.col("held_out"), F.xxhash64("text"))).alias("n")).collect()}
-    few = F.coalesce(F.col("lang").isin([lang for lang, n in sizes.items() if n < few_texts]), F.lit(False))
-    rows = rows.withColumn("held_out", F.col("held_out") & ~(labelled & few))
-    labelled = labelled & ~F.col("held_out")
-    share = F.lit(0.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, 1.0 if n < few_texts else min(0.5, sample_rows / n)).otherwise(share)
-    fits = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000 < share  # copies go together
+    rows = rows.withColumn("held_out", held_out(F.col("doc_id")) if hold_out else F.lit(False))
+    labelled = F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.col("held_out")
+    n = F.count_distinct(F.xxhash64("text"))
+    share = F.when(n < few_texts, 1.0).otherwise(F.least(F.lit(0.5), sample_rows / n))
+    shares = rows.where(labelled).groupBy("lang").agg(share.alias("share"))
+    rows = rows.join(stored(shares, "language-shares", lookup=True), "lang", "left")
+    fits = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000 < F.col("share")  # copies go together
     model = train(rows.where(labelled & fits).select("lang", "text").distinct())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +202,7 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
                 if n:
                     best = int(bits.argmin())
                     share = 1 / np.exp2((bits[best] - bits) * min(n, evidence)).sum()
-                    found.append((model.languages[best], share, bits[best], mixed, n))
+                    found.append((model.names[best], share, bits[best], mixed, n))
                 else:
                     found.append((UNKNOWN, 0.0, None, None, 0))
             columns = list(zip(*found, strict=True)) if found else [[]] * 5
@@ -194,26 +214,22 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     scored = stored(rows.select("doc_id", "key", "held_out", (labelled & ~fits).alias("sets_limit"), "text").mapInArrow(
         score, "doc_id long, key long, held_out boolean, sets_limit boolean, lang_pred string, score double, "
                "bits double, mixed double, n long"), "language-scores")
-    limit = F.lit(UNSEEN)
-    for lang, most in _limits(scored.where(F.col("sets_limit") & (F.col("n") >= least_letters)), spread, margin).items():
-        limit = F.when(F.col("lang_pred") == lang, most).otherwise(limit)
+    limits = stored(_limits(scored.where(F.col("sets_limit") & (F.col("n") >= least_letters)), spread, margin),
+                    "language-limits", lookup=True)
+    limit = F.coalesce("most", F.lit(UNSEEN))
     rejected = (F.col("n") == 0) | (F.col("n") >= least_letters) & (F.col("mixed") > limit)
-    return scored.select("doc_id", "key", "lang_pred", "score", "bits", rejected.alias("rejected"), "held_out")
+    return scored.join(limits, "lang_pred", "left").select(
+        "doc_id", "key", "lang_pred", "score", "bits", rejected.alias("rejected"), "held_out")
 
 
-def _limits(scored: DataFrame, spread: float, margin: float) -> dict[str, float]:
-    """Most bits per character a text of each language may need; neither junk nor copies move medians much."""
+def _limits(scored: DataFrame, spread: float, margin: float) -> DataFrame:
+    """``lang_pred, most``: most bits per character a text may need; neither junk nor copies move medians much."""
     texts = scored.select("lang_pred", "mixed", "n").distinct()
-
-    def medians(value: Column) -> dict[str, float]:
-        return {r[0]: r[1] for r in texts.groupBy("lang_pred").agg(F.percentile_approx(value, 0.5, 10000)).collect()}
-
-    usual = medians(F.col("mixed"))
-    middle = F.lit(0.0)
-    for lang, bits in usual.items():
-        middle = F.when(F.col("lang_pred") == lang, bits).otherwise(middle)
-    apart = medians(F.abs(F.col("mixed") - middle))
-    return {lang: max(bits + spread * apart[lang], margin * bits) for lang, bits in usual.items()}
+    usual = texts.groupBy("lang_pred").agg(F.percentile_approx("mixed", 0.5, 10000).alias("bits"))
+    usual = stored(usual, "language-limits", lookup=True)
+    apart = F.percentile_approx(F.abs(F.col("mixed") - F.col("bits")), 0.5, 10000)
+    most = F.greatest(F.col("bits") + spread * apart, margin * F.col("bits"))
+    return texts.join(usual, "lang_pred").groupBy("lang_pred", "bits").agg(most.alias("most")).drop("bits")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,4 +240,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_in_known_languages(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, whose text is in a language of the labelled rows."""
-    return without_rows(docs, identify(docs).where("rejected"), ["doc_id", "text"])
+    return without_rows(docs, identify(docs, hold_out=False).where("rejected"), ["doc_id", "text"])

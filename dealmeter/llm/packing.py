@@ -23,7 +23,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "offset long, ids binary")
 
 
-def tokenized(docs: DataFrame, definition: str, end_id: int, chunks: str = BLANK_DROPPED) -> DataFrame:
+def tokenized(docs: DataFrame, definition: str, end_id: int, chunks: str = BLANK_DROPPED,
+              special_ids: bool = True) -> DataFrame:
     """``doc_id, part, before, n, ids`` of columns ``doc_id, text``.
 
     ``ids`` are little-endian unsigned 32-bit integers, ``end_id`` last;
@@ -32,7 +33,7 @@ def tokenized(docs: DataFrame, definition: str, end_id: int, chunks: str = BLANK
     encoders: list[ChunkEncoder] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders[:] = encoders or [ChunkEncoder(definition, chunks)]
+        encoders[:] = encoders or [ChunkEncoder(definition, chunks, special_ids=special_ids)]
         part, before, end = TaskContext.get().partitionId(), 0, end_id.to_bytes(4, "little")
         for batch in batches:
             ids = [encoders[0].encode(t.as_py()) + end for t in batch.column(1)]
@@ -49,17 +50,18 @@ def tokenized(docs: DataFrame, definition: str, end_id: int, chunks: str = BLANK
 
 
 def pack(docs: DataFrame, definition: str, end_id: int, sequence_length: int = 2048,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", special_ids: bool = True) -> DataFrame:
     """Cut the stream of all documents' tokens into sequences of ``sequence_length``.
 
     Returns one row per piece: the document and where the piece starts in it,
     the sequence and where the piece lies there, its length and checksum, the
     document's token count, and the piece's ids (little-endian, 32 bits). A
     null or empty text is just its end token; rows with null or repeated ids
-    are packed like others; an empty table gives no pieces.
+    are packed like others; an empty table gives no pieces. Strings of special
+    tokens in a text become those tokens unless ``special_ids`` is false.
     """
     tokens = stored(tokenized(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")),
-                              definition, end_id), "packing")
+                              definition, end_id, special_ids=special_ids), "packing")
     offsets = partition_offsets(tokens, "part", "n")
     names = [f.split()[0] for f in PIECES.split(", ")]
 

@@ -40,14 +40,18 @@ class ChunkEncoder(dict):
     Text repeats its words far more often than it invents new ones, so most
     chunks are answered from memory: this dictionary of their ids. It holds up
     to ``max_chars`` characters; then it is emptied and learns anew. Strings of
-    special tokens in a text are ordinary text.
+    special tokens in a text get those tokens' ids, as in the tokenizers library,
+    or with ``special_ids=False`` are ordinary text.
     """
 
-    def __init__(self, definition: str, chunks: str, max_chars: int = 12_000_000):
+    def __init__(self, definition: str, chunks: str, max_chars: int = 12_000_000, special_ids: bool = True):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_ids
+        self.specials = {t.content: array("I", [i]).tobytes() for i, t in self.tokenizer.get_added_tokens_decoder().items()
+                         if special_ids and t.special}
+        self.between = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")").split
         self.model = self.tokenizer.model
         self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
         self.split = re.compile(chunks).findall
@@ -70,7 +74,11 @@ class ChunkEncoder(dict):
         if self.chars > self.max_chars:
             self.clear()
             self.chars = 0
-        return b"".join(map(self.__getitem__, self.split(text or "")))
+        text = text or ""
+        if any(special in text for special in self.specials):
+            return b"".join(self.specials.get(part) or b"".join(map(self.__getitem__, self.split(part)))
+                            for part in self.between(text))
+        return b"".join(map(self.__getitem__, self.split(text)))
 
 
 def partition_offsets(parts: DataFrame, part: str, size: str) -> dict[int, int]:

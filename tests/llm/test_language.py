@@ -1,8 +1,18 @@
+from collections import Counter
+from math import log2
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealmeter.llm.language import KneserNey, document_languages, documents_in_known_languages, identify, letter_groups
+from dealmeter.llm.language import (
+    KneserNey,
+    document_languages,
+    documents_in_known_languages,
+    identify,
+    letter_groups,
+    train,
+)
 
 
 def test_probabilities_of_each_context_sum_to_one():
@@ -55,6 +65,57 @@ def test_a_language_without_labels_is_rejected(spark, small_dir, unknown):
     assert sum(known) <= 0.01 * len(known)
 
 
+def test_held_out_documents_teach_nothing(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    # Texts and labels of held-out documents replaced by invented ones.
+    changed = docs.withColumn("text", F.when(apart, "zyx wvu tsr").otherwise(F.col("text"))).withColumn(
+        "lang", F.when(apart, "invented").otherwise(F.col("lang")))
+    truth = {r.doc_id: r.apart for r in docs.select("doc_id", apart.alias("apart")).collect()}
+    before, after = ({r.doc_id: r for r in identify(d).collect()} for d in (docs, changed))
+    assert {i: r.held_out for i, r in before.items()} == truth
+    assert all(before[i] == after[i] for i, out in truth.items() if not out)
+    assert "invented" not in {r.lang_pred for r in after.values()}
+
+
+def test_thousands_of_languages(make_docs):
+    # Made up for the test: each language has a letter of its own.
+    rows = [(i, f"{chr(0x4E00 + i)} ab " * 20, f"x{i}", None) for i in range(3000)]
+    got = identify(make_docs(rows).repartition(8), hold_out=False).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: lang for i, _, lang, _ in rows}
+
+
+def slow_probability(texts, group):
+    """Interpolated Kneser-Ney probability of the last letter of ``group`` after the others, from plain counts."""
+    grams = [t[i:i + 4] for t in texts for i in range(len(t) - 3)]
+
+    def count(order):  # a shorter group counts by the different letters seen before it
+        return Counter(grams) if order == 4 else Counter(g[1:] for g in count(order + 1))
+
+    if not group:
+        return 1 / (1 << 16)
+    seen = count(len(group))
+    after = {g: n for g, n in seen.items() if g[:-1] == group[:-1]}
+    lower = slow_probability(texts, group[1:])
+    if not after:
+        return lower
+    total = sum(after.values())
+    return max(seen[group] - 0.75, 0) / total + 0.75 * len(after) / total * lower
+
+
+def test_scores_equal_plain_kneser_ney(make_docs):
+    # Made up for the test; a gap of three stands before each text and one after it.
+    known = {"a": "abba cab", "b": "bcd dcb"}
+    model = train(make_docs([(i, t, lang, None) for i, (lang, t) in enumerate(known.items())]))
+    for text in ("abc", "dab bcd", "cab"):
+        padded = f"\0\0\0{text}\0".replace(" ", "\0")
+        for lang, bits in zip(model.names, model.bits(text)[0], strict=True):
+            taught = [f"\0\0\0{known[lang]}\0".replace(" ", "\0")]
+            groups = [padded[i:i + 4] for i in range(len(padded) - 3)]
+            want = -sum(log2(slow_probability(taught, g)) for g in groups) / len(groups)
+            assert abs(bits - want) < 1e-9
+
+
 def test_one_labelled_text_is_enough(make_docs):
     # Made up for the test.
     texts = {
@@ -70,6 +131,6 @@ def test_one_labelled_text_is_enough(make_docs):
         own = [(first + i, known, lang, None) for i, (lang, (known, _)) in enumerate(texts.items())]
         asked = {first + 50 + i: (lang, text) for i, (lang, (_, text)) in enumerate(texts.items())}
         got = {r.doc_id: r for r in identify(make_docs(
-            rows + own + [(i, text, None, None) for i, (_, text) in asked.items()])).collect()}
+            rows + own + [(i, text, None, None) for i, (_, text) in asked.items()]), hold_out=False).collect()}
         assert {i: (got[i].lang_pred, got[i].rejected) for i in asked} == {i: (lang, False) for i, (lang, _) in asked.items()}
         assert not any(got[r[0]].held_out for r in own)

@@ -13,12 +13,13 @@ from dealmeter.llm.packing import pack, pack_documents
 from dealmeter.llm.tokens import BLANK_DROPPED, BYTE_LEVEL, ChunkEncoder, tokenizer_json
 
 ODD = [None, "", " ", "  two  blanks ", "a\n\n\nb \n c\t\td", "It's I'LL don't", "x\x1cy \x1f z\x85w\xa0 v　u",
-       "<|endoftext|> end", "é ́a ΑΣ ΑΣΑ İ", "中文 かな 🙂🙂 12345 ½", "word " * 3000, "x" * 5000]
+       "<|endoftext|> end", "a <|endoftext|>b<|endoftext|><|endoftext|> <|startoftext|>'s <|ENDOFTEXT|> <|endoftext", "é ́a ΑΣ ΑΣΑ İ", "中文 かな 🙂🙂 12345 ½", "word " * 3000, "x" * 5000]
 
 
-def whole(file):
+def whole(file, special_ids=True):
     tokenizer = Tokenizer.from_str(tokenizer_json(file))
-    tokenizer.encode_special_tokens = True
+    if not special_ids:
+        tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -39,6 +40,13 @@ def test_chunks_give_the_ids_of_the_whole_text(file, chunks):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected(text)
 
 
+@pytest.mark.parametrize(("file", "chunks"), KINDS)
+def test_special_tokens_as_ordinary_text(file, chunks):
+    encoder, expected = ChunkEncoder(tokenizer_json(file), chunks, special_ids=False), whole(file, special_ids=False)
+    for text in ODD:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected(text)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=600), st.sampled_from([0.5, 0.98, 1.0]))
 def test_pages_round_trip(ids, kept):
