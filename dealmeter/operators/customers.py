@@ -138,3 +138,22 @@ def reference_mismatch(billing_customers: DataFrame, accounts: DataFrame) -> Dat
     return (unmatched.withColumn("norm_key", norm(F.col("reference")))
             .join(keyed, "norm_key", "inner")
             .select("billing_customer_id", "reference", "account_id"))
+
+
+def customer_updates(accounts: DataFrame, billing_customers: DataFrame) -> DataFrame:
+    """What each account's billing customer lacks of the account's name and email; null where nothing changes.
+
+    The account's customer is the one with the smallest id of exactly its
+    reference. A null or empty value in the CRM is unknown and overwrites nothing.
+    """
+    present = F.struct("billing_customer_id", "organization", "email")
+    first = (billing_customers.where(F.col("reference").isNotNull())
+             .groupBy("reference").agg(F.min_by(present, "billing_customer_id").alias("c")))
+
+    def new(value: str, old: str) -> F.Column:
+        return F.when((F.col(value) != "") & ~F.col(value).eqNullSafe(F.col(old)), F.col(value))
+
+    changed = accounts.select(F.col("account_id").alias("reference"), "account_name", "email").join(first, "reference").select(
+        "c.billing_customer_id", "reference", new("account_name", "c.organization").alias("organization"),
+        new("email", "c.email").alias("email"))
+    return changed.where(F.col("organization").isNotNull() | F.col("email").isNotNull())

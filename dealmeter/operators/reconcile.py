@@ -116,3 +116,18 @@ def stale_pending(pending: DataFrame, matches: DataFrame, customers: DataFrame)
     return (agg.join(known, "reference", "left")
             .select("reference", F.col("pending").cast("bigint").alias("pending"), "oldest",
                     F.coalesce("_c", F.lit(False)).alias("has_customer")))
+
+
+def settled_accounts(ledger: DataFrame) -> DataFrame:
+    """Accounts without a pending ledger row, with their numerically greatest subscription id."""
+    best = F.max(F.struct(subscription_number().alias("n"), F.col("subscription_id").alias("s")))
+    accounts = ledger.groupBy("reference").agg(
+        best["s"].alias("subscription_id"), F.count_if(is_pending_flag()).alias("pending"))
+    return accounts.where("pending = 0").drop("pending")
+
+
+def lost_links(ledger: DataFrame, contracts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Usage contracts of settled accounts that do not carry the account's subscription id, and what they carry."""
+    linked = usage_contracts(contracts, customers).join(settled_accounts(ledger), "reference")
+    return linked.where(~F.col("text_field_2").eqNullSafe(F.col("subscription_id"))).select(
+        "contract_id", "reference", F.col("subscription_id").alias("text_field2"), F.col("text_field_2").alias("previous"))

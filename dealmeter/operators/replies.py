@@ -6,7 +6,7 @@ as soon as one reply is ``ok``, whatever came before or after.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmeter.operators.subscriptions import PENDING_FLAG, subscription_command_id
@@ -88,3 +88,49 @@ def unbilled_deals(deals: DataFrame, ledger: DataFrame, answers: DataFrame, post
             .join(first_win, "opportunity_id", "left").join(unnamed, "account_id", "left")
             .select("opportunity_id", "account_id", broke_at.alias("broke_at"), "won_ts",
                     F.coalesce("_unnamed", F.lit(False)).alias("maybe_billed")))
+
+
+def unnamed_subscriptions(ledger: DataFrame) -> DataFrame:
+    """Subscriptions whose ledger rows name no deal: ``subscription_id, reference, loaded_ts``."""
+    rows = ledger.groupBy("subscription_id").agg(
+        F.min("reference").alias("reference"), F.min("loaded_ts").alias("loaded_ts"), F.count("opportunity_id").alias("named"))
+    return rows.where("named = 0").drop("named")
+
+
+def name_deals(unnamed: DataFrame, ledger: DataFrame, replies: DataFrame, deals: DataFrame, wins: DataFrame,
+               opportunities: DataFrame) -> DataFrame:
+    """The deal behind each unnamed subscription, and on what ``basis`` it is known.
+
+    ``reply``: the billing service answered that deal's command with this id.
+    ``only_deal``: of the account's usage deals won by then and not billed
+    otherwise (``candidates``), it is the only one, and no other subscription could
+    be meant. Otherwise ``ambiguous`` or ``none``. Deals and subscriptions of an
+    account are counted in one pass over time, never paired with each other.
+    """
+    created = replies.where(F.col("status") == "ok").select("command_id", "remote_id", "received_ts", "result_id").join(
+        opportunities.select("opportunity_id", subscription_command_id(F.col("opportunity_id")).alias("command_id")), "command_id")
+    first = F.min_by("opportunity_id", F.struct("received_ts", "result_id"))
+    answered = created.where(F.col("remote_id").isNotNull()).groupBy(F.col("remote_id").alias("subscription_id")).agg(
+        first.alias("replied"))
+    rows = unnamed.join(answered, "subscription_id", "left")
+
+    first_win = wins.groupBy("opportunity_id").agg(F.min("change_ts").alias("at"))
+    free = (deals.select("opportunity_id", F.col("account_id").alias("reference")).join(first_win, "opportunity_id")
+            .join(ledger.select("opportunity_id"), "opportunity_id", "left_anti")
+            .join(created.select("opportunity_id"), "opportunity_id", "left_anti"))
+    over_time = free.select("reference", "at", "opportunity_id").unionByName(
+        rows.where("replied is null").select("reference", F.col("loaded_ts").alias("at"), "subscription_id"),
+        allowMissingColumns=True)
+    so_far = Window.partitionBy("reference").orderBy("at", F.col("subscription_id").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = (over_time.withColumn("candidates", F.count("opportunity_id").over(so_far))
+               .withColumn("candidate", F.first("opportunity_id", ignorenulls=True).over(so_far))
+               .where(F.col("subscription_id").isNotNull()))
+    rivals = F.count_if(F.col("candidates") > 0).over(Window.partitionBy("reference"))
+    found = counted.withColumn("only", (F.col("candidates") == 1) & (rivals == 1)).select(
+        "subscription_id", "candidates", "candidate", "only")
+    basis = (F.when(F.col("replied").isNotNull(), "reply").when(F.col("only"), "only_deal")
+             .when(F.col("candidates") > 0, "ambiguous").otherwise("none"))
+    return rows.join(found, "subscription_id", "left").select(
+        "subscription_id", "reference", F.coalesce("replied", F.when(F.col("only"), F.col("candidate"))).alias("opportunity_id"),
+        basis.alias("basis"), F.coalesce("candidates", F.lit(0)).alias("candidates"))

@@ -30,3 +30,9 @@ def customer_reference_mismatch(spark: SparkSession, data_dir: str) -> DataFrame
     """Billing customers whose reference matches an account only after trimming and lower-casing."""
     t = Tables(spark, data_dir)
     return cust.reference_mismatch(t.billing_customer, t.crm_account)
+
+
+def customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and emails to send so that existing billing customers match their CRM accounts."""
+    t = Tables(spark, data_dir)
+    return cust.customer_updates(t.crm_account, t.billing_customer)

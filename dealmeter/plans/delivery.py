@@ -12,7 +12,7 @@ from dealmeter.operators import intake
 from dealmeter.operators import reconcile as rec
 from dealmeter.operators import replies as rep
 from dealmeter.operators import subscriptions as subs
-from dealmeter.operators.usage import monthly_usage, rate_usage
+from dealmeter.operators.usage import adjust_late_usage, late_usage, monthly_usage, rate_usage
 from dealmeter.plans.billing import ready_opportunities
 from dealmeter.plans.context import Provisioning
 from dealmeter.schemas import SUBSCRIPTION_LEDGER
@@ -20,7 +20,7 @@ from dealmeter.session import new_run_dir
 from dealmeter.sinks.outbox import Outbox, command_rows
 from dealmeter.sinks.snapshots import SnapshotTable
 from dealmeter.sources.envelopes import parse_requests
-from dealmeter.sources.tables import CatalogTables, Tables
+from dealmeter.sources.tables import CatalogTables, Tables, written
 
 
 def _patches(t: Tables, ledger: DataFrame) -> DataFrame:
@@ -56,6 +56,18 @@ def billing_usage_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_usage(monthly_usage(t.usage_event), t.subscription_ledger, tiers)
 
 
+def usage_late_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to charge or credit for usage that arrived after its month was billed.
+
+    Only the deals with late usage are priced.
+    """
+    t = Tables(spark, data_dir)
+    months, late = written(late_usage(t.usage_event), f"{new_run_dir(spark, 'usage_late_adjustments')}/months")
+    deals = t.subscription_ledger.where("opportunity_id is not null").join(late, "subscription_id", "left_semi")
+    tiers = Provisioning(t, deals, usage_only=False).tiers
+    return adjust_late_usage(months, t.subscription_ledger, tiers)
+
+
 def unbilled_won_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won usage deals that no subscription in the ledger bills, and where their hand-off broke."""
     t = Tables(spark, data_dir)
@@ -113,3 +125,41 @@ def follow_up_patches(t: CatalogTables, root: str) -> PatchFollowUp:
     failed = outcomes.where("reply = 'error'").select("contract_id", "text_field2", "reference")
     again.write(command_rows(failed, "patch_contract", F.concat_ws("|", "contract_id", "text_field2")))
     return PatchFollowUp(outcomes, ledger, again)
+
+
+def contract_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that lost their account's subscription id although reconciliation is done with it.
+
+    The ids are queued in an outbox for writing again. ``reply`` tells how the
+    earlier write went: after ``ok`` the value was lost since.
+    """
+    root = new_run_dir(spark, "contract_link_repair")
+    t = Tables(spark, data_dir)
+    lost = rec.lost_links(t.subscription_ledger, t.core_contract, t.core_customer).withColumn(
+        "command_id", rep.patch_command_id(F.col("contract_id"), F.col("text_field2")))
+    repairs = lost.join(rep.settled(t.command_result).select("command_id", F.col("status").alias("reply")), "command_id", "left")
+    repairs, _ = written(repairs.drop("command_id").na.fill("none", ["reply"]), f"{root}/repairs")
+    Outbox(spark, f"{root}/again").write(command_rows(
+        repairs, "patch_contract", F.concat_ws("|", "contract_id", "text_field2"), ["contract_id", "text_field2"]))
+    return repairs
+
+
+def name_ledger_deals(t: Tables, ledger: SnapshotTable, path: str) -> DataFrame:
+    """Write the ledger anew with the deals found for rows that name none; returns what was found for each."""
+    current = ledger.read()
+    deals = intake.usage_requests(t.opportunity, t.crm_product, keep=("account_id",))
+    found, names = written(rep.name_deals(rep.unnamed_subscriptions(current), current, t.command_result, deals,
+                                          intake.detect_won(t.opportunity_change), t.opportunity), path)
+    names = names.where("opportunity_id is not null").select("subscription_id", F.col("opportunity_id").alias("_deal"))
+    ledger.write(current.join(names, "subscription_id", "left").withColumn(
+        "opportunity_id", F.coalesce("opportunity_id", "_deal")))
+    return found
+
+
+def ledger_deal_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the deals behind older ledger rows in a copy of the ledger, so that they are not billed twice."""
+    root = new_run_dir(spark, "ledger_deal_backfill")
+    t = Tables(spark, data_dir)
+    ledger = SnapshotTable(spark, f"{root}/ledger", SUBSCRIPTION_LEDGER)
+    ledger.seed(t.subscription_ledger)
+    return name_ledger_deals(t, ledger, f"{root}/found")

@@ -57,6 +57,10 @@ QUERIES = {
     "billing_usage_rating": delivery.billing_usage_rating,
     "unbilled_won_deals": delivery.unbilled_won_deals,
     "ledger_recovery": delivery.ledger_recovery,
+    "customer_updates": customers.customer_updates,
+    "contract_link_repair": delivery.contract_link_repair,
+    "ledger_deal_backfill": delivery.ledger_deal_backfill,
+    "usage_late_adjustments": delivery.usage_late_adjustments,
     "change_feed_dedup": changes.change_feed_dedup,
     "opportunity_current_stage": changes.opportunity_current_stage,
     "late_change_arrivals": changes.late_change_arrivals,
