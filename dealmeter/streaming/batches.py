@@ -34,11 +34,12 @@ class MergedTable:
         """Add one micro-batch, reduced; a replayed batch is kept as first written."""
         self.log.write(self.merge(rows.select(*self.columns)), epoch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows of all batches."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows of all batches, or of those with the keys in ``only``."""
         version = self.folded.latest_version()
         rows = self.log.read(since=version or 0)
-        return self.merge(rows if version is None else rows.unionByName(self.folded.read(version)))
+        rows = rows if version is None else rows.unionByName(self.folded.read(version))
+        return self.merge(rows if only is None else rows.join(only, only.columns, "left_semi"))
 
     def fold(self) -> None:
         """Write the current rows as a snapshot that stands for all batches so far."""

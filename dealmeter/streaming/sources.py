@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dealmeter.schemas import OPPORTUNITY_CHANGE, REQUEST_ENVELOPE
+from dealmeter.schemas import COMMAND_REPLY, OPPORTUNITY_CHANGE, REQUEST_ENVELOPE
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
@@ -27,3 +27,9 @@ def envelope_stream(spark: SparkSession, folder: str, pattern: str = "request_en
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The posted request envelopes as a stream."""
     return file_stream(spark, f"{folder}/{pattern}", REQUEST_ENVELOPE, max_files_per_trigger)
+
+
+def reply_stream(spark: SparkSession, folder: str, pattern: str = "command_result*.parquet",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The replies to commands as a stream."""
+    return file_stream(spark, f"{folder}/{pattern}", COMMAND_REPLY, max_files_per_trigger)

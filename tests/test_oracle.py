@@ -3,12 +3,20 @@
 import pytest
 
 from dealmeter.plans import changes, customers, delivery, pricing, provisioning, quality, reconciliation
-from dealmeter.streaming import envelope_intake, opportunity_state, request_provisioning, usage_tiers, won_requests
+from dealmeter.streaming import (
+    envelope_intake,
+    opportunity_state,
+    request_provisioning,
+    subscription_replies,
+    usage_tiers,
+    won_requests,
+)
 from tests.conftest import data_root
 from tests.oracle import diff, duck, load_sql
 
 QUERIES = {
     "request_provisioning_stream": request_provisioning.request_provisioning_stream,
+    "subscription_reply_stream": subscription_replies.subscription_reply_stream,
     "volume_tier_plan": provisioning.volume_tier_plan,
     "won_transitions": provisioning.won_transitions,
     "requested_opportunities": provisioning.requested_opportunities,
