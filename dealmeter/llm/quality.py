@@ -2,9 +2,10 @@
 
 Each text becomes a short vector of statistics. For every language and source,
 the minimum-covariance-determinant estimate finds the centre and covariance of
-the most tightly lying majority of its texts: starting from medians, it keeps
-the texts nearest to the centre, estimates anew from them, and repeats. Texts
-far from that majority, measured by Mahalanobis distance, are rejected.
+the most tightly lying majority of its texts: from each of several starts, it
+keeps the texts nearest to the centre, estimates anew from them, and repeats;
+the start that leads to the least determinant counts. Texts far from that
+majority, measured by Mahalanobis distance, are rejected.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def statistics(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sourc
         docs[id_col].cast("long").alias("doc_id"),
         row_key(docs, [id_col, text_col, lang_col, source_col]).alias("key"),
         F.to_json(F.struct(docs[lang_col].alias("lang"), docs[source_col].alias("source"))).alias("grp"),
-        F.to_json(F.struct(docs[lang_col].alias("lang"))).alias("lang"), docs[text_col].alias("text"))
+        F.concat(F.lit("all "), F.to_json(F.struct(docs[lang_col].alias("lang")))).alias("lang"), docs[text_col].alias("text"))
     fields = ["doc_id long", "key long", "grp string", "lang string", *(f"{c} long" for c in COUNTS),
               *(f"{c} double" for c in FEATURES)]
     return rows.mapInArrow(run, ", ".join(fields))
@@ -102,58 +103,101 @@ def _distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
+def _least_spread() -> np.ndarray:
+    return np.diag(np.square(list(FEATURES.values())))
+
+
+ESTIMATE = "grp string, start int, n long, center array<double>, covariance array<double>, inverse array<double>, size double"
+
+
 def _estimates(rows: DataFrame) -> DataFrame:
-    """``grp, center, inverse``: mean and inverse covariance of each group's rows, spread not under the least."""
+    """Mean and covariance of the rows of each group and start, and the logarithm of the determinant as ``size``."""
     names = list(FEATURES)
     pairs = [(i, j) for i in range(DIM) for j in range(i, DIM)]
-    sums = rows.groupBy("grp").agg(
-        F.array(*[F.avg(f) for f in names]).alias("center"),
+    sums = rows.groupBy("grp", "start").agg(
+        F.count("*").alias("n"), F.array(*[F.avg(f) for f in names]).alias("center"),
         F.array(*[F.covar_pop(names[i], names[j]) for i, j in pairs]).alias("covariance"))
-    floor = np.diag(np.square(list(FEATURES.values())))
 
     def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            inverses = []
-            for values in frame["covariance"]:
-                matrix = np.zeros((DIM, DIM))
+            matrices = np.zeros((len(frame), DIM, DIM))
+            for matrix, values in zip(matrices, frame["covariance"], strict=True):
                 for (i, j), v in zip(pairs, values, strict=True):
                     matrix[i, j] = matrix[j, i] = v
-                inverses.append(np.linalg.inv(matrix + floor).reshape(-1))
-            yield pd.DataFrame({"grp": frame["grp"], "center": frame["center"], "inverse": inverses})
+            spread = matrices + _least_spread()
+            yield frame.assign(covariance=list(matrices.reshape(len(frame), -1)), size=np.linalg.slogdet(spread)[1],
+                               inverse=list(np.linalg.inv(spread).reshape(len(frame), -1)))
 
-    return sums.mapInPandas(invert, "grp string, center array<double>, inverse array<double>")
+    return sums.mapInPandas(invert, ESTIMATE)
+
+
+def majorities(rows: DataFrame, core: float, steps: int, starts: int) -> DataFrame:
+    """The most tightly lying ``core`` share of each ``grp``: its mean, covariance and number of rows.
+
+    The search starts from the medians and from ``starts - 1`` texts picked by
+    hash. Two steps are made from each; the one whose covariance then has the
+    least determinant goes on.
+    """
+    texts = [F.max_by(F.array(*FEATURES), F.xxhash64("key", F.lit(i))) for i in range(1, starts)]
+    medians = F.array(*[F.percentile_approx(f, 0.5, 1000) for f in FEATURES])
+    centers = rows.groupBy("grp").agg(F.array(medians, *texts).alias("centers"))
+    model = stored(centers.select("grp", F.posexplode("centers").alias("start", "center")).withColumn(
+        "inverse", F.array(*map(F.lit, np.linalg.inv(_least_spread()).reshape(-1).tolist()))), "quality-model", lookup=True)
+    for step in range(steps):
+        near = rows.join(model.select("grp", "start", "center", "inverse"), "grp").withColumn("distance", _distance())
+        limits = stored(near.groupBy("grp", "start").agg(F.percentile_approx("distance", core, 1000).alias("limit")),
+                        "quality-limits", lookup=True)
+        found = _estimates(near.join(limits, ["grp", "start"]).where("distance <= limit"))
+        if step == min(1, steps - 1):
+            least = F.min_by(F.struct(*found.columns[1:]), F.struct("size", "start"))
+            found = found.groupBy("grp").agg(least.alias("best")).select("grp", "best.*")
+        model = stored(found, "quality-model", lookup=True)
+    return model
+
+
+def _with_language(sources: DataFrame, model: DataFrame, weight: float) -> DataFrame:
+    """``grp, center, inverse`` of each source, as if ``weight`` typical texts of its language were among its own."""
+    own = model.select("grp", "n", "center", "covariance")
+    whole = model.select(F.col("grp").alias("lang"), F.col("center").alias("lang_center"),
+                         F.col("covariance").alias("lang_covariance"))
+
+    def mix(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            centers, inverses = [], []
+            for row in frame.itertuples():
+                share = row.n / (row.n + weight)
+                apart = row.center - row.lang_center
+                matrix = share * row.covariance + (1 - share) * row.lang_covariance
+                matrix = matrix.reshape(DIM, DIM) + share * (1 - share) * np.outer(apart, apart)
+                centers.append(row.lang_center + share * apart)
+                inverses.append(np.linalg.inv(matrix + _least_spread()).reshape(-1))
+            yield pd.DataFrame({"grp": frame["grp"], "center": centers, "inverse": inverses})
+
+    return sources.join(own, "grp").join(whole, "lang").mapInPandas(
+        mix, "grp string, center array<double>, inverse array<double>")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           source_col: str = "source", core: float = 0.7, steps: int = 4, max_distance: float = 5.0,
-          least_rows: int = 60) -> DataFrame:
+          starts: int = 4, language_weight: float = 60.0) -> DataFrame:
     """Counts and verdict of every document.
 
     ``base_failed``: under 20 words, or over 30 % of them in repeated windows.
     ``kept`` is false for these and for texts further than ``max_distance``
-    from the ``core`` majority of their language and source. Sources with
-    fewer than ``least_rows`` texts are judged with the small sources of their
-    language. A null text has no words; null languages and sources are groups
+    from the ``core`` majority of their language and source. A source is
+    judged as if ``language_weight`` typical texts of its language were among
+    its own, so one with few texts follows its language and a large one
+    itself. A null text has no words; null languages and sources are groups
     of their own; repeated rows get equal verdicts; ``key`` identifies the row.
     """
-    stats = stored(statistics(docs, id_col, text_col, lang_col, source_col), "quality-statistics")
-    small = stored(stats.groupBy("grp").count().where(F.col("count") < least_rows).select(
-        "grp", F.lit(True).alias("small")), "small-sources", lookup=True)
-    rows = stored(stats.join(small, "grp", "left").withColumn(
-        "grp", F.when(F.col("small"), F.concat(F.lit("small sources of "), "lang")).otherwise(F.col("grp"))).withColumn(
-        "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    ).drop("small", "lang"), "quality-rows")
+    rows = stored(statistics(docs, id_col, text_col, lang_col, source_col).withColumn(
+        "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))),
+        "quality-statistics")
     judged = rows.where(~F.col("base_failed"))
-    inverse = np.diag(1 / np.square(list(FEATURES.values()))).reshape(-1).tolist()
-    model = stored(judged.groupBy("grp").agg(
-        F.array(*[F.percentile_approx(f, 0.5, 1000) for f in FEATURES]).alias("center"),
-    ).withColumn("inverse", F.array(*map(F.lit, inverse))), "quality-model", lookup=True)
-    for _ in range(steps):
-        near = judged.join(model, "grp").withColumn("distance", _distance())
-        limits = stored(near.groupBy("grp").agg(F.percentile_approx("distance", core, 1000).alias("limit")),
-                        "quality-limits", lookup=True)
-        model = stored(_estimates(near.join(limits, "grp").where("distance <= limit")), "quality-model", lookup=True)
-    return rows.join(model, "grp", "left").withColumn("distance", F.sqrt(F.greatest(_distance(), F.lit(0.0)))).select(
+    levels = judged.select("key", *FEATURES, F.explode(F.array("grp", "lang")).alias("grp"))
+    model = _with_language(judged.select("grp", "lang").distinct(), majorities(levels, core, steps, starts), language_weight)
+    return rows.join(stored(model, "quality-model", lookup=True), "grp", "left").withColumn(
+        "distance", F.sqrt(F.greatest(_distance(), F.lit(0.0)))).select(
         "doc_id", *COUNTS, "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))).alias("kept"),
         "distance", "key")
