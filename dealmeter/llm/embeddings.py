@@ -211,4 +211,4 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.98, tables: int = 4
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings at cosine 0.98 within equal labels."""
-    return link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), hashes=3)

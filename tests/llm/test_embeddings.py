@@ -63,6 +63,19 @@ def test_a_pair_counts_in_one_bucket_even_if_both_only_probe_it():
     assert _counted_here(cells, np.array([0]), np.array([1]), 1).all()
 
 
+@pytest.mark.parametrize("size", [64, 768])
+def test_pairs_just_above_and_below_the_limit(spark, size):
+    rng = np.random.default_rng(size)
+    rows, want = [], {}
+    for i in range(400):
+        a, b = np.linalg.qr(rng.normal(size=(size, 2)))[0].T
+        cosine = 0.9805 if i % 2 else 0.9795
+        rows += [(2 * i, (a * 3).tolist(), 0), (2 * i + 1, (cosine * a + np.sqrt(1 - cosine ** 2) * b).tolist(), 0)]
+        want |= {2 * i: (i % 2, 2 * i), 2 * i + 1: (i % 2, 2 * i + 1 - i % 2)}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    check(link_vectors(table, hashes=3).collect(), want, 0.97)
+
+
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
