@@ -36,11 +36,25 @@ def with_lateness(changes: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> D
             .withColumn("is_late", F.col("lateness_seconds") > F.lit(late_after)))
 
 
-def latest_change_struct() -> F.Column:
-    """The latest change by (change_ts, change_id) with the fields kept in the current state."""
-    return F.max_by(
-        F.struct("stage_name", "opportunity_type", "op", "change_id", "change_ts"),
-        F.struct("change_ts", "change_id"))
+def change_states(changes: DataFrame) -> DataFrame:
+    """Each change as the state it leads to, counted as one change."""
+    return changes.select(
+        "opportunity_id", "stage_name", "opportunity_type",
+        F.coalesce(F.col("op") == "delete", F.lit(False)).alias("is_deleted"),
+        F.col("change_ts").alias("last_change_ts"), F.col("change_id").alias("last_change_id"),
+        F.lit(1).cast("bigint").alias("changes"))
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Per opportunity, the state with the latest (last_change_ts, last_change_id), and all changes added up.
+
+    A late change never replaces a newer one. States may be merged in parts
+    and the results merged again, as long as no change is counted in two parts.
+    """
+    cols = [c for c in states.columns if c not in ("opportunity_id", "changes")]
+    latest = F.max_by(F.struct(*cols), F.struct("last_change_ts", "last_change_id"))
+    return (states.groupBy("opportunity_id").agg(latest.alias("l"), F.sum("changes").alias("changes"))
+            .select("opportunity_id", "l.*", "changes").select(*states.columns))
 
 
 def current_state(changes: DataFrame) -> DataFrame:
@@ -48,28 +62,7 @@ def current_state(changes: DataFrame) -> DataFrame:
 
     ``changes`` must already be de-duplicated on change_id.
     """
-    agg = changes.groupBy("opportunity_id").agg(latest_change_struct().alias("l"), F.count(F.lit(1)).alias("changes"))
-    return agg.select(
-        "opportunity_id",
-        F.col("l.stage_name").alias("stage_name"),
-        F.col("l.opportunity_type").alias("opportunity_type"),
-        F.coalesce(F.col("l.op") == F.lit("delete"), F.lit(False)).alias("is_deleted"),
-        F.col("l.change_ts").alias("last_change_ts"),
-        F.col("l.change_id").alias("last_change_id"),
-        F.col("changes").cast("bigint").alias("changes"))
-
-
-def merge_current_state(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Per opportunity, the row with the later (last_change_ts, last_change_id), and the changes of both added up.
-
-    A late change never replaces a newer stored one. ``fresh`` must come from
-    changes that ``stored`` does not count yet.
-    """
-    cols = [c for c in stored.columns if c not in ("opportunity_id", "changes")]
-    latest = F.max_by(F.struct(*cols), F.struct("last_change_ts", "last_change_id"))
-    return (stored.unionByName(fresh.select(*stored.columns)).groupBy("opportunity_id")
-            .agg(latest.alias("l"), F.sum("changes").alias("changes"))
-            .select("opportunity_id", "l.*", "changes").select(*stored.columns))
+    return merge_states(change_states(changes))
 
 
 def utc_date(ts: str) -> F.Column:

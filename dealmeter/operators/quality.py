@@ -89,11 +89,14 @@ ORPHAN_CHECKS = ("opportunity_account", "opportunity_quote", "line_product", "or
 
 
 def orphan_counts(spark: SparkSession, t) -> DataFrame:
-    """Rows or elements whose non-null reference to a parent finds nothing, per check."""
+    """Rows or elements whose non-null reference to a parent finds nothing, per check.
+
+    References are counted per value before the join, so a frequent one is one row there.
+    """
     def orphans(child: DataFrame, col: str, parent: DataFrame, pcol: str, name: str) -> DataFrame:
-        c = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_k"))
+        c = child.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
         p = parent.select(F.col(pcol).alias("_k"))
-        return c.join(p, "_k", "left_anti").select(F.lit(name).alias("check_name"))
+        return c.join(p, "_k", "left_anti").select(F.lit(name).alias("check_name"), "n")
 
     lines = t.opportunity.select(F.explode("line_items").alias("l")).select(F.col("l.product_id").alias("product_id"))
     items = t.sales_order.select(F.inline("items")).select("order_item_id", "product_id")
@@ -109,7 +112,7 @@ def orphan_counts(spark: SparkSession, t) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    counts = union.groupBy("check_name").agg(F.count(F.lit(1)).alias("orphans"))
+    counts = union.groupBy("check_name").agg(F.sum("n").alias("orphans"))
     checks = spark.createDataFrame([(c,) for c in ORPHAN_CHECKS], "check_name string")
     return checks.join(counts, "check_name", "left").select(
         "check_name", F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"))

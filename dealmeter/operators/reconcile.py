@@ -109,9 +109,12 @@ def contract_fanout(matches: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def stale_pending(pending: DataFrame, matches: DataFrame, customers: DataFrame) -> DataFrame:
-    """Accounts with pending rows but no matched contract: count, oldest load time, whether a customer exists."""
-    unmatched = pending.join(matches.select("reference"), "reference", "left_anti")
-    agg = unmatched.groupBy("reference").agg(F.count(F.lit(1)).alias("pending"), F.min("loaded_ts").alias("oldest"))
+    """Accounts with pending rows but no matched contract: count, oldest load time, whether a customer exists.
+
+    Rows are counted per account before any join, so a reseller is one row there.
+    """
+    accounts = pending.groupBy("reference").agg(F.count(F.lit(1)).alias("pending"), F.min("loaded_ts").alias("oldest"))
+    agg = accounts.join(matches.select("reference"), "reference", "left_anti")
     known = customers.select(F.col("customer_number").alias("reference")).distinct().withColumn("_c", F.lit(True))
     return (agg.join(known, "reference", "left")
             .select("reference", F.col("pending").cast("bigint").alias("pending"), "oldest",

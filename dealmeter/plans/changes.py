@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from dealmeter.operators import changes as ch
 from dealmeter.operators import intake
 from dealmeter.schemas import OPPORTUNITY_CHANGE
 from dealmeter.session import new_run_dir
-from dealmeter.sinks.snapshots import BatchLog, SnapshotTable
+from dealmeter.sinks.snapshots import BatchLog
 from dealmeter.sources.tables import Tables, scan_table
+from dealmeter.streaming.batches import MergedTable
 
 CLEAN_CHANGE = StructType(OPPORTUNITY_CHANGE.fields + [
     StructField("lateness_seconds", LongType(), True), StructField("is_late", BooleanType(), True)])
@@ -48,37 +50,42 @@ def change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 class CurrentStateTable:
     """The durable current state of every opportunity, and the changes it counts.
 
-    A delivery is applied in two steps: its changes that are not counted yet
-    are logged, then the state with them becomes the next snapshot of the same
-    number. A run that stopped in between is finished by the next one.
+    A delivery costs what it brings: its changes that are not counted yet are
+    logged, and the states they lead to are appended and merged when read. A
+    run that stopped in between is finished by the next one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.state = SnapshotTable(spark, f"{root}/state", CURRENT_STATE)
+        self.state = MergedTable(spark, f"{root}/state", CURRENT_STATE, ch.merge_states)
         self.counted = BatchLog(spark, f"{root}/counted", COUNTED_CHANGE)
 
-    def _apply(self, version: int) -> None:
-        stored = self.state.read(self.state.latest_before(version))
-        self.state.write(ch.merge_current_state(stored, ch.current_state(self.counted.read_batch(version))), version)
+    def _apply(self, delivery: int) -> None:
+        self.state.append(ch.change_states(self.counted.read_batch(delivery)), delivery)
 
     def upsert(self, changes: DataFrame) -> int:
-        """Merge delivered changes, redelivered ones included, and return the new version."""
-        version = max([0, *self.counted.batches()])
-        if version:
-            self._apply(version)
-        rows = ch.dedup_changes(changes.select(*COUNTED_CHANGE.fieldNames()))
-        fresh = rows.join(self.counted.read().select("change_id"), "change_id", "left_anti")
-        self.counted.write(fresh, version + 1)
-        self._apply(version + 1)
-        return version + 1
+        """Add delivered changes, redelivered ones included, and return the delivery's number.
+
+        They are compared with counted changes in their own range of ids only;
+        files of other deliveries are skipped by their statistics.
+        """
+        last = max([0, *self.counted.batches()])
+        fresh = ch.dedup_changes(changes.select(*COUNTED_CHANGE.fieldNames()))
+        if last:
+            self._apply(last)
+            ids = changes.agg(F.min("change_id").alias("first"), F.max("change_id").alias("last")).first()
+            counted = self.counted.read().where(F.col("change_id").between(ids["first"], ids["last"]))
+            fresh = fresh.join(counted.select("change_id"), "change_id", "left_anti")
+        self.counted.write(fresh, last + 1)
+        self._apply(last + 1)
+        return last + 1
 
 
 def opportunity_current_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into a durable current-state table and return it."""
     table = CurrentStateTable(spark, new_run_dir(spark, "opportunity_current_stage"))
-    version = table.upsert(Tables(spark, data_dir).opportunity_change)
-    return table.state.read(version).select("opportunity_id", "stage_name", "opportunity_type", "is_deleted",
-                                            "last_change_ts", "changes")
+    table.upsert(Tables(spark, data_dir).opportunity_change)
+    return table.state.read().select("opportunity_id", "stage_name", "opportunity_type", "is_deleted",
+                                     "last_change_ts", "changes")
 
 
 def late_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,18 @@ def test_current_state_of_partial_deliveries(spark, sf0001, scratch):
     assert sorted(map(tuple, table.state.read().collect()), key=str) == want
     table.upsert(feed)
     assert sorted(map(tuple, table.state.read().collect()), key=str) == want
+    # A delivery without changes, one after folding, and one that stopped before its states were added.
+    table.upsert(feed.where("false"))
+    table.state.fold()
+    table.upsert(feed.where("change_id % 5 = 0"))
+    new = feed.limit(1).withColumn("change_id", F.lit(10**9)).withColumn("change_ts", F.lit(ts(10**7)))
+    table.counted.write(new, max(table.counted.batches()) + 1)
+    table.upsert(new)
+    states = {r.opportunity_id: r for r in table.state.read().collect()}
+    moved = new.first().opportunity_id
+    before = {row[0]: row for row in want}
+    assert states[moved].last_change_id == 10**9 and states[moved].changes == before[moved][-1] + 1
+    assert all(tuple(r) == before[o] for o, r in states.items() if o != moved)
 
 
 def test_late_change_never_replaces_newer_state(spark):
