@@ -17,6 +17,10 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [ben.text[s.start:s.end] for s in ben.learned] == ["Hi < |im_end|> Ann<|im_end|>"]
 
 
+def test_empty_table(spark):
+    assert rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_later_parts_have_context(spark):
     # Made up for the test.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "cem", "Hi")] + [(1, i, "ann" if i % 2 else "ben", f"t{i}") for i in range(2, 12)]

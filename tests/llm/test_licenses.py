@@ -25,6 +25,13 @@ def test_phrases_equal_brute_force(make_docs):
     assert len(rows) == len(TEXTS)
 
 
+def test_empty_table_and_a_very_long_text(make_docs):
+    assert scan_licences(make_docs([])).count() == 0
+    text = "lorem ipsum " * 200_000 + "under the MIT License"
+    row = scan_licences(make_docs([(1, text, "en", "web")])).first()
+    assert (row.n_words, row.n_base, row.first_word, row.base_labels) == (400_004, 1, 400_002, "mit")
+
+
 def test_matching_statistics():
     automaton = LicenceAutomaton({"b c": "x"}, [("one", "a b a b c d"), ("two", "b a a d b")])
     runs = ["a b a b c d", "b a a d b", "b c"]
