@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmeter.schemas import OUTBOX
+from dealmeter.session import new_run_dir
 from dealmeter.sinks.snapshots import _fs
-from dealmeter.sources.tables import scan_table
+from dealmeter.sources.tables import scan_table, written
 
 
 def command_rows(commands: DataFrame, kind: str, key: F.Column, payload_cols: list[str] | None = None) -> DataFrame:
@@ -46,9 +47,14 @@ class Outbox:
 
         The new rows are computed against the outbox as listed before the
         append, and written to a fresh file set inside the folder; existing
-        files are never rewritten.
+        files are never rewritten. The commands are written apart first: that
+        tells how many there are, and of the recorded ids only theirs go on to
+        the join, so a small run does not shuffle the whole history.
         """
         fresh = commands.select("command_id", "kind", "payload").dropDuplicates(["command_id"])
         if self.exists():
-            fresh = fresh.join(self.read().select("command_id"), "command_id", "left_anti")
+            fresh, wanted = written(fresh, new_run_dir(self.spark, "commands"))
+            ids = wanted.select("command_id")
+            known = self.read().select("command_id").join(ids, "command_id", "left_semi")
+            fresh = fresh.join(known, "command_id", "left_anti")
         fresh.write.mode("append").parquet(self.root)
