@@ -101,7 +101,10 @@ def linked_fingerprints(bits: DataFrame, max_distance: int = 3) -> DataFrame:
     spread = blocks.withColumn("flip", F.explode(copies[F.col("syndrome")])).select(
         anchor.alias("anchor"), F.col("bits").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return homes.join(spread, "anchor").where(near & (F.col("a") < F.col("b"))).select("a", "b").distinct()
+    # Spark sizes the copies as if there were one for each fingerprint, not dozens. Without the hint it may
+    # broadcast them all, which takes some two kilobytes of the driver's memory for each fingerprint.
+    met = homes.hint("merge").join(spread, "anchor")
+    return met.where(near & (F.col("a") < F.col("b"))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

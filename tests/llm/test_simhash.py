@@ -58,6 +58,14 @@ def test_links_at_every_distance(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_copies_at_anchors_are_not_broadcast(spark, capsys):
+    bits = spark.range(2000).selectExpr("xxhash64(id) AS bits")  # few enough to be broadcast, but not their copies
+    linked_fingerprints(bits).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(5, 5), (500, 499)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
