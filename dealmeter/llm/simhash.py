@@ -128,7 +128,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "root", F.coalesce("root", "bits"))
     firsts = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     members = grouped.join(firsts, "root").select("bits", "component_id")
-    return prints.join(members, "bits").select(
+    # Files of few bytes can hold many fingerprints, one for each document: a merge join broadcasts none of them.
+    return prints.hint("merge").join(members, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 from xxhash import xxh64_intdigest
 
@@ -66,6 +67,14 @@ def test_copies_at_anchors_are_not_broadcast(spark, capsys):
     assert "Broadcast" not in plan
 
 
+def test_rows_of_all_documents_are_not_broadcast(make_docs, capsys):
+    groups = near_duplicates(make_docs([(i, f"text {i}", None, None) for i in range(20)]))
+    capsys.readouterr()
+    groups.where("doc_id = component_id").explain()
+    joins = re.findall(r"\w+Join", capsys.readouterr().out)
+    assert joins[0] == "SortMergeJoin"  # the last to run, between all documents and their groups
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(5, 5), (500, 499)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
